@@ -1,10 +1,17 @@
-"""Constant lookup arrays, and searching them."""
+"""Array expressions: constant tables, binary search, and computing a value only once."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once however often the body mentions it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def constant_array(json_text: str, element_type: DataType) -> Column:
     """A typed array from JSON text, which the optimizer folds into a single literal."""
     return F.from_json(F.lit(json_text), ArrayType(element_type))

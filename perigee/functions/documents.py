@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from perigee.functions.arrays import using
 from perigee.schemas import BOOLEAN, TEXT, record
 
 HTTP_OK = 200
@@ -61,8 +62,7 @@ def _read_whole(text: Column, layout: DataType) -> Column:
         read_to_end = F.isnull(parsed["unreadable"]) & parsed["end_of_envelope"]
         return F.when(read_to_end & (F.size(values) == 1), values)
 
-    # As a lambda argument the envelope is parsed once, however often it is looked at.
-    return F.transform(F.array(envelope), values_if_intact)[0]
+    return using(envelope, values_if_intact)
 
 
 def _is_strict_json(text: Column) -> Column:

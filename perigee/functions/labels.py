@@ -35,9 +35,9 @@ def _format_large(value: Column) -> Column:
 
 def range_label(low: Column, high: Column, unit: str) -> Column:
     """Text such as `5.28 km - 11.8 km`; null if either end is."""
-    return F.concat(
-        format_measure(low), F.lit(f" {unit} - "), format_measure(high), F.lit(f" {unit}")
-    )
+    ends = F.transform(F.array(low, high), format_measure)
+    label = F.concat(F.array_join(ends, f" {unit} - "), F.lit(f" {unit}"))
+    return F.when(F.isnotnull(low) & F.isnotnull(high), label)
 
 
 def danger_label(hazard_flag: Column) -> Column:

@@ -6,12 +6,14 @@ which is why the shape of the text is checked first. No parser uses the session'
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
 _FOREIGN_TO_NUMBERS = r"[^0123456789eE+. -]"
+_PLAIN_DECIMAL = r"\d{1,99}\.\d+"
 _YEAR = r"(?!0000)[0-9]{4}"
 _APPROACH_TIME = rf"\A{_YEAR}-[A-Za-z]{{3}}-[0-9][0-9]? [0-9][0-9]?:[0-9][0-9]?\z"
 _CLOCK_TIME = rf"\A{_YEAR}-[0-9][0-9]-[0-9][0-9] [0-9][0-9]:[0-9][0-9]:[0-9][0-9]\z"
@@ -37,6 +39,17 @@ def number(text: Column) -> Column:
     return F.when(~text.rlike(_FOREIGN_TO_NUMBERS) & (F.abs(value) < math.inf), value)
 
 
+def any_malformed_number(texts: Sequence[Column]) -> Column:
+    """Whether any of the texts is there but is no `number`.
+
+    Nearly all rows hold plain decimals only. One pattern over the whole row confirms that, several
+    times faster than parsing each value.
+    """
+    row = F.concat_ws(" ", *[F.coalesce(text, F.lit("0.0")) for text in texts])
+    all_plain = row.rlike(r"\A" + " ".join([_PLAIN_DECIMAL] * len(texts)) + r"\z")
+    return ~all_plain & F.exists(F.array(*texts), lambda text: is_malformed(text, number(text)))
+
+
 def approach_time(text: Column) -> Column:
     """A time such as `2025-Apr-09 07:05`; any case, and one-digit day, hour or minute."""
     month = F.find_in_set(F.lower(F.substring(text, 6, 3)), F.lit(_MONTHS))

@@ -5,14 +5,13 @@ fields. It is *valid* if it fits the stored tables. A *visit* is an object's pas
 may be reported by several approaches.
 """
 
-from functools import cache, reduce
-from operator import or_
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perigee.functions.links import api_prefix, page_prefix
-from perigee.functions.parsing import approach_time, clean_name, is_malformed, number, whole_number
+from perigee.functions.parsing import any_malformed_number, approach_time, clean_name, whole_number
 from perigee.operators.selection import latest_per_key
 from perigee.schemas import (
     APPROACH_TABLES,
@@ -57,7 +56,10 @@ def pair_approaches(entries: DataFrame) -> DataFrame:
 
 
 def check_approaches(entries: DataFrame) -> DataFrame:
-    """`pair_approaches` plus the stored columns, and the first `reason` why they would not fit."""
+    """`pair_approaches` plus the stored columns, and the first `reason` why they would not fit.
+
+    The typed values of an approach that has a reason are not to be relied on.
+    """
     return pair_approaches(entries).withColumns(_typed_columns()).withColumn("reason", _fault())
 
 
@@ -118,18 +120,18 @@ def _typed_columns() -> dict[str, Column]:
         RISK_FLAG: F.col(f"entry.{RISK_FLAG}"),
         "close_approach_date": approach_time(F.col("approach.close_approach_date_full")),
         "orbiting_body": F.col("approach.orbiting_body"),
-        **{name: number(F.col(text)) for name, text in MEASURE_TEXTS.items()},
+        **{name: F.col(text).try_cast("double") for name, text in MEASURE_TEXTS.items()},
     }
 
 
 @cache
 def _fault() -> Column:
-    malformed = [is_malformed(F.col(text), F.col(name)) for name, text in MEASURE_TEXTS.items()]
+    measures = [F.col(text) for text in MEASURE_TEXTS.values()]
     return (
         F.when(F.col("position") == NO_APPROACH, "no_approach")
         .when(F.isnull("id"), "bad_id")
         .when(F.isnull("name") | (F.length("name") > TEXT_LIMITS["name"]), "bad_name")
         .when(F.isnull("close_approach_date"), "bad_time")
         .when(F.length("orbiting_body") > TEXT_LIMITS["orbiting_body"], "bad_body")
-        .when(reduce(or_, malformed), "bad_number")
+        .when(any_malformed_number(measures), "bad_number")
     )

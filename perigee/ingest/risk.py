@@ -10,6 +10,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perigee.functions.arrays import using
 from perigee.functions.documents import HTTP_OK, read_document, response_fault
 from perigee.functions.parsing import (
     clock_time,
@@ -43,8 +44,8 @@ def decode_lookups(lookups: DataFrame) -> DataFrame:
 
     Only invalid lookups keep their `body`.
     """
-    typed = read_summaries(lookups).withColumns(_typed_fields()).withColumn("field", _bad_field())
-    judged = typed.withColumn("reason", _fault()).drop("summary")
+    typed = with_computed_once(lookups, "typed", _typed_summary())
+    judged = typed.select(*lookups.columns, "typed.*", _fault().alias("reason"))
     return judged.withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
 
 
@@ -64,15 +65,11 @@ def latest_assessments(lookups: DataFrame, *fields: str) -> DataFrame:
     return latest_per_object(assessments(lookups, *fields)).drop(*FETCH_ORDER)
 
 
-@cache
 def is_valid_lookup() -> Column:
     """Whether a row's `status` and `body` make a valid lookup."""
-
-    def fits(summary: Column) -> Column:
-        typed = {name: _parse(name, summary[name]) for name in RISK_FIELDS}
-        return F.isnotnull(summary) & F.isnull(_first_malformed(summary, typed))
-
-    return F.forall(F.array(_summary()), fits)
+    return F.forall(
+        F.array(_typed_summary()), lambda typed: F.isnotnull(typed) & F.isnull(typed["field"])
+    )
 
 
 def is_removal_notice() -> Column:
@@ -90,10 +87,15 @@ def _parse(name: str, text: Column) -> Column:
     return {DOUBLE: number, TIME: clock_time, DATE: observation_date}[data_type](text)
 
 
-def _first_malformed(summary: Column, typed: dict[str, Column]) -> Column:
-    return F.coalesce(
-        *[F.when(is_malformed(summary[name], value), name) for name, value in typed.items()]
-    )
+def _type_summary(summary: Column) -> Column:
+    """The risk fields as their column types, and the first `field` that does not fit its type."""
+
+    def with_verdict(typed: Column) -> Column:
+        faults = [F.when(is_malformed(summary[name], typed[name]), name) for name in RISK_FIELDS]
+        return typed.withField("field", F.coalesce(*faults))
+
+    fields = F.struct(*[_parse(name, summary[name]).alias(name) for name in RISK_FIELDS])
+    return F.when(F.isnotnull(summary), using(fields, with_verdict))
 
 
 # Building these wide expressions takes hundreds of calls into the JVM, so it is done once.
@@ -104,16 +106,11 @@ def _summary() -> Column:
 
 
 @cache
-def _typed_fields() -> dict[str, Column]:
-    return {name: _parse(name, F.col(f"summary.{name}")) for name in RISK_FIELDS}
-
-
-@cache
-def _bad_field() -> Column:
-    return _first_malformed(F.col("summary"), {name: F.col(name) for name in RISK_FIELDS})
+def _typed_summary() -> Column:
+    return using(_summary(), _type_summary)
 
 
 @cache
 def _fault() -> Column:
     unreadable = response_fault(F.col("status"), F.col("body"), otherwise="no_summary")
-    return F.when(F.isnull("summary"), unreadable).when(F.isnotnull("field"), "bad_value")
+    return F.when(F.isnull("typed"), unreadable).when(F.isnotnull("typed.field"), "bad_value")

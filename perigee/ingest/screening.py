@@ -60,7 +60,7 @@ def screen_entries(entries: DataFrame) -> Screened:
 
 def screen_deliveries(entries: DataFrame) -> Screened:
     """`screen_entries` for entries that may have been delivered more than once."""
-    return screen_entries(entries.distinct())
+    return Screened(stage(judged_approaches(entries).distinct()))
 
 
 def screen_lookups(lookups: DataFrame) -> Screened:

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perigee.functions.arrays import constant_array, count_at_most
+from perigee.functions.arrays import constant_array, count_at_most, using
 from perigee.operators.ordered import OrderedGroups, sum_after, sum_before
 from perigee.operators.skew import slice_count
 from perigee.runtime.scratch import stage
@@ -70,8 +70,7 @@ def _band(value: Column, cuts: list[float]) -> Column:
     def band_of(passed: Column) -> Column:
         return 2 * passed - F.equal_null(F.get(ascending, passed - 1), value).cast("int")
 
-    passed_once = F.array(count_at_most(ascending, len(cuts), value))
-    return F.when(F.isnotnull(value), F.transform(passed_once, band_of)[0])
+    return F.when(F.isnotnull(value), using(count_at_most(ascending, len(cuts), value), band_of))
 
 
 def _band_sizes(rows: DataFrame, bands: Mapping[str, Column]) -> dict[tuple[str, int], int]:

@@ -45,8 +45,10 @@ class Dataset:
     path: str
 
     def read(self, name: str) -> DataFrame:
+        """The whole table, with its declared schema."""
         with many_small_partitions(self.spark):
-            return self.spark.read.schema(_SCHEMAS[name]).parquet(self._folder(name).path)
+            rows = self.spark.read.schema(_SCHEMAS[name]).parquet(self._folder(name).path)
+        return _spread_for_parsing(rows) if "body" in rows.columns else rows
 
     def tables(self, names: Iterable[str] = STORED_TABLES) -> Tables:
         return {name: self.read(name) for name in names}
@@ -63,3 +65,11 @@ class Dataset:
 
     def _folder(self, name: str) -> Folder:
         return table_folder(Folder(self.spark, self.path), name)
+
+
+def _spread_for_parsing(responses: DataFrame) -> DataFrame:
+    """JSON compresses so well that a file or two can hold work for all cores. More stay as is."""
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if 2 * responses.rdd.getNumPartitions() >= cores:
+        return responses
+    return responses.repartition(cores, "fetch_id")
