@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from perigee.ingest.approaches import flagged_entries
 from perigee.ingest.feed import is_good_response
 from perigee.ingest.risk import is_valid_lookup
-from perigee.ingest.screening import screen_responses
+from perigee.ingest.screening import Screened, screen_responses
 from perigee.jobs.loads import prepare_load
+from perigee.operators.frames import union_all
 from perigee.runtime.scratch import staging_scope
 from perigee.schemas import PAGE_KEY
 from perigee.sources.fetch import fetch, was_answered
@@ -53,10 +54,12 @@ def fetch_and_load(
     feed_service: Service,
     risk_service: Service,
     retry_delay_seconds: float = 0,
+    landed: DataFrame | None = None,
 ) -> None:
     """Fetch all pages of some days, look up their flagged objects and replace those days.
 
     A request is retried unless its answer can be loaded. All last answers are landed as well.
+    Pages that have a good response in `landed` are loaded from there and not asked for again.
     """
 
     def look_up(ids: DataFrame) -> DataFrame:
@@ -64,12 +67,33 @@ def fetch_and_load(
         warehouse.risk_landing.append(lookups)
         return lookups
 
-    feed = fetch(pages.select(*PAGE_KEY), feed_service, is_good_response(), retry_delay_seconds)
+    wanted = pages.select(*PAGE_KEY)
+    in_hand = []
+    if landed is not None:
+        in_hand.append(screen_responses(landed).accepted)
+        wanted = wanted.subtract(in_hand[0].select(*PAGE_KEY).distinct())
+    feed = fetch(wanted, feed_service, is_good_response(), retry_delay_seconds)
     warehouse.table("feed_raw").append(feed)
-    load = prepare_load(warehouse, screen_responses(feed), look_up)
+    responses = Screened(union_all([screen_responses(feed).rows, *in_hand]))
+    load = prepare_load(warehouse, responses, look_up)
     warehouse.replace_days(load.days, load.tables)
 
 
+def catch_up(
+    warehouse: Warehouse,
+    start: date,
+    end: date,
+    feed_service: Service,
+    risk_service: Service,
+    pages_per_day: int = 1,
+    retry_delay_seconds: float = 0,
+) -> None:
+    """Bring a range of days into the warehouse in one job, fetching only what has not landed."""
+    pages = pages_between(warehouse.spark, start, end, pages_per_day)
+    landed = warehouse.table("feed_raw").read().where(F.col("feed_date").between(start, end))
+    fetch_and_load(warehouse, pages, feed_service, risk_service, retry_delay_seconds, landed)
+
+
 def run_day(
     warehouse: Warehouse,
     day: date | None,
