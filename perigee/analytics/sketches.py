@@ -104,7 +104,8 @@ def frequent_objects(entries: DataFrame, one_in: int = 1_000) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no input, where Spark could not merge anything.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(summary, {counters})").alias("summary"),
         F.sum("rows").alias("total_rows"),
     )

@@ -1,5 +1,6 @@
 """Model inputs from an approach's measures, tolerant of gaps and absurd values."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ MAGNITUDES_PER_DECADE = 5
 # Magnitudes outside this range, from planets to dust, are treated as unknown.
 PLAUSIBLE_MAGNITUDES = (-15, 60)
 
+_LARGE_UNIT = 2.0**600
+
 
 def split_label(is_labelled: Column) -> Column:
     """`train`, `test` or `unlabelled`, decided by the id so that it never changes."""
@@ -61,5 +64,12 @@ class Scale:
 
 def fit_scales(rows: DataFrame, columns: Sequence[str]) -> list[Scale]:
     """The scale of each column, in one pass."""
-    moments = rows.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in columns]).first()
+    moments = rows.agg(*[F.struct(F.avg(name), _deviation(name)) for name in columns]).first()
     return [Scale(name, *moment) for name, moment in zip(columns, moments)]
+
+
+def _deviation(column: str) -> Column:
+    """The standard deviation, taken in a larger unit if the values' squares overflow."""
+    plain = F.stddev_pop(column)
+    in_larger_unit = F.stddev_pop(F.col(column) / _LARGE_UNIT) * _LARGE_UNIT
+    return F.when(plain < math.inf, plain).otherwise(in_larger_unit)

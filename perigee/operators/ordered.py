@@ -114,15 +114,14 @@ class OrderedGroups:
         scanned = self.sliced.withColumns(
             {name: _over(fold, fold.value, piece, self.order) for name, fold in folds.items()}
         )
-        if self.has_cut_key is None:
-            return replace(self, sliced=scanned)
-
-        # At most two pieces border on each cut, so this side does not grow with the data.
-        others = F.broadcast(self._summarise_other_slices(folds))
-        combined = join_nulls_equal(scanned, others, piece, "left").withColumns(
-            {name: fold.combine(F.col("_others")[name], F.col(name)) for name, fold in folds.items()}
-        )
-        return replace(self, sliced=combined.drop("_others"))
+        others = dict.fromkeys(folds, F.lit(None))
+        if self.has_cut_key is not None:
+            # At most two pieces border on each cut, so this side does not grow with the data.
+            summaries = F.broadcast(self._summarise_other_slices(folds))
+            scanned = join_nulls_equal(scanned, summaries, piece, "left")
+            others = {name: F.col(f"_others.{name}") for name in folds}
+        combined = {name: fold.combine(others[name], F.col(name)) for name, fold in folds.items()}
+        return replace(self, sliced=scanned.withColumns(combined).drop("_others"))
 
     def _summarise_other_slices(self, folds: dict[str, Fold]) -> DataFrame:
         order = F.struct(*self.order)

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from perigee.quality.totals import all_rows
 from perigee.schemas import RAW_TABLES, STORED_TABLES
+from perigee.warehouse.store import Warehouse
 
 SCHEMAS = RAW_TABLES | STORED_TABLES
 
@@ -130,3 +132,9 @@ def values(rows: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or tuples of several."""
     collected = [row[0] if len(row) == 1 else tuple(row) for row in rows.select(*columns).collect()]
     return sorted(collected)
+
+
+def stored_ids(warehouse: Warehouse) -> dict[str, list[int]]:
+    """The sorted ids in each of the five tables."""
+    rows = values(all_rows(warehouse.tables()), "table_name", "id")
+    return {name: [row[1] for row in rows if row[0] == name] for name in STORED_TABLES}
