@@ -74,10 +74,12 @@ def identity_groups(entries: DataFrame) -> DataFrame:
         mentions.groupBy("id")
         .agg(F.sum("entries").alias("entries"))
         .join(components.withColumnRenamed("node", "id"), "id", "left")
-        .select("id", F.coalesce("component", "id").alias("group_id"), "entries")
+        .withColumn("component", F.coalesce("component", "id"))
     )
-    groups = members.groupBy("group_id").agg(
-        F.count("*").alias("group_size"), F.sum("entries").alias("group_entries")
+    groups = members.groupBy("component").agg(
+        F.min("id").alias("group_id"),
+        F.count("*").alias("group_size"),
+        F.sum("entries").alias("group_entries"),
     )
-    grouped = lookup(members, groups, ["group_id"])
+    grouped = lookup(members, groups, ["component"])
     return grouped.select("id", "group_id", "group_size", "group_entries")

@@ -45,7 +45,9 @@ def fastest_objects(space_objects: DataFrame, relative_velocity: DataFrame) -> D
     """Objects by relative speed, highest first."""
     per_second, per_hour = "relative_velocity_km_per_sec", "relative_velocity_km_per_hour"
     pairs = join_many_to_many(
-        space_objects.select("id", "name"), relative_velocity.select("id", per_second, per_hour), "id"
+        space_objects.select("id", "name"),
+        relative_velocity.select("id", per_second, per_hour),
+        "id",
     )
     return pairs.drop("id").orderBy(F.desc_nulls_last(per_hour), "name", per_second)
 
@@ -85,6 +87,8 @@ def impact_energy(space_objects: DataFrame, sentry_object: DataFrame) -> DataFra
     danger = danger_label(F.col(HAZARD_FLAG)).alias("is_dangerous")
     bombs = bomb_equivalent(F.col("energy")).alias("tsar_bombs")
     pairs = join_many_to_many(
-        space_objects.select("id", "name", danger), sentry_object.select("id", "energy", bombs), "id"
+        space_objects.select("id", "name", danger),
+        sentry_object.select("id", "energy", bombs),
+        "id",
     )
     return pairs.drop("id").orderBy(F.desc_nulls_last("energy"), "name", "is_dangerous")

@@ -55,7 +55,7 @@ def distinct_objects_per_period(summaries: DataFrame) -> DataFrame:
         "year": F.trunc("date", "year"),
         "all": F.lit(None).cast("date"),
     }
-    periods = summaries.withColumns(starts).unpivot(summaries.columns, list(starts), "level", "start")
+    periods = summaries.withColumns(starts).unpivot(summaries.columns, None, "level", "start")
     merged = periods.groupBy("level", "start").agg(
         F.coalesce("start", F.min("date")).alias("period_start"),
         F.sum("approach_count").alias("approach_count"),
@@ -67,7 +67,7 @@ def distinct_objects_per_period(summaries: DataFrame) -> DataFrame:
 def measure_quantiles(
     tables: Tables, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 1_000
 ) -> DataFrame:
-    """Percentiles of distance, speed and size per load month, off by at most 1/`accuracy` in rank."""
+    """Percentiles of distance, speed and size per load month, within 1/`accuracy` in rank."""
     values = {
         measure: tables[table].select("feed_date", F.col(measure).alias("value")).dropna()
         for measure, table in QUANTILE_MEASURES.items()

@@ -59,7 +59,8 @@ def top_approaches(approaches: DataFrame, energies: DataFrame, k: int = 10) -> D
     )
     candidates = union_all([by_own_measure, by_energy]).where("value IS NOT NULL").distinct()
     order = [_best_first(), "close_approach_date", "id", "name"]
-    return top_per_key(candidates, ["question"], order, k).select("question", "rank", *visit, "value")
+    ranked = top_per_key(candidates, ["question"], order, k)
+    return ranked.select("question", "rank", *visit, "value")
 
 
 def _best_per_object(tables: Tables, question: Question) -> DataFrame:

@@ -1,6 +1,6 @@
 """How approaches are spread over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from perigee.functions.times import hour_start, hours
@@ -11,11 +11,9 @@ from perigee.schemas import HAZARD_FLAG, VISIT_KEY
 def daily_trend(space_objects: DataFrame) -> DataFrame:
     """Approaches and newly seen objects for every day from the first to the last, without gaps."""
     dated = space_objects.withColumn("date", F.to_date("close_approach_date")).dropna(subset="date")
-    calendar = dated.agg(F.sequence(F.min("date"), F.max("date")).alias("days"))
     first_seen = dated.where("id IS NOT NULL").groupBy("id").agg(F.min("date").alias("date"))
     events = union_all(
         [
-            calendar.select(F.explode("days").alias("date")),
             dated.select("date", HAZARD_FLAG, F.lit(True).alias("is_approach")),
             first_seen.select("date", F.lit(True).alias("is_new")),
         ]
@@ -25,15 +23,28 @@ def daily_trend(space_objects: DataFrame) -> DataFrame:
         F.count_if(HAZARD_FLAG).alias("hazardous_count"),
         F.count_if("is_new").alias("new_objects"),
     )
-    # These windows see one row per calendar day, whatever the size of the table.
-    series = Window.orderBy("date")
-    return days.select(
+    return _with_empty_days(days).select(
         "*",
-        F.sum("new_objects").over(series).alias("objects_so_far"),
-        F.avg("approach_count").over(series.rowsBetween(-6, 0)).alias("mean_7_days"),
+        F.sum("new_objects").over(_calendar()).alias("objects_so_far"),
+        F.avg("approach_count").over(_calendar().rowsBetween(-6, 0)).alias("mean_7_days"),
     )
 
 
+def _calendar() -> WindowSpec:
+    """A window that sees one row per calendar day, whatever the size of the table."""
+    return Window.orderBy("date")
+
+
+def _with_empty_days(counts: DataFrame) -> DataFrame:
+    """Follow each day by a row of zeros for every day that is missing before the next one."""
+    until = F.coalesce(F.date_sub(F.lead("date").over(_calendar()), 1), "date")
+    filled = counts.withColumn("until", until)
+    filled = filled.withColumn("day", F.explode(F.sequence("date", "until")))
+    is_counted = F.col("day") == F.col("date")
+    zeroed = {name: F.when(is_counted, F.col(name)).otherwise(0) for name in counts.columns[1:]}
+    return filled.withColumns(zeroed).select(F.col("day").alias("date"), *zeroed)
+
+
 def peak_hour_per_day(space_objects: DataFrame) -> DataFrame:
     """Of the sixty-minute spans that start at a visit on each day, the one with the most visits.
 

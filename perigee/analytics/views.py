@@ -17,7 +17,11 @@ VIEW_NAMES = (LINKS_VIEW, SIZE_RANGE_VIEW)
 
 # Each size label with the two diameters that it prints and their unit.
 SIZE_LABELS = {
-    "estimated_size_meters": ("estimated_diameter_meters_min", "estimated_diameter_meters_max", "m"),
+    "estimated_size_meters": (
+        "estimated_diameter_meters_min",
+        "estimated_diameter_meters_max",
+        "m",
+    ),
     "estimated_size_km": ("estimated_diameter_min_km", "estimated_diameter_max_km", "km"),
     "estimated_size_miles": ("estimated_diameter_miles_min", "estimated_diameter_miles_max", "mi"),
     "estimated_size_feet": ("estimated_diameter_feet_min", "estimated_diameter_feet_max", "ft"),

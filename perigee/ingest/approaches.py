@@ -29,6 +29,7 @@ from perigee.schemas import (
 )
 
 NO_APPROACH = -1
+LINK_TYPES = ("nasa_url", "link_self")
 
 ENTRY_FIELDS = [name for name in ENTRY.names if name != "close_approach_data"]
 
@@ -95,14 +96,15 @@ def split_approaches(approaches: DataFrame) -> dict[str, DataFrame]:
     return {name: approaches.to(STORED_TABLES[name]) for name in APPROACH_TABLES}
 
 
-def link_prefixes(approaches: DataFrame) -> DataFrame:
-    """Both links of each approach, without id and key, as rows of `feed_date`, `type`, `link`."""
-    prefixes = approaches.select(
-        "feed_date",
-        page_prefix(F.col("entry.nasa_jpl_url")).alias("nasa_url"),
-        api_prefix(F.col("entry.links.self")).alias("link_self"),
-    )
-    return prefixes.unpivot("feed_date", None, "type", "link").where("link IS NOT NULL")
+def with_link_prefixes(entries: DataFrame) -> DataFrame:
+    """Add both links of each entry without the id and the access key."""
+    prefixes = page_prefix(F.col("nasa_jpl_url")), api_prefix(F.col("links.self"))
+    return entries.withColumns(dict(zip(LINK_TYPES, prefixes)))
+
+
+def list_links(prefixed: DataFrame) -> DataFrame:
+    """The columns of `with_link_prefixes` as rows of `feed_date`, `type` and `link`."""
+    return prefixed.unpivot("feed_date", LINK_TYPES, "type", "link").where("link IS NOT NULL")
 
 
 # Building these wide expressions takes hundreds of calls into the JVM, so it is done once.

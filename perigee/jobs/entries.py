@@ -6,7 +6,7 @@ which it files its rejects, and returns the rows that it stored with their entry
 
 from pyspark.sql import DataFrame
 
-from perigee.ingest.approaches import link_prefixes, split_approaches, valid_approaches
+from perigee.ingest.approaches import list_links, split_approaches, with_link_prefixes
 from perigee.ingest.feed import explode_entries
 from perigee.ingest.screening import (
     assess_flagged,
@@ -44,7 +44,7 @@ def load_approaches(warehouse: Warehouse, entries: DataFrame, label: str) -> Dat
 def load_assessments(
     warehouse: Warehouse, entries: DataFrame, lookups: DataFrame, label: str
 ) -> DataFrame:
-    """Append each flagged valid approach to `sentry_object`, with its object's latest assessment."""
+    """Append each flagged valid approach, with its latest assessment, to `sentry_object`."""
     approaches = screen_deliveries(entries.where(RISK_FLAG))
     screened = screen_lookups(lookups)
     assessed = assess_flagged(approaches.accepted, screened.accepted, *DELIVERY_KEY)
@@ -59,10 +59,10 @@ def load_with_links(warehouse: Warehouse, entries: DataFrame, label: str) -> Non
 
     The prefixes of all days are offered to SQL as the view `link_prefixes`.
     """
-    approaches = screen_deliveries(entries)
+    approaches = screen_deliveries(with_link_prefixes(entries))
     warehouse.set_aside(label, rejected_approaches=approaches)
     tables = split_approaches(approaches.accepted)
-    links = warehouse.table("links")
-    new_links = link_prefixes(valid_approaches(entries)).distinct().subtract(links.read())
-    warehouse.append({name: tables[name] for name in _TABLES_BESIDE_LINKS} | {"links": new_links})
+    warehouse.append({name: tables[name] for name in _TABLES_BESIDE_LINKS})
+    links = warehouse.links
+    links.append(list_links(approaches.accepted).distinct().subtract(links.read()))
     links.read().select("type", "link").distinct().createOrReplaceTempView(LINK_VIEW)

@@ -44,7 +44,8 @@ def facts_table(warehouse: Warehouse) -> PartitionedTable:
     columns = {key: STORED_TABLES["space_objects"][key].dataType for key in _LOAD_KEY}
     for name in APPROACH_TABLES:
         columns |= fields_of(STORED_TABLES[name])
-    return PartitionedTable(warehouse.folder("approach_facts"), record(**columns, matched_tables=INT))
+    schema = record(**columns, matched_tables=INT)
+    return PartitionedTable(warehouse.folder("approach_facts"), schema)
 
 
 def assemble_facts(tables: Tables) -> DataFrame:

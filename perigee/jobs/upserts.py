@@ -93,9 +93,12 @@ def start_current_risk(warehouse: Warehouse, sentry_object: DataFrame) -> None:
 def upsert_current_risk(warehouse: Warehouse, lookups: DataFrame) -> DataFrame:
     """Apply each object's latest word: an assessment replaces its row, a removal deletes it."""
     decoded = decode_lookups(lookups).withColumn("is_removed", is_removal_notice())
-    verdicts = decoded.where("reason IS NULL OR is_removed")
-    latest = stage(latest_per_object(verdicts.select("id", *FETCH_ORDER, *RISK_FIELDS, "is_removed")))
-    return _merge(current_risk(warehouse), latest.where("NOT is_removed"), latest.where("is_removed"))
+    verdicts = decoded.where("reason IS NULL OR is_removed").select(
+        "id", *FETCH_ORDER, *RISK_FIELDS, "is_removed"
+    )
+    latest = stage(latest_per_object(verdicts))
+    assessed, removed = latest.where("NOT is_removed"), latest.where("is_removed")
+    return _merge(current_risk(warehouse), assessed, removed)
 
 
 def _merge(table: KeyedTable, rows: DataFrame, deleted: DataFrame | None = None) -> DataFrame:

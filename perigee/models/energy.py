@@ -36,7 +36,10 @@ def predict_energy(entries: DataFrame, lookups: DataFrame) -> DataFrame:
     objects = stage(
         valid_approaches(entries)
         .groupBy("id")
-        .agg(F.count("absolute_magnitude").alias("known"), *[f.alias(n) for n, f in features.items()])
+        .agg(
+            F.count("absolute_magnitude").alias("known"),
+            *[feature.alias(name) for name, feature in features.items()],
+        )
         .where("known > 0")
         .join(latest_assessments(lookups, "energy"), "id", "left")
         .withColumns({"split": split_label(F.col("energy") > 0), "target": F.log10("energy")})

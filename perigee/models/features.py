@@ -42,8 +42,8 @@ def magnitude() -> Column:
 
 def magnitude_from_size() -> Column:
     """The magnitude that the middle of the diameter range implies."""
-    log_km = (log_measure("estimated_diameter_min_km") + log_measure("estimated_diameter_max_km")) / 2
-    return MAGNITUDES_PER_DECADE * (LOG_KM_AT_MAGNITUDE_ZERO - log_km)
+    low, high = log_measure("estimated_diameter_min_km"), log_measure("estimated_diameter_max_km")
+    return MAGNITUDES_PER_DECADE * (LOG_KM_AT_MAGNITUDE_ZERO - (low + high) / 2)
 
 
 @dataclass(frozen=True)

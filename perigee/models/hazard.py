@@ -35,7 +35,10 @@ def score_hazard(entries: DataFrame) -> DataFrame:
     objects = stage(
         valid_approaches(entries)
         .groupBy("id")
-        .agg(F.bool_or(HAZARD_FLAG).alias("label"), *[f.alias(n) for n, f in features.items()])
+        .agg(
+            F.bool_or(HAZARD_FLAG).alias("label"),
+            *[feature.alias(name) for name, feature in features.items()],
+        )
         .withColumn("split", split_label(F.isnotnull("label")))
         .withColumn("target", F.col("label").cast("double"))
     )

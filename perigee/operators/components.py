@@ -24,8 +24,8 @@ LINKS_PER_TASK = 200_000
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Label the nodes of undirected links, given as BIGINT columns `a` and `b`.
 
-    Returns `node` and `component`, the smallest node that it is connected to. Nodes that are
-    linked only to themselves are left out.
+    Returns `node` and `component`, which is one and the same member for all nodes that are
+    connected. Nodes that are linked only to themselves are left out.
     """
     merges = []
     links = stage(_simplify(links))
@@ -36,9 +36,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     labels = stage(links.coalesce(1).mapInArrow(_union_find, "node bigint, host bigint"))
     for merge in reversed(merges):
         labels = stage(_move(merge, "host", labels))
-
-    smallest = labels.groupBy("host").agg(F.min("node").alias("component"))
-    return lookup(labels, smallest, ["host"]).drop("host")
+    return labels.select("node", F.col("host").alias("component"))
 
 
 def _simplify(links: DataFrame) -> DataFrame:

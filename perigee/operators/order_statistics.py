@@ -57,10 +57,9 @@ def _quantile_cuts(
     rows: DataFrame, values: Mapping[str, Column], slices: int
 ) -> dict[str, list[float]]:
     shares = constant_array(json.dumps([step / slices for step in range(1, slices)]), DOUBLE)
-    quantiles = rows.agg(
-        *[F.percentile_approx(value, shares, 4 * slices).alias(name) for name, value in values.items()]
-    ).first()
-    return {name: sorted(set(quantiles[name] or [])) for name in values}
+    quantiles = [F.percentile_approx(value, shares, 4 * slices) for value in values.values()]
+    found = rows.agg(*quantiles).first()
+    return {name: sorted(set(cuts or [])) for name, cuts in zip(values, found)}
 
 
 def _band(value: Column, cuts: list[float]) -> Column:

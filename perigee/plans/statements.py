@@ -46,4 +46,9 @@ def statement(name: str) -> str:
 
 def _read(name: str) -> str:
     text = (_SQL / f"{name}.sql").read_text(encoding="utf-8")
-    return _TEMPLATE_USE.sub(lambda use: _read(f"templates/{use[1]}").replace("{source}", use[2]), text)
+    return _TEMPLATE_USE.sub(_fill_template, text)
+
+
+def _fill_template(use: re.Match) -> str:
+    template, source = use.groups()
+    return _read(f"templates/{template}").replace("{source}", source)

@@ -7,7 +7,7 @@ the same functions as the jobs do, and write nothing.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perigee.analytics import rankings, views
+from perigee.analytics import views
 from perigee.functions import labels, parsing
 from perigee.functions.links import api_prefix, page_prefix
 from perigee.ingest import approaches, feed, risk
@@ -132,8 +132,8 @@ def conform_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """All known assessments, `stored` and `landed`, one under the other."""
     data = Dataset(spark, data_dir)
-    known = {"stored": data.read("sentry_object"), "landed": risk.assessments(data.read("risk_raw"))}
-    stacked = stack_tables(known, "source")
+    landed = risk.assessments(data.read("risk_raw"))
+    stacked = stack_tables({"stored": data.read("sentry_object"), "landed": landed}, "source")
     return stacked.select("source", "id", "feed_date", "fetched_at", *RISK_FIELDS)
 
 
@@ -151,7 +151,8 @@ def api_url_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both link prefixes of every valid approach, each tagged with its type, repeats included."""
-    return approaches.link_prefixes(approaches.valid_approaches(_entries(spark, data_dir)))
+    prefixed = approaches.with_link_prefixes(_entries(spark, data_dir))
+    return approaches.list_links(approaches.valid_approaches(prefixed))
 
 
 def distinct_links(spark: SparkSession, data_dir: str) -> DataFrame:

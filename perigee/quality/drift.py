@@ -82,7 +82,7 @@ def _leaves(layout: DataType, keys: tuple[str, ...] = ()) -> Iterator[str]:
 
 
 def _count_paths(bodies: pa.Array, days: pa.Array) -> pa.Array:
-    """Entries per path for each good body. Unknown fields nest to any depth, which no schema can."""
+    """Entries per path for each good body; in Python, as unknown fields nest to any depth."""
     counts = []
     for body, day in zip(bodies, days):
         try:

@@ -73,8 +73,11 @@ def _with_neighbours(feed: DataFrame) -> DataFrame:
     Pages that were answered only once have nothing to compare and are not even parsed.
     """
     answered = feed.where(F.col("status") == HTTP_OK)
-    pages = answered.groupBy(*PAGE_KEY).agg(F.count("*").alias("n"), F.min("fetch_id").alias("fetch_id"))
-    good = stage(good_responses(answered.join(pages.where("n = 1"), "fetch_id", "left_anti")))
+    pages = answered.groupBy(*PAGE_KEY).agg(
+        F.count("*").alias("answers"), F.min("fetch_id").alias("fetch_id")
+    )
+    refetched = answered.join(pages.where("answers = 1"), "fetch_id", "left_anti")
+    good = stage(good_responses(refetched))
     fetch_id = F.col("fetch_id")
     neighbours = (
         OrderedGroups.of(good.select(*RESPONSE_COLUMNS), PAGE_KEY, FETCH_ORDER)
@@ -94,7 +97,8 @@ def load_calendar(feed: DataFrame, space_objects: DataFrame, start: date = FIRST
     stored_days = space_objects.where(since_start).select("feed_date").distinct()
     # One row per calendar day is broadcast, and spares parsing the responses of stored days.
     unstored = feed.where(since_start).join(F.broadcast(stored_days), "feed_date", "left_anti")
-    good = judge_responses(unstored).where("reason IS NULL").select(*RESPONSE_COLUMNS, "entry_count")
+    good = judge_responses(unstored).where("reason IS NULL")
+    current = current_responses(good.select(*RESPONSE_COLUMNS, "entry_count"))
     known = union_all(
         [
             stored_days.withColumn("is_stored", F.lit(True)),
@@ -109,12 +113,12 @@ def load_calendar(feed: DataFrame, space_objects: DataFrame, start: date = FIRST
         .when(F.bool_or("was_asked"), "failed")
         .otherwise("unfetched")
     )
-    evidence = [known, current_responses(good), calendar.select(F.explode("days").alias("feed_date"))]
+    evidence = [known, current, calendar.select(F.explode("days").alias("feed_date"))]
     return _runs(union_all(evidence).groupBy("feed_date").agg(state.alias("state")))
 
 
 def _runs(days: DataFrame) -> DataFrame:
-    """Within a run of one state, the date minus its position among that state's days is constant."""
+    """Within a run of one state, the date minus its place among that state's days is constant."""
     position = F.row_number().over(Window.partitionBy("state").orderBy("feed_date"))
     runs = days.withColumn("run", F.date_sub("feed_date", position)).groupBy("state", "run")
     return runs.agg(
@@ -125,13 +129,14 @@ def _runs(days: DataFrame) -> DataFrame:
 
 
 def time_mismatches(entries: DataFrame) -> DataFrame:
-    """Approaches whose time disagrees with their plain date, their epoch or the day listing them."""
+    """Approaches whose time disagrees with their plain date, their epoch or their feed day."""
     time = F.col("close_approach_date")
     day = F.to_date(time)
     plain_date = F.col("approach.close_approach_date")
     epoch_text = F.col("approach.epoch_date_close_approach")
     minute_start = epoch_millis(time)
-    in_minute = whole_number(epoch_text).between(minute_start, minute_start + _MILLIS_PER_MINUTE - 1)
+    minute_end = minute_start + _MILLIS_PER_MINUTE - 1
+    in_minute = whole_number(epoch_text).between(minute_start, minute_end)
     flags = {
         "date_differs": F.isnotnull(plain_date) & (plain_date != day.cast("string")),
         "epoch_differs": F.isnotnull(epoch_text) & ~F.coalesce(in_minute, F.lit(False)),

@@ -27,7 +27,8 @@ _SLOTS = {data_type: slot for slot, data_type in _SLOT_TYPES.items()} | {INT: "w
 
 def load_reconciliation(tables: Tables) -> DataFrame:
     """Objects and days whose row counts disagree between the tables or with their risk flags."""
-    counts = rows_per_table(tables, ["feed_date", "id"], F.count_if(RISK_FLAG).alias("flagged_rows"))
+    flagged = F.count_if(RISK_FLAG).alias("flagged_rows")
+    counts = rows_per_table(tables, ["feed_date", "id"], flagged)
     return counts.where(~is_balanced() | (F.col("sentry_object_rows") != F.col("flagged_rows")))
 
 

@@ -1,4 +1,4 @@
-"""Access to the feed and risk services: a table of requests goes in, a table of answers comes out."""
+"""The feed and risk services: a table of requests goes in, a table of answers comes out."""
 
 import urllib.error
 import urllib.parse
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from perigee.operators.joins import narrow_to_keys
 from perigee.operators.selection import top_per_key
 from perigee.runtime.session import ship_with_tasks
 from perigee.schemas import BIGINT, FETCH_ORDER, INT, TEXT, TIME, fields_of, record
@@ -99,6 +100,6 @@ class RecordedService:
 
     def ask(self, requests: DataFrame, attempt: int) -> DataFrame:
         keys = requests.columns
-        earliest = top_per_key(self.responses, keys, FETCH_ORDER, attempt)
+        earliest = top_per_key(narrow_to_keys(self.responses, requests), keys, FETCH_ORDER, attempt)
         answers = earliest.where(F.col("rank") == attempt).select(*keys, *ANSWER_FIELDS)
         return requests.join(answers, keys, "left")

@@ -12,7 +12,6 @@ from perigee.ingest.screening import Screened
 from perigee.operators.asof import join_as_of
 from perigee.operators.frames import stack_tables, union_all
 from perigee.operators.joins import lookup, narrow_to_keys
-from perigee.runtime.scratch import stage
 from perigee.schemas import (
     BIGINT,
     DATE,
@@ -34,14 +33,27 @@ from perigee.warehouse.partitioned import PartitionedTable, distinct_values
 ALERT_LIMIT_LUNAR = 10.0
 
 _LATEST_ASSESSMENT = record(
-    id=BIGINT, fetch_id=BIGINT, fetched_at=TIME, **RISK_FIELDS, valid_responses=BIGINT, batch_id=BIGINT
+    id=BIGINT,
+    fetch_id=BIGINT,
+    fetched_at=TIME,
+    **RISK_FIELDS,
+    valid_responses=BIGINT,
+    batch_id=BIGINT,
 )
 _ALERT = record(id=BIGINT, close_approach_date=TIME, ip=DOUBLE, energy=DOUBLE, batch_id=BIGINT)
 _PAIRING = record(
     entry_id=BIGINT, id=BIGINT, fetch_id=BIGINT, wait_seconds=BIGINT, ip=DOUBLE, energy=DOUBLE
 )
+# An entry or a lookup; `serial` is its entry id or fetch id.
 _EVENT = record(
-    kind=TEXT, id=BIGINT, time=TIME, serial=BIGINT, ip=DOUBLE, energy=DOUBLE, month=DATE, batch_id=BIGINT
+    kind=TEXT,
+    id=BIGINT,
+    time=TIME,
+    serial=BIGINT,
+    ip=DOUBLE,
+    energy=DOUBLE,
+    month=DATE,
+    batch_id=BIGINT,
 )
 
 
@@ -109,8 +121,9 @@ def pair_with_lookups(runner: StreamRunner, entries: DataFrame, lookups: DataFra
     }
 
     def pair(batch: DataFrame, batch_id: int) -> None:
-        log.overwrite(batch.withColumns({"month": month_start("time"), "batch_id": F.lit(batch_id)}))
-        months = _with_neighbours(distinct_values(batch.select(month_start("time").alias("month")), "month"))
+        logged = batch.withColumns({"month": month_start("time"), "batch_id": F.lit(batch_id)})
+        log.overwrite(logged)
+        months = _with_neighbours(distinct_values(logged, "month"))
         earlier = log.read(months).where(F.col("batch_id") < batch_id).select(*batch.columns)
         events = union_all([batch, _near(earlier, batch)]) if batch_id else batch
         table.upsert(_pair_events(events))

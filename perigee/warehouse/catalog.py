@@ -13,8 +13,11 @@ from perigee.runtime.scratch import stage
 from perigee.runtime.session import run_together
 from perigee.schemas import STORED_TABLES, TEXT_LIMITS
 from perigee.sources.datasets import Tables, many_small_partitions
+from perigee.warehouse.partitioned import NO_CHECKSUM_FILES
 from perigee.warehouse.store import Warehouse
 
+_TABLE_OPTIONS = {"partitionOverwriteMode": "dynamic", **NO_CHECKSUM_FILES}
+
 
 @dataclass(frozen=True)
 class SqlCatalog:
@@ -34,13 +37,14 @@ class SqlCatalog:
         """
         spark = self.warehouse.spark
         home = _quoted(self.warehouse.path)
+        options = ", ".join(f"'{key}' '{value}'" for key, value in _TABLE_OPTIONS.items())
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {home}")
         for name, schema in STORED_TABLES.items():
             folder = self.warehouse.folder(name)
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self._qualified(name)} "
                 f"({', '.join(map(_column_definition, schema))}) "
-                "USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
+                f"USING parquet OPTIONS ({options}) "
                 f"PARTITIONED BY (feed_date) LOCATION {_quoted(folder.path)}"
             )
             if folder.exists():

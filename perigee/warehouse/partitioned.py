@@ -12,6 +12,12 @@ from perigee.operators.frames import empty
 from perigee.runtime.folders import Folder
 from perigee.sources.datasets import many_small_partitions
 
+# On `file:` paths Hadoop doubles the number of files with checksums, which Parquet has anyway.
+NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def distinct_values(rows: DataFrame, partition_column: str = "feed_date") -> list:
     """The sorted values of a partition column, of which there are no more than calendar days."""
@@ -90,7 +96,8 @@ class PartitionedTable:
         for name in self.text_limits.keys() & self.schema.names:
             typed = typed.withColumn(name, _within_limit(name, self.text_limits[name]))
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        return typed.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+        balanced = typed.hint("rebalance", *self.partition_by)
+        return balanced.write.options(**NO_CHECKSUM_FILES).partitionBy(*self.partition_by)
 
 
 def _within_limit(name: str, limit: int) -> Column:

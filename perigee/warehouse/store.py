@@ -1,5 +1,6 @@
 """The warehouse: five tables split by day, the responses they came from, and a quarantine."""
 
+import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -47,7 +48,6 @@ _DAILY_TABLES = {
         fetched_at=TIME,
         **fields_of(ENTRY),
     ),
-    "links": record(feed_date=DATE, type=TEXT, link=TEXT),
 }
 
 # What each quarantine table keeps besides the reason and the load that set the row aside.
@@ -83,12 +83,20 @@ class Warehouse:
         limits = TEXT_LIMITS if name in STORED_TABLES else {}
         return PartitionedTable(self.folder(name), _DAILY_TABLES[name], text_limits=limits)
 
+    @property
+    def links(self) -> PartitionedTable:
+        """Each day's link prefixes: too few to be worth a folder per day."""
+        schema = record(feed_date=DATE, type=TEXT, link=TEXT)
+        return PartitionedTable(self.folder("links"), schema, partition_by=())
+
     @property
     def risk_landing(self) -> PartitionedTable:
+        """The landed risk responses, which belong to no feed day."""
         schema = record(**_RISK_RESPONSE, **_FETCH_DETAILS)
         return PartitionedTable(self.folder("risk_raw"), schema, partition_by=())
 
     def quarantine(self, name: str) -> PartitionedTable:
+        """One of the tables of rejected rows, split by the load that set them aside."""
         schema = record(**_QUARANTINES[name], reason=TEXT, load=TEXT)
         return PartitionedTable(self.folder(name), schema, partition_by=("load",))
 
@@ -111,6 +119,8 @@ class Warehouse:
 
     def set_aside(self, load: str, **screened: Screened) -> None:
         """File rejected rows under the load's label, in place of those of its last run."""
+        if not re.fullmatch(r"[A-Za-z0-9_.-]+", load):
+            raise ValueError(f"a load's label must be usable as a folder name: {load!r}")
 
         def file_rejects(name: str) -> None:
             if self.strict:

@@ -23,10 +23,11 @@ NOON = datetime(2025, 1, 17, 12)
 
 
 def approach(time: datetime = NOON, km: float = 384400.0, speed: float = 10.0, **fields) -> dict:
+    epoch_millis = (time - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
     return {
         "close_approach_date": f"{time:%Y-%m-%d}",
         "close_approach_date_full": f"{time:%Y-%b-%d %H:%M}",
-        "epoch_date_close_approach": str((time - datetime(1970, 1, 1)) // timedelta(milliseconds=1)),
+        "epoch_date_close_approach": str(epoch_millis),
         "relative_velocity": {
             "kilometers_per_second": str(speed),
             "kilometers_per_hour": str(speed * 3600),

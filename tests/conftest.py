@@ -14,7 +14,8 @@ def spark(tmp_path_factory):
     """A local session in a zone with daylight saving, on which no result may depend."""
     scratch = tmp_path_factory.mktemp("spark")
     # Short jobs never repay the optimizing compiler, so only the quick one is used.
-    java_options = f"-Dderby.system.home={scratch} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    quick_compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    java_options = f"-Dderby.system.home={scratch} {quick_compiler}"
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")

@@ -137,7 +137,8 @@ def test_planted_oddities_are_the_most_unusual_visits(spark):
         absolute_magnitude_h=None,
         estimated_diameter=None,
     )
-    entries = table(spark, "feed_entries", *ordinary, grazing, contradictory, delivery(3, unmeasured))
+    planted = [grazing, contradictory, delivery(3, unmeasured)]
+    entries = table(spark, "feed_entries", *ordinary, *planted)
 
     first, second, *others, last = score_unusual_visits(entries).collect()
 
@@ -148,7 +149,7 @@ def test_planted_oddities_are_the_most_unusual_visits(spark):
 
 
 @pytest.mark.parametrize("name", UNSTATED_PLANS)
-def test_estimates_cope_with_little_or_awkward_data(spark, tmp_path, empty_data, awkward_data, name):
+def test_estimates_cope_with_little_or_odd_data(spark, tmp_path, empty_data, awkward_data, name):
     lone = write_dataset(
         tmp_path,
         feed_entries=[delivery(1, entry(1)), delivery(2, entry(2, absolute_magnitude_h="1e300"))],

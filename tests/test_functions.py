@@ -25,8 +25,8 @@ def test_whole_number(spark):
 
 
 NUMBERS = {"1.5": 1.5, " -.5 ": -0.5, "5.": 5.0, "+1E2": 100.0, "007": 7.0, "1e-999": 0.0}
-NOT_NUMBERS = ["", ".", "NaN", "Infinity", "1,5", "3 km", "1d", "0x1p3", "1e999", "1.0\n", "1.0 2.0"]
-NOT_NUMBERS += ["9" * 400 + ".0", "1e", "--1"]
+NOT_NUMBERS = ["", ".", "NaN", "Infinity", "1,5", "3 km", "1d", "0x1p3", "1e999", "1.0\n"]
+NOT_NUMBERS += ["1.0 2.0", "9" * 400 + ".0", "1e", "--1"]
 
 
 def test_number(spark):
@@ -59,13 +59,24 @@ def test_observation_date_drops_the_fraction_of_a_day(spark):
 
 
 def test_clean_name_only_loses_parentheses(spark):
-    expected = {"12 Rock (1999 (AB))": "12 Rock 1999 AB", " O'Rock ": " O'Rock ", "()": "", None: None}
+    expected = {"12 Rock (1999 (AB))": "12 Rock 1999 AB", " O'Rock ": " O'Rock "}
+    expected |= {"()": "", None: None}
     assert_maps(spark, parsing.clean_name, "string", expected)
 
 
 def test_format_measure(spark):
-    expected = {12.0: "12", 1.005: "1.01", 0.5: "0.5", -0.004: "0", 38713.914: "38713.9", None: None}
-    expected |= {38713.945: "38714", 999999.5: "1000000", -1234565.0: "-1234570", 1e40: "1" + "0" * 40}
+    expected = {
+        12.0: "12",
+        1.005: "1.01",
+        0.5: "0.5",
+        -0.004: "0",
+        38713.914: "38713.9",
+        38713.945: "38714",
+        999999.5: "1000000",
+        -1234565.0: "-1234570",
+        1e40: "1" + "0" * 40,
+        None: None,
+    }
     assert_maps(spark, labels.format_measure, "double", expected)
 
 
@@ -75,8 +86,9 @@ def test_format_measure_agrees_with_decimal_arithmetic(spark):
         return f"{Context(prec=6, rounding=ROUND_HALF_UP).plus(rounded).normalize():f}"
 
     chance = Random(1)
-    numbers = [float(f"{chance.randrange(-10**7, 10**7)}5e{chance.randrange(-9, 4)}") for _ in range(3000)]
-    assert_maps(spark, labels.format_measure, "double", {value: printed(value) for value in numbers})
+    ties = [f"{chance.randrange(-10**7, 10**7)}5e{chance.randrange(-9, 4)}" for _ in range(3000)]
+    expected = {value: printed(value) for value in map(float, ties)}
+    assert_maps(spark, labels.format_measure, "double", expected)
 
 
 def test_an_unknown_hazard_counts_as_dangerous(spark):
@@ -84,13 +96,15 @@ def test_an_unknown_hazard_counts_as_dangerous(spark):
 
 
 def test_bomb_equivalent(spark):
-    assert_maps(spark, labels.bomb_equivalent, "double", {75190.0: 1319.12, 1421.0: 24.93, None: None})
+    expected = {75190.0: 1319.12, 1421.0: 24.93, None: None}
+    assert_maps(spark, labels.bomb_equivalent, "double", expected)
 
 
 def test_mask_api_keys(spark):
     expected = {
         "?api_key=made-up&day=1": "?api_key=***&day=1",
-        "\"api_key=a\" 'api_key=b' api_key=c\napi_key=": "\"api_key=***\" 'api_key=***' api_key=***\napi_key=***",
+        "\"api_key=a\" 'api_key=b'": "\"api_key=***\" 'api_key=***'",
+        "api_key=c\napi_key=": "api_key=***\napi_key=***",
         None: None,
     }
     assert_maps(spark, links.mask_api_keys, "string", expected)

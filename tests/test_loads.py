@@ -26,7 +26,8 @@ from tests.builders import (
 
 @pytest.fixture
 def lookups(spark):
-    return table(spark, "risk_raw", risk_response(1, 1, {"energy": 5}), risk_response(2, 1, status=500))
+    valid, failed = risk_response(1, 1, {"energy": 5}), risk_response(2, 1, status=500)
+    return table(spark, "risk_raw", valid, failed)
 
 
 def in_all_tables(approach_ids, assessed_ids):
@@ -134,10 +135,10 @@ def test_each_approach_table_gets_one_row_per_stored_approach(spark, warehouse):
 
 def test_link_prefixes_stay_distinct_across_loads(spark, warehouse):
     for number, days in enumerate([[DAY], [DAY, NEXT_DAY]]):
-        delivered = [delivery(10 * number + day.day, entry(number), day=day) for day in days]
-        entries.load_with_links(warehouse, table(spark, "feed_entries", *delivered), f"load_{number}")
+        rows = [delivery(10 * number + day.day, entry(number), day=day) for day in days]
+        entries.load_with_links(warehouse, table(spark, "feed_entries", *rows), f"load_{number}")
 
-    assert values(warehouse.table("links").read(), "feed_date") == [DAY, DAY, NEXT_DAY, NEXT_DAY]
+    assert values(warehouse.links.read(), "feed_date") == [DAY, DAY, NEXT_DAY, NEXT_DAY]
     assert values(spark.table(entries.LINK_VIEW), "type", "link") == [
         ("link_self", "http://api.example.invalid/v1/rocks/"),
         ("nasa_url", "https://orbits.example.invalid/tools/lookup.html#/?obj="),

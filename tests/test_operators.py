@@ -1,4 +1,4 @@
-"""The skew-safe operators against brute force, on data in which one key holds a third of the rows."""
+"""The skew-safe operators against brute force, with one key holding a third of the rows."""
 
 import statistics
 from collections import Counter, defaultdict
@@ -23,7 +23,10 @@ from perigee.operators.selection import latest_per_key, top_per_key
 from perigee.runtime.session import default_settings
 from tests.builders import frame
 
-NO_AUTOMATIC_HELP = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+NO_AUTOMATIC_HELP = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+}
 
 
 def skewed_rows(count, seed=1):
@@ -70,7 +73,8 @@ def test_latest_per_key(spark):
 def test_top_per_key(spark, k):
     rows = skewed_rows(4000)
     top = top_per_key(skewed_frame(spark, rows), ["key"], ["time", "serial"], k)
-    expected = [(*row, rank) for group in by_key(rows).values() for rank, row in enumerate(group[:k], 1)]
+    groups = by_key(rows).values()
+    expected = [(*row, rank) for group in groups for rank, row in enumerate(group[:k], 1)]
     assert bag(top) == Counter(expected)
 
 
@@ -124,8 +128,9 @@ def test_join_as_of(spark, forward):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, how):
     facts = skewed_frame(spark, skewed_rows(2000))
-    dimension = frame(spark, "key bigint, label string", [(key, str(key)) for key in range(0, 99, 2)])
-    assert bag(joins.lookup(facts, dimension, ["key"], how)) == bag(facts.join(dimension, "key", how))
+    dimension = frame(spark, "key bigint, label bigint", [(key, -key) for key in range(0, 99, 2)])
+    looked_up = joins.lookup(facts, dimension, ["key"], how)
+    assert bag(looked_up) == bag(facts.join(dimension, "key", how))
 
 
 def test_lookup_does_not_gather_a_hot_key(spark):
@@ -162,7 +167,8 @@ def test_narrow_to_keys_never_broadcasts_a_long_list(spark, monkeypatch):
 
 def test_global_ranks_with_a_very_common_value(spark):
     chance = Random(1)
-    numbers = [chance.choice([None, 0.0, -0.0, chance.randrange(-500, 500) / 7]) for _ in range(2000)]
+    common = [None, 0.0, -0.0]
+    numbers = [chance.choice([*common, chance.randrange(-500, 500) / 7]) for _ in range(2000)]
     rows = frame(spark, "serial bigint, value double", enumerate(numbers))
     ranked = with_global_ranks(rows, {"up": F.col("value"), "down": -F.col("value")})
 
@@ -179,7 +185,8 @@ def test_global_ranks_with_a_very_common_value(spark):
 def test_median_per_key(spark):
     rows = [row for row in skewed_rows(6000) if row[3] is not None]
     counts = skewed_frame(spark, rows).groupBy("key", "value").count()
-    expected = {key: statistics.median(row[3] for row in group) for key, group in by_key(rows).items()}
+    groups = by_key(rows).items()
+    expected = {key: statistics.median(row[3] for row in group) for key, group in groups}
     assert dict(median_per_key(counts, ["key"], "value").collect()) == expected
 
 
@@ -188,9 +195,12 @@ def test_connected_components(spark, links_per_task):
     chain = [(node, node + 1) for node in range(-5, 70)]
     ring = [(100 + step, 100 + (step + 1) % 9) for step in range(9)]
     star = [(300, leaf) for leaf in range(200, 300)]
-    links = frame(spark, "a bigint, b bigint", [*chain, *ring, *ring, *star, (500, 500), (501, None)])
+    loners = [(500, 500), (501, None)]
+    links = frame(spark, "a bigint, b bigint", [*chain, *ring, *ring, *star, *loners])
 
-    labels = connected_components(links, links_per_task).select("node", "component")
+    members = defaultdict(list)
+    for node, component in sorted(connected_components(links, links_per_task).collect()):
+        members[component].append(node)
 
-    groups = [range(-5, 71), range(100, 109), range(200, 301)]
-    assert bag(labels) == Counter((node, group[0]) for group in groups for node in group)
+    assert list(members.values()) == [[*range(-5, 71)], [*range(100, 109)], [*range(200, 301)]]
+    assert all(component in nodes for component, nodes in members.items())

@@ -17,7 +17,10 @@ LONGEST_COMPILED_METHOD = 8000
 @pytest.fixture
 def explain(spark, capsys):
     def physical_plan(rows, mode="simple"):
-        settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "9999"}
+        settings = {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.maxMetadataStringLength": "9999",
+        }
         with default_settings(spark, settings):
             rows.explain(mode)
         return capsys.readouterr().out
@@ -32,8 +35,8 @@ def test_flattening_needs_no_shuffle_no_python_and_no_unused_field(spark, small_
 
 @pytest.mark.parametrize("plan", [reports.busiest_days_from_feed, steps.conform_risk])
 def test_bodies_are_parsed_by_a_single_operator(spark, small_data, explain, plan):
-    parsing = [line for line in explain(plan(spark, small_data)).splitlines() if "StructType" in line]
-    assert len(parsing) == 1
+    operators = explain(plan(spark, small_data)).splitlines()
+    assert sum("from_json" in operator for operator in operators) == 1
 
 
 def test_a_ranking_reads_only_its_columns(spark, small_data, explain):
@@ -53,7 +56,12 @@ def test_ranks_and_medians_use_no_single_task(spark, small_data, explain, plan):
 
 @pytest.mark.parametrize(
     "plan",
-    [reports.closest_per_day, reports.estimated_size_range, audits.feed_revision_diff, steps.conform_risk],
+    [
+        reports.closest_per_day,
+        reports.estimated_size_range,
+        audits.feed_revision_diff,
+        steps.conform_risk,
+    ],
 )
 def test_generated_code_is_short_enough_to_be_compiled(spark, small_data, explain, plan):
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(plan(spark, small_data), "codegen"))

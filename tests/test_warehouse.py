@@ -14,7 +14,7 @@ from perigee.schemas import BIGINT, record
 from perigee.sources.datasets import Dataset
 from perigee.warehouse.catalog import SqlCatalog
 from perigee.warehouse.csv_folders import read_csv, write_csv
-from perigee.warehouse.database import Database, ExportMismatch
+from perigee.warehouse.database import Database, ExportMismatch, embedded_database
 from perigee.warehouse.keyed import KeyedTable
 from tests.builders import (
     DAY,
@@ -32,7 +32,7 @@ from tests.comparing import assert_same_rows
 
 # Text that is made up to trip CSV writers and readers.
 TRICKY_NAMES = [None, "", " ", '"', '""', "\\", '\\"', "a,b", "\r", "\n", "\r\n", " x ", "\t", "#1"]
-TRICKY_NAMES += ["null", "\\N", "?", "﻿x", " ", "a\0b", "\0", '"a', 'a"', "🪨" * 50]
+TRICKY_NAMES += ["null", "\\N", "?", "\ufeffx", "\u2028", "a\0b", "\0", '"a', 'a"', "🪨" * 50]
 
 
 def objects(spark, *rows):
@@ -41,7 +41,8 @@ def objects(spark, *rows):
 
 @pytest.fixture
 def database(spark):
-    return Database(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")
+    with embedded_database(spark) as embedded:
+        yield embedded
 
 
 def test_tables_refuse_overlong_text_and_ill_typed_columns(spark, warehouse):
@@ -96,7 +97,8 @@ def test_repeating_the_risk_upsert_changes_no_value(spark, warehouse):
 
     for _ in range(2):
         upserts.upsert_current_risk(warehouse, lookups)
-        assert values(upserts.current_risk(warehouse).read(), "id", "energy") == [(1, 1.0), (2, 7.0)]
+        current = upserts.current_risk(warehouse).read()
+        assert values(current, "id", "energy") == [(1, 1.0), (2, 7.0)]
 
 
 def test_compacting_in_place_removes_repeats_only_once(spark, warehouse):
