@@ -8,13 +8,17 @@ Every sort goes on to the remaining columns. That makes the order repeatable, an
 a very common value between tasks.
 """
 
+import math
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perigee.analytics.views import size_label
 from perigee.functions.labels import bomb_equivalent, danger_label
-from perigee.operators.joins import join_many_to_many, lookup
+from perigee.operators.joins import join_many_to_many
 from perigee.runtime.scratch import stage
+from perigee.runtime.session import run_together
 from perigee.schemas import HAZARD_FLAG
 
 
@@ -60,26 +64,24 @@ def largest_objects(space_objects: DataFrame, estimated_size: DataFrame) -> Data
     of how often each of their values occurs.
     """
     diameter, label = "estimated_diameter_max_km", "estimated_diameter_km"
-    names = stage(_occurrences(space_objects, F.col("name"), "name_rows"))
-    objects = names.groupBy("id").agg(F.sum("name_rows").alias("object_rows"))
-    sizes = join_many_to_many(
-        _occurrences(estimated_size, F.col(diameter), "diameter_rows"),
-        _occurrences(estimated_size, size_label("estimated_size_km").alias(label), "label_rows"),
-        "id",
-    )
-    combined = join_many_to_many(lookup(names, objects, ["id"]), sizes, "id")
-    copies = (
-        F.col("name_rows").cast("decimal(38,0)")
-        * F.col("diameter_rows")
-        * F.col("object_rows")
-        * F.col("label_rows")
-    )
+    names = _occurrences(space_objects, "name")
+    sizes = _occurrences(estimated_size, diameter, size_label("estimated_size_km").alias(label))
+    names, sizes = run_together(names.sparkSession, [partial(stage, names), partial(stage, sizes)])
+    factors = {
+        "name_rows": names.groupBy("id", "name"),
+        "object_rows": names.groupBy("id"),
+        "label_rows": sizes.groupBy("id", label),
+        "diameter_rows": sizes.groupBy("id", diameter),
+    }
+    counts = [grouped.agg(F.sum("count").alias(name)) for name, grouped in factors.items()]
+    combined = reduce(partial(join_many_to_many, key="id"), counts)
+    copies = math.prod(F.col(name).cast("decimal(38,0)") for name in factors)
     counted = combined.groupBy("name", label, diameter).agg(F.sum(copies).alias("copies"))
     return counted.orderBy(F.desc_nulls_last(diameter), "name", label)
 
 
-def _occurrences(rows: DataFrame, value: Column, name: str) -> DataFrame:
-    return rows.where("id IS NOT NULL").groupBy("id", value).agg(F.count("*").alias(name))
+def _occurrences(rows: DataFrame, *values: Column | str) -> DataFrame:
+    return rows.where("id IS NOT NULL").groupBy("id", *values).count()
 
 
 def impact_energy(space_objects: DataFrame, sentry_object: DataFrame) -> DataFrame:

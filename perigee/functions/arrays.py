@@ -1,4 +1,4 @@
-"""Array expressions: constant tables, binary search, and computing a value only once."""
+"""Array expressions: constant tables, and computing a value only once."""
 
 from collections.abc import Callable
 
@@ -15,16 +15,3 @@ def using(value: Column, body: Callable[[Column], Column]) -> Column:
 def constant_array(json_text: str, element_type: DataType) -> Column:
     """A typed array from JSON text, which the optimizer folds into a single literal."""
     return F.from_json(F.lit(json_text), ArrayType(element_type))
-
-
-def count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """How many of a sorted array's `length` elements are at most `value`, by binary search."""
-    strides = [1 << bit for bit in reversed(range(length.bit_length()))]
-    if not strides:
-        return F.lit(0)
-
-    def advance(passed: Column, stride: Column) -> Column:
-        ahead = passed + stride
-        return F.when(F.try_element_at(ascending, ahead) <= value, ahead).otherwise(passed)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)

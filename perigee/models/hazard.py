@@ -1,10 +1,19 @@
-"""Learning the hazard flag from an object's measures."""
+"""Learning the hazard flag from an object's measures.
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+The flag follows thresholds rather than slopes, so the model is a logistic regression with one
+weight for each bin of each feature. The label counts per combination of bins are all that such a
+model needs to know. Spark counts them in one pass, in at most 26^3 cells however many objects
+there are, and the weights are then solved from those counts.
+"""
+
+import json
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perigee.functions.arrays import constant_array
 from perigee.ingest.approaches import valid_approaches
 from perigee.models.features import (
     Scale,
@@ -15,17 +24,24 @@ from perigee.models.features import (
     split_label,
 )
 from perigee.runtime.scratch import stage
-from perigee.schemas import HAZARD_FLAG
+from perigee.schemas import DOUBLE, HAZARD_FLAG
 
-# The flag follows thresholds rather than slopes, so each feature may bend at these z-scores.
-_BENDS = (-3.0, -2.0, -1.5, -1.0, -0.5, 0.0, 0.5, 1.0)
-_RIDGE_ROWS = 1.0
+# Bins are a quarter of a standard deviation wide and reach three to either side. The last is for
+# objects that lack the feature.
+_BINS_PER_DEVIATION = 4
+_REACH = 12
+_BINS = 2 * _REACH + 2
+
+# Penalties on the step between neighbouring bins' weights, and on the weights themselves.
+_SMOOTHING = 2.0
+_RIDGE = 0.01
+_NEWTON_STEPS = 50
 
 
 def score_hazard(entries: DataFrame) -> DataFrame:
     """Each object's `label`, its `split`, and a `score`: the probability that it is hazardous.
 
-    A ridge logistic regression on piecewise linear features, fitted to the training objects alone.
+    Only training objects shape the model. Without any, every score is one half.
     """
     features = {
         "brightest": F.min(F.coalesce(magnitude(), magnitude_from_size())),
@@ -40,33 +56,41 @@ def score_hazard(entries: DataFrame) -> DataFrame:
             *[feature.alias(name) for name, feature in features.items()],
         )
         .withColumn("split", split_label(F.isnotnull("label")))
-        .withColumn("target", F.col("label").cast("double"))
     )
-    is_training = F.col("split") == "train"
-    target, *scales = fit_scales(objects.where(is_training), ["target", *features])
-    if not target.deviation:
-        # With one kind of label, or none, there is nothing to learn.
-        constant = 0.5 if target.mean is None else target.mean
-        return objects.select("id", "split", "label", F.lit(constant).alias("score"))
-
-    basis = F.array(*[term for scale in scales for term in _basis(scale)])
-    examples = objects.withColumn("features", array_to_vector(basis))
-    training = examples.where(is_training)
-    regression = GeneralizedLinearRegression(
-        family="binomial",
-        labelCol="target",
-        predictionCol="score",
-        regParam=_RIDGE_ROWS / training.count(),
-        tol=1e-3,
+    training = objects.where("split = 'train'")
+    bins = [_bin(scale) for scale in fit_scales(training, list(features))]
+    cells = training.groupBy(*bins).agg(F.count("*"), F.count_if("label")).collect()
+
+    log_odds = sum(
+        F.get(constant_array(json.dumps(weights), DOUBLE), place)
+        for weights, place in zip(_fit_weights(sorted(cells), len(bins)), bins)
     )
-    return regression.fit(training).transform(examples).select("id", "split", "label", "score")
+    return objects.select("id", "split", "label", (1 / (1 + F.exp(-log_odds))).alias("score"))
+
+
+def _bin(scale: Scale) -> Column:
+    steps = F.round(scale.z_score() * _BINS_PER_DEVIATION)
+    within_reach = F.least(F.greatest(steps, F.lit(-_REACH)), F.lit(_REACH)).cast("int")
+    return F.when(F.isnull(scale.column), _BINS - 1).otherwise(within_reach + _REACH)
+
+
+def _fit_weights(cells: Sequence[tuple], features: int) -> list[list[float]]:
+    """Each feature's weight per bin, from cells of bin numbers, objects and hazardous objects."""
+    counts = np.array(cells, dtype=np.int64).reshape(-1, features + 2)
+    design = np.eye(_BINS)[counts[:, :features]].reshape(-1, features * _BINS)
+    objects, hazardous = counts[:, -2], counts[:, -1]
 
+    steps = np.diff(np.eye(_BINS)[:-1], axis=0)
+    towards_middle = np.eye(_BINS)[[-1]] - np.eye(_BINS)[[_REACH]]
+    contrasts = np.vstack([steps, towards_middle])
+    per_feature = _SMOOTHING * contrasts.T @ contrasts + _RIDGE * np.eye(_BINS)
+    penalty = np.kron(np.eye(features), per_feature)
 
-def _basis(scale: Scale) -> list[Column]:
-    """A ramp between each two bends, which also bounds outliers, and a marker for a gap."""
-    z_score = F.zeroifnull(scale.z_score())
-    ramps = [
-        F.least(F.greatest(z_score, F.lit(low)), F.lit(high))
-        for low, high in zip(_BENDS, (*_BENDS[1:], -_BENDS[0]))
-    ]
-    return [*ramps, F.isnull(scale.column).cast("double")]
+    weights = np.zeros(features * _BINS)
+    for _ in range(_NEWTON_STEPS):
+        chance = 1 / (1 + np.exp(-design @ weights))
+        gradient = design.T @ (hazardous - objects * chance) - penalty @ weights
+        curvature = design.T * (objects * chance * (1 - chance)) @ design + penalty
+        step = np.linalg.solve(curvature, gradient)
+        weights += step / max(1, np.abs(step).max())
+    return weights.reshape(features, _BINS).tolist()

@@ -7,9 +7,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perigee.functions.arrays import constant_array, count_at_most, using
+from perigee.functions.arrays import constant_array
 from perigee.operators.ordered import OrderedGroups, sum_after, sum_before
-from perigee.operators.skew import slice_count
+from perigee.operators.skew import slice_count, with_cuts_passed
 from perigee.runtime.scratch import stage
 from perigee.schemas import BIGINT, DOUBLE
 
@@ -36,21 +36,21 @@ def with_global_ranks(rows: DataFrame, values: Mapping[str, Column]) -> DataFram
     rows = stage(rows)
     slices = slice_count(rows.sparkSession)
     cuts = _quantile_cuts(rows, values, slices)
-    bands = {name: _band(value, cuts[name]) for name, value in values.items()}
-    sizes = _band_sizes(rows, bands)
-    salt = F.pmod(F.xxhash64(*rows.columns), slices)
-
     ranked = rows
     for name, value in values.items():
-        band = F.col("_band")
+        ranked = _with_band(ranked, name, value, cuts[name])
+    sizes = _band_sizes(ranked, list(values))
+
+    salt = F.pmod(F.xxhash64(*rows.columns), slices)
+    for name, value in values.items():
+        band = F.col(name)
         lower_bands = [sizes.get((name, index), 0) for index in range(2 * len(cuts[name]))]
         offsets = constant_array(json.dumps([0, *accumulate(lower_bands)]), BIGINT)
-        # Rows on a cut all tie, as do nulls, so however many there are they can be scattered.
+        # The rows of an odd band all tie, so however many there are they can be scattered.
         scatter = F.when(band % 2 == 0, 0).otherwise(salt)
         rank_in_band = F.rank().over(Window.partitionBy(band, scatter).orderBy(value))
-        ranked = ranked.withColumn("_band", bands[name])
         ranked = ranked.withColumn(name, F.get(offsets, band) + rank_in_band)
-    return ranked.drop("_band")
+    return ranked
 
 
 def _quantile_cuts(
@@ -62,18 +62,16 @@ def _quantile_cuts(
     return {name: sorted(set(cuts or [])) for name, cuts in zip(values, found)}
 
 
-def _band(value: Column, cuts: list[float]) -> Column:
-    """Even bands lie between two cuts; each odd band is one cut, as any very common value is."""
+def _with_band(rows: DataFrame, name: str, value: Column, cuts: list[float]) -> DataFrame:
+    """Even bands lie between cuts. An odd one is a cut, as any very common value is; -1 is null."""
     ascending = constant_array(json.dumps(cuts), DOUBLE)
-
-    def band_of(passed: Column) -> Column:
-        return 2 * passed - F.equal_null(F.get(ascending, passed - 1), value).cast("int")
-
-    return F.when(F.isnotnull(value), using(count_at_most(ascending, len(cuts), value), band_of))
+    passed = F.col(name)
+    is_on_cut = F.equal_null(F.get(ascending, passed - 1), value)
+    searched = with_cuts_passed(rows, name, value, ascending, len(cuts))
+    return searched.withColumn(name, 2 * passed - is_on_cut.cast("int"))
 
 
-def _band_sizes(rows: DataFrame, bands: Mapping[str, Column]) -> dict[tuple[str, int], int]:
-    """Rows per rank column and band: two numbers for each cut, whatever the size of the table."""
-    names = list(bands)
-    counts = rows.select(F.posexplode(F.array(*bands.values()))).groupBy("pos", "col").count()
-    return {(names[index], band): size for index, band, size in counts.collect()}
+def _band_sizes(rows: DataFrame, bands: list[str]) -> dict[tuple[str, int], int]:
+    """Rows per column and band: two numbers for each cut, whatever the size of the table."""
+    counts = rows.unpivot([], bands, "column", "band").groupBy("column", "band").count()
+    return {(column, band): size for column, band, size in counts.collect()}

@@ -12,9 +12,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perigee.functions.arrays import constant_array, count_at_most
+from perigee.functions.arrays import constant_array
 from perigee.operators.frames import join_nulls_equal
-from perigee.operators.skew import PROBES_PER_SLICE, probe
+from perigee.operators.skew import PROBES_PER_SLICE, probe, with_cuts_passed
 from perigee.runtime.scratch import stage
 
 _SLICE = "_slice"
@@ -89,17 +89,16 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Stage `rows` and decide where to cut their hot keys."""
         rows = stage(rows)
-        key = F.struct(*keys)
-        point = F.struct(key.alias("key"), *order)
-        cut_points = _choose_cuts(rows, keys, point)
-        if not cut_points:
+        digest = F.xxhash64(*keys)
+        point = F.struct(digest.alias("_digest"), *order)
+        chosen = _choose_cuts(rows, digest, point)
+        if not chosen:
             return cls(rows.withColumn(_SLICE, F.lit(0)), keys, order, None)
 
         point_type = rows.select(point).schema[0].dataType
-        cuts = F.sort_array(constant_array(f"[{','.join(cut_points)}]", point_type))
-        sliced = rows.withColumn(_SLICE, count_at_most(cuts, len(cut_points), point))
-        below, above = F.get(cuts, F.col(_SLICE) - 1), F.get(cuts, _SLICE)
-        return cls(sliced, keys, order, (below["key"] == key) | (above["key"] == key))
+        cuts = F.sort_array(constant_array(f"[{','.join(chosen)}]", point_type))
+        sliced = with_cuts_passed(rows, _SLICE, point, cuts, len(chosen))
+        return cls(sliced, keys, order, digest.isin(set(chosen.values())))
 
     @property
     def rows(self) -> DataFrame:
@@ -137,11 +136,11 @@ class OrderedGroups:
         return summaries.select(*self.keys, _SLICE, F.struct(*others).alias("_others"))
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], point: Column) -> list[str]:
-    """As JSON, the points that cut hot keys into slices; about one for each slice they fill."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(point))
-    probes = probe(rows).select(F.to_json(point, _EXACT_TIMES).alias("point"), place.alias("place"))
-    return [row.point for row in probes.where(F.col("place") % PROBES_PER_SLICE == 0).collect()]
+def _choose_cuts(rows: DataFrame, digest: Column, point: Column) -> dict[str, int]:
+    """The points that cut hot keys, as JSON, each with its key's digest; one per slice at most."""
+    place = F.row_number().over(Window.partitionBy(digest).orderBy(point))
+    probes = probe(rows).select(F.to_json(point, _EXACT_TIMES), digest, place.alias("place"))
+    return dict(probes.where(F.col("place") % PROBES_PER_SLICE == 0).drop("place").collect())
 
 
 def _over(fold: Fold, value: Column, group: Sequence[str], order: Sequence[str]) -> Column:

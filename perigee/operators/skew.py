@@ -37,3 +37,17 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     counts = probe(rows).groupBy(digest.alias("digest")).count()
     hot = [row.digest for row in counts.where(F.col("count") >= PROBES_PER_SLICE).collect()]
     return digest.isin(hot) if hot else None
+
+
+def with_cuts_passed(
+    rows: DataFrame, name: str, value: Column, cuts: Column, size: int
+) -> DataFrame:
+    """Add a column with the number of `cuts`, a sorted array of that `size`, at or below `value`.
+
+    It is a binary search with one projection per step, which Spark compiles into a single loop.
+    """
+    searched = rows.withColumns({"_cuts": cuts, "_sought": value, name: F.lit(0)})
+    for bit in reversed(range(size.bit_length())):
+        is_passed = f"get(_cuts, {name} + {2**bit - 1}) <= _sought"
+        searched = searched.withColumn(name, F.expr(f"{name} + if({is_passed}, {2**bit}, 0)"))
+    return searched.drop("_cuts", "_sought")

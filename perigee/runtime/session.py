@@ -1,10 +1,12 @@
 """Working inside a session that belongs to the caller."""
 
 import sys
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -12,18 +14,46 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
+_defaults_lock = Lock()
+_blocks_using_default: Counter[tuple[SparkSession, str]] = Counter()
+
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply `settings` for the length of the block, except those that the caller has chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply `settings` for the length of the block, except those that the caller has chosen.
+
+    Blocks in several threads may overlap; a setting goes when the last of them ends.
+    """
+    with _defaults_lock:
+        for key, value in settings.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                _blocks_using_default[spark, key] = 0
+        applied = [(spark, key) for key in settings if (spark, key) in _blocks_using_default]
+        _blocks_using_default.update(applied)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _defaults_lock:
+            _blocks_using_default.subtract(applied)
+            for _, key in applied:
+                if not _blocks_using_default[spark, key]:
+                    del _blocks_using_default[spark, key]
+                    spark.conf.unset(key)
+
+
+def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """List a table's folders with one task per core, not with a whole task for each day."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return default_settings(spark, {_LISTING_TASKS: cores})
+
+
+def parallel_small_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Use all cores even for little data, whose cost lies in opening a file for each day."""
+    return default_settings(spark, {_SMALLEST_TASK: "1k"})
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -1,13 +1,12 @@
 """Reading a folder of tables, in one go or as streams."""
 
 from collections.abc import Iterable
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from perigee.runtime.folders import Folder
-from perigee.runtime.session import default_settings
+from perigee.runtime.session import quick_listing
 from perigee.schemas import RAW_TABLES, STORED_TABLES
 
 Tables = dict[str, DataFrame]
@@ -20,23 +19,6 @@ def table_folder(root: Folder, name: str) -> Folder:
     return root / f"{name}.parquet"
 
 
-def many_small_partitions(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for tables with a folder per day.
-
-    By default Spark spends a whole task on listing each folder, and writes a small table with a
-    single task however many files it has to open.
-    """
-    return default_settings(
-        spark,
-        {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-                spark.sparkContext.defaultParallelism
-            ),
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        },
-    )
-
-
 @dataclass(frozen=True)
 class Dataset:
     """A folder that holds raw and stored tables under their names, such as a warehouse."""
@@ -46,7 +28,7 @@ class Dataset:
 
     def read(self, name: str) -> DataFrame:
         """The whole table, with its declared schema."""
-        with many_small_partitions(self.spark):
+        with quick_listing(self.spark):
             rows = self.spark.read.schema(_SCHEMAS[name]).parquet(self._folder(name).path)
         return _spread_for_parsing(rows) if "body" in rows.columns else rows
 

@@ -28,7 +28,7 @@ def fetch(
     before anything is written, and each attempt is written at once, so that reading the result
     never calls the service.
     """
-    pending = requests.distinct()
+    pending = stage(requests.distinct())
     settled = []
     for attempt in range(1, ATTEMPTS + 1):
         is_final = F.lit(True) if attempt == ATTEMPTS else F.coalesce(accept, F.lit(False))

@@ -101,7 +101,7 @@ def raise_alerts(
     def append(batch: DataFrame, batch_id: int) -> None:
         relevant = narrow_to_keys(lookups, batch.select("id").distinct())
         alerts = lookup(batch, latest_assessments(relevant, "ip", "energy"), ["id"], "left")
-        table.overwrite(alerts.withColumn("batch_id", F.lit(batch_id)))
+        table.replace([batch_id], alerts.withColumn("batch_id", F.lit(batch_id)))
 
     return LiveTable(table, runner.start("close_alerts", visits.dropDuplicates(), append))
 

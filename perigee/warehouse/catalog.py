@@ -10,14 +10,12 @@ from pyspark.sql.types import StructField
 from perigee.analytics.views import VIEW_NAMES, LinkPatterns, register_views
 from perigee.operators.frames import union_all
 from perigee.runtime.scratch import stage
-from perigee.runtime.session import run_together
+from perigee.runtime.session import parallel_small_writes, quick_listing, run_together
 from perigee.schemas import STORED_TABLES, TEXT_LIMITS
-from perigee.sources.datasets import Tables, many_small_partitions
-from perigee.warehouse.partitioned import NO_CHECKSUM_FILES
+from perigee.sources.datasets import Tables
+from perigee.warehouse.partitioned import WRITE_OPTIONS
 from perigee.warehouse.store import Warehouse
 
-_TABLE_OPTIONS = {"partitionOverwriteMode": "dynamic", **NO_CHECKSUM_FILES}
-
 
 @dataclass(frozen=True)
 class SqlCatalog:
@@ -37,7 +35,7 @@ class SqlCatalog:
         """
         spark = self.warehouse.spark
         home = _quoted(self.warehouse.path)
-        options = ", ".join(f"'{key}' '{value}'" for key, value in _TABLE_OPTIONS.items())
+        options = ", ".join(f"'{key}' '{value}'" for key, value in WRITE_OPTIONS.items())
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {home}")
         for name, schema in STORED_TABLES.items():
             folder = self.warehouse.folder(name)
@@ -57,7 +55,7 @@ class SqlCatalog:
             rows = tables[name].to(STORED_TABLES[name]).hint("rebalance", "feed_date")
             rows.write.insertInto(self._qualified(name), overwrite=True)
 
-        with many_small_partitions(self.warehouse.spark):
+        with parallel_small_writes(self.warehouse.spark):
             run_together(self.warehouse.spark, [partial(insert, name) for name in tables])
 
     def tables(self) -> Tables:
@@ -65,7 +63,7 @@ class SqlCatalog:
 
     def register_views(self, patterns: LinkPatterns = LinkPatterns()) -> None:
         """Offer both views to this session's SQL."""
-        with many_small_partitions(self.warehouse.spark):
+        with quick_listing(self.warehouse.spark):
             register_views(self.tables(), patterns)
 
     def inventory(self) -> DataFrame:
@@ -73,7 +71,7 @@ class SqlCatalog:
         spark = self.warehouse.spark
         described = [_describe(name, "table", rows) for name, rows in self.tables().items()]
         described += [_describe(name, "view", spark.table(name)) for name in VIEW_NAMES]
-        with many_small_partitions(spark):
+        with quick_listing(spark):
             return stage(union_all(described))
 
     def _qualified(self, name: str) -> str:

@@ -1,19 +1,22 @@
 """A typed Parquet table whose partitions can be appended to or replaced."""
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from perigee.operators.frames import empty
 from perigee.runtime.folders import Folder
-from perigee.sources.datasets import many_small_partitions
+from perigee.runtime.session import parallel_small_writes, quick_listing
 
-# On `file:` paths Hadoop doubles the number of files with checksums, which Parquet has anyway.
-NO_CHECKSUM_FILES = {
+WRITE_OPTIONS = {
+    # An overwrite touches only the partitions that it has rows for, never the table's folder.
+    "partitionOverwriteMode": "dynamic",
+    # On `file:` paths Hadoop would double the files with checksums, which Parquet has anyway.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
@@ -43,26 +46,23 @@ class PartitionedTable:
         if not folders:
             return empty(spark, self.schema)
         reader = spark.read.schema(self.schema).option("basePath", self.folder.path)
-        with many_small_partitions(spark):
+        with quick_listing(spark):
             return reader.parquet(*[folder.path for folder in folders]).to(self.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matched by column name. Ill-typed columns and overlong text are refused."""
-        with many_small_partitions(rows.sparkSession):
-            self._writer(rows).mode("append").parquet(self.folder.path)
+        self._write(rows, "append", self.partition_by)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Put `rows` in place of the innermost partitions that they fall into, and no others."""
-        with many_small_partitions(rows.sparkSession):
-            writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-            writer.mode("overwrite").parquet(self.folder.path)
+        self._write(rows, "overwrite", self.partition_by)
 
-    def replace(self, partitions: Iterable, rows: DataFrame) -> None:
+    def replace(self, partitions: Collection, rows: DataFrame) -> None:
         """Make `rows` the whole content of these partitions, also where that is nothing."""
         emptied = set(self._stored(partitions))
         if emptied:
             emptied -= set(distinct_values(rows, self.partition_by[0]))
-        self.overwrite(rows)
+        self._write(rows, "overwrite", self.partition_by if len(partitions) > 1 else ())
         self.clear(emptied)
 
     def clear(self, partitions: Iterable) -> None:
@@ -73,7 +73,7 @@ class PartitionedTable:
         spark = self.folder.spark
         column = self.partition_by[0]
         view = f"clearing_{uuid.uuid4().hex}"
-        with many_small_partitions(spark):
+        with quick_listing(spark):
             spark.read.schema(self.schema).parquet(self.folder.path).createTempView(view)
             try:
                 for value in stored:
@@ -91,13 +91,14 @@ class PartitionedTable:
     def _stored(self, partitions: Iterable) -> list:
         return [value for value in partitions if (self.folder / self._name(value)).exists()]
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, mode: str, gather_by: Sequence[str]) -> None:
+        """Rebalancing gives a small partition one file and splits a large one over many tasks."""
         typed = rows.to(self.schema)
         for name in self.text_limits.keys() & self.schema.names:
             typed = typed.withColumn(name, _within_limit(name, self.text_limits[name]))
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        balanced = typed.hint("rebalance", *self.partition_by)
-        return balanced.write.options(**NO_CHECKSUM_FILES).partitionBy(*self.partition_by)
+        writer = typed.hint("rebalance", *gather_by).write.options(**WRITE_OPTIONS).mode(mode)
+        with parallel_small_writes(rows.sparkSession) if gather_by else nullcontext():
+            writer.partitionBy(*self.partition_by).parquet(self.folder.path)
 
 
 def _within_limit(name: str, limit: int) -> Column:

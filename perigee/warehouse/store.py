@@ -27,7 +27,7 @@ from perigee.schemas import (
     fields_of,
     record,
 )
-from perigee.sources.datasets import Tables, many_small_partitions, table_folder
+from perigee.sources.datasets import Tables, table_folder
 from perigee.warehouse.partitioned import PartitionedTable
 
 # A day counts as loaded once this table has caught up with the others, so it is written last.
@@ -102,8 +102,8 @@ class Warehouse:
 
     def tables(self, names: Iterable[str] = STORED_TABLES) -> Tables:
         """The stored tables as they are now. One that was never written is empty."""
-        names = list(names)
-        return dict(zip(names, self.together(self.table(name).read for name in names)))
+        reads = {name: self.table(name).read for name in names}
+        return dict(zip(reads, run_together(self.spark, reads.values())))
 
     def append(self, tables: Tables) -> None:
         """Add rows to tables, keeping everything that is there."""
@@ -128,16 +128,11 @@ class Warehouse:
             rejected = screened[name].rejected.withColumn("load", F.lit(load))
             self.quarantine(name).replace([load], rejected)
 
-        self.together(partial(file_rejects, name) for name in screened)
-
-    def together(self, actions: Iterable[Callable]) -> list:
-        """Run reads or writes of different tables at the same time."""
-        with many_small_partitions(self.spark):
-            return run_together(self.spark, actions)
+        run_together(self.spark, [partial(file_rejects, name) for name in screened])
 
     def _write(self, tables: Tables, write: Callable[[PartitionedTable, DataFrame], None]) -> None:
         writes = {name: partial(write, self.table(name), rows) for name, rows in tables.items()}
         closing = writes.pop(CLOSING_TABLE, None)
-        self.together(writes.values())
+        run_together(self.spark, writes.values())
         if closing:
             closing()
