@@ -9,7 +9,7 @@ a very common value between tasks.
 """
 
 import math
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,11 +36,8 @@ def busiest_days(approaches: DataFrame) -> DataFrame:
 def closest_approaches(space_objects: DataFrame, miss_distance: DataFrame) -> DataFrame:
     """Objects by miss distance, smallest first; unknown distances lead."""
     distances = ["miss_distance_kilometers", "miss_distance_lunar"]
-    pairs = join_many_to_many(
-        space_objects.select("id", "name", "close_approach_date"),
-        miss_distance.select("id", *distances),
-        "id",
-    )
+    objects = space_objects.select("id", "name", "close_approach_date")
+    pairs = join_many_to_many([objects, miss_distance.select("id", *distances)], "id")
     ranked = pairs.select("name", *distances, "close_approach_date")
     return ranked.orderBy(*distances, "close_approach_date", "name")
 
@@ -48,11 +45,8 @@ def closest_approaches(space_objects: DataFrame, miss_distance: DataFrame) -> Da
 def fastest_objects(space_objects: DataFrame, relative_velocity: DataFrame) -> DataFrame:
     """Objects by relative speed, highest first."""
     per_second, per_hour = "relative_velocity_km_per_sec", "relative_velocity_km_per_hour"
-    pairs = join_many_to_many(
-        space_objects.select("id", "name"),
-        relative_velocity.select("id", per_second, per_hour),
-        "id",
-    )
+    speeds = relative_velocity.select("id", per_second, per_hour)
+    pairs = join_many_to_many([space_objects.select("id", "name"), speeds], "id")
     return pairs.drop("id").orderBy(F.desc_nulls_last(per_hour), "name", per_second)
 
 
@@ -74,7 +68,7 @@ def largest_objects(space_objects: DataFrame, estimated_size: DataFrame) -> Data
         "diameter_rows": sizes.groupBy("id", diameter),
     }
     counts = [grouped.agg(F.sum("count").alias(name)) for name, grouped in factors.items()]
-    combined = reduce(partial(join_many_to_many, key="id"), counts)
+    combined = join_many_to_many(counts, "id")
     copies = math.prod(F.col(name).cast("decimal(38,0)") for name in factors)
     counted = combined.groupBy("name", label, diameter).agg(F.sum(copies).alias("copies"))
     return counted.orderBy(F.desc_nulls_last(diameter), "name", label)
@@ -88,9 +82,6 @@ def impact_energy(space_objects: DataFrame, sentry_object: DataFrame) -> DataFra
     """Objects on the risk list by the energy of an impact, highest first."""
     danger = danger_label(F.col(HAZARD_FLAG)).alias("is_dangerous")
     bombs = bomb_equivalent(F.col("energy")).alias("tsar_bombs")
-    pairs = join_many_to_many(
-        space_objects.select("id", "name", danger),
-        sentry_object.select("id", "energy", bombs),
-        "id",
-    )
+    objects = space_objects.select("id", "name", danger)
+    pairs = join_many_to_many([objects, sentry_object.select("id", "energy", bombs)], "id")
     return pairs.drop("id").orderBy(F.desc_nulls_last("energy"), "name", "is_dangerous")

@@ -60,7 +60,8 @@ def size_labels(estimated_size: DataFrame) -> DataFrame:
 
 def size_ranges(space_objects: DataFrame, estimated_size: DataFrame) -> DataFrame:
     """Each stored approach with every size range that is stored for its object."""
-    return join_many_to_many(space_objects.select("id", "name"), size_labels(estimated_size), "id")
+    objects = space_objects.select("id", "name")
+    return join_many_to_many([objects, size_labels(estimated_size)], "id")
 
 
 def register_views(tables: Tables, patterns: LinkPatterns = LinkPatterns()) -> None:

@@ -25,5 +25,6 @@ def cluster_visits(entries: DataFrame, k: int = 6, seed: int = 1) -> DataFrame:
     if not any(scale.deviation for scale in scales):
         return points.withColumn("cluster", F.lit(0))
     examples = points.withColumn("features", array_to_vector(F.array(*_AXES.values())))
-    k_means = KMeans(k=k, seed=seed, maxIter=100, tol=0.005, predictionCol="cluster")
+    # Unlike the default solver, this one copes with fewer than k distinct points.
+    k_means = KMeans(k=k, seed=seed, solver="row", maxIter=100, tol=0.01, predictionCol="cluster")
     return k_means.fit(examples).transform(examples).drop("features")

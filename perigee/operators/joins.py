@@ -4,7 +4,9 @@ Both joins look at their keys before they plan, so their inputs should be cheap
 stored or staged tables.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,21 +47,34 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def join_many_to_many(
-    left: DataFrame, right: DataFrame, key: str, rows_per_block: int = ROWS_PER_BLOCK
+    tables: Sequence[DataFrame], key: str, rows_per_block: int = ROWS_PER_BLOCK
 ) -> DataFrame:
-    """The inner join of two tables that both repeat `key`.
+    """The inner join of tables that all repeat `key`.
 
     A key with n and m rows gives n times m, so a task can drown in output long before its input
     is large enough for adaptive execution to split it. Such a key's rows are cut into blocks on
     both sides, and every pair of blocks is joined on its own.
     """
-    grid = _block_grid(left, right, key, rows_per_block)
-    crowded_keys = grid.count()
-    if not crowded_keys:
-        return left.join(right, key)
+    sides = {f"_side_{number}": rows for number, rows in enumerate(tables)}
+    if not _crowded_keys(sides, key, rows_per_block).count():
+        return reduce(lambda left, right: left.join(right, key), tables)
+    return reduce(lambda left, right: _join_in_blocks(left, right, key, rows_per_block), tables)
 
-    grid = stage(grid)
-    if crowded_keys <= BROADCAST_ROWS:
+
+def _crowded_keys(sides: Mapping[str, DataFrame], key: str, rows_per_block: int) -> DataFrame:
+    """Keys that give more rows than one pair of blocks does, with each side's number of blocks."""
+    keys = stack_tables({side: rows.select(key) for side, rows in sides.items()}, "side")
+    counts = keys.dropna().groupBy(key).agg(
+        *[F.count_if(F.col("side") == side).cast("double").alias(side) for side in sides]
+    )
+    work = math.prod(F.greatest(side, F.lit(1)) for side in sides)
+    blocks = {side: F.ceil(F.col(side) / rows_per_block) for side in sides}
+    return counts.where(work > rows_per_block**2).withColumns(blocks)
+
+
+def _join_in_blocks(left: DataFrame, right: DataFrame, key: str, rows_per_block: int) -> DataFrame:
+    grid = stage(_crowded_keys({"_left": left, "_right": right}, key, rows_per_block))
+    if grid.count() <= BROADCAST_ROWS:
         grid = F.broadcast(grid)
     calm = left.join(grid, key, "left_anti").join(right.join(grid, key, "left_anti"), key)
     crowded = _spread_over_cells(left, grid, key, "_left", "_right").join(
@@ -68,16 +83,6 @@ def join_many_to_many(
     return calm.unionByName(crowded.drop("_left", "_right"))
 
 
-def _block_grid(left: DataFrame, right: DataFrame, key: str, rows_per_block: int) -> DataFrame:
-    """The matching keys that need several blocks, with the number of blocks on each side."""
-    sides = {"_left": left.select(key), "_right": right.select(key)}
-    blocks = [
-        F.ceil(F.count_if(F.col("side") == side) / rows_per_block).alias(side) for side in sides
-    ]
-    grid = stack_tables(sides, "side").dropna().groupBy(key).agg(*blocks)
-    return grid.where(F.greatest(*sides) > 1)
-
-
 def _spread_over_cells(
     rows: DataFrame, grid: DataFrame, key: str, own: str, other: str
 ) -> DataFrame:

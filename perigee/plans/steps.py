@@ -170,7 +170,7 @@ def join_on_id(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     objects = data.read("space_objects").select("id", F.col("feed_date").alias("object_day"))
     distances = data.read("miss_distance").withColumnRenamed("feed_date", "distance_day")
-    return join_many_to_many(objects, distances, "id")
+    return join_many_to_many([objects, distances], "id")
 
 
 def approach_date(spark: SparkSession, data_dir: str) -> DataFrame:

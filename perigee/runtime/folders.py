@@ -24,17 +24,21 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.isFile(path)
 
-    def children(self) -> list[str]:
-        """Names directly inside the folder, sorted; none if the folder is missing."""
+    def children(self, pattern: str = "*") -> list[str]:
+        """The sorted names directly inside the folder that match a glob pattern."""
         file_system, path = self._resolve()
         if not file_system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        matching = self._hadoop_class("GlobFilter")(pattern)
+        return sorted(item.getPath().getName() for item in file_system.listStatus(path, matching))
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = self._hadoop_class("Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _hadoop_class(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
 
 class TemporaryFolder(Folder):
     """A folder under a new random name, and therefore the only kind that is safe to delete."""

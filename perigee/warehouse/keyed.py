@@ -72,7 +72,7 @@ class KeyedTable:
         return live
 
     def _versions(self) -> list[str]:
-        return [name for name in self.folder.children() if name[0].isdigit()]
+        return self.folder.children("[0-9]*")
 
     def _read_version(self, name: str) -> DataFrame:
         return self.folder.spark.read.schema(self.schema).parquet((self.folder / name).path)

@@ -89,7 +89,10 @@ class PartitionedTable:
         return f"{self.partition_by[0]}={partition}"
 
     def _stored(self, partitions: Iterable) -> list:
-        return [value for value in partitions if (self.folder / self._name(value)).exists()]
+        """Those of the partitions that have a folder."""
+        by_name = {self._name(value): value for value in partitions}
+        any_of_them = "{" + ",".join(by_name) + "}"
+        return [by_name[name] for name in self.folder.children(any_of_them)]
 
     def _write(self, rows: DataFrame, mode: str, gather_by: Sequence[str]) -> None:
         """Rebalancing gives a small partition one file and splits a large one over many tasks."""

@@ -144,16 +144,16 @@ def test_lookup_does_not_gather_a_hot_key(spark):
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
 def test_join_many_to_many_equals_a_plain_join(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
-    unmatched = [(999, 1, 1, 1)] * 50
+    unmatched = [(999, 1, 1, 1)] * 500
     left = skewed_frame(spark, skewed_rows(400) + unmatched).select("key", "time")
     right = skewed_frame(spark, skewed_rows(300, seed=2)).select("key", "value")
-    joined = joins.join_many_to_many(left, right, "key", rows_per_block=20)
+    joined = joins.join_many_to_many([left, right], "key", rows_per_block=20)
     assert bag(joined) == bag(left.join(right, "key"))
 
 
 def test_join_many_to_many_spreads_even_copies_of_one_row(spark):
     copies = frame(spark, "key bigint, value bigint", [(1, 1)] * 400)
-    joined = joins.join_many_to_many(copies, copies.toDF("key", "other"), "key", rows_per_block=20)
+    joined = joins.join_many_to_many([copies, copies.toDF("key", "b")], "key", rows_per_block=20)
     assert joined.count() == 400 * 400
     assert largest_task_share(joined) < 0.25
 
