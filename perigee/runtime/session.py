@@ -70,5 +70,8 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with the tasks, so executors need no copy of the package."""
+    """Send a module's functions along with the tasks, so executors need no copy of the package.
+
+    The functions that run in tasks must not call into other modules of the package.
+    """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

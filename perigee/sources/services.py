@@ -1,50 +1,26 @@
 """The feed and risk services: a table of requests goes in, a table of answers comes out."""
 
-import urllib.error
-import urllib.parse
-import urllib.request
-import uuid
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
-from http.client import HTTPException
+from functools import partial
 from typing import Protocol
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from perigee.operators.joins import narrow_to_keys
 from perigee.operators.selection import top_per_key
-from perigee.runtime.session import ship_with_tasks
 from perigee.schemas import BIGINT, FETCH_ORDER, INT, TEXT, TIME, fields_of, record
-
-ship_with_tasks(__name__)
+from perigee.sources.web import Transport, answer_requests, http_get
 
 ANSWER_FIELDS = {"fetch_id": BIGINT, "status": INT, "fetched_at": TIME, "body": TEXT}
 
-# Bodies can be large, so a task hands them on in small batches.
-_ANSWERS_PER_BATCH = 16
-
-Transport = Callable[[str, float], tuple[int, str]]
-
 
 class Service(Protocol):
     def ask(self, requests: DataFrame, attempt: int) -> DataFrame:
         """Each distinct request with the `ANSWER_FIELDS` of its answer; no status on a timeout."""
 
 
-def http_get(url: str, timeout_seconds: float) -> tuple[int, str]:
-    """The status and body of a GET request, whatever the status."""
-    try:
-        response = urllib.request.urlopen(url, timeout=timeout_seconds)
-    except urllib.error.HTTPError as error:
-        response = error
-    with response:
-        return response.status, response.read().decode("utf-8", errors="replace")
-
-
 @dataclass(frozen=True)
 class HttpService:
     """A web service that the executors call over at most `connections` connections at a time.
@@ -61,32 +37,17 @@ class HttpService:
 
     def ask(self, requests: DataFrame, attempt: int) -> DataFrame:
         schema = record(**fields_of(requests.schema), **ANSWER_FIELDS)
-        arrow_schema = to_arrow_schema(schema)
-
-        def call_service(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
-                    pending = batch.slice(start, _ANSWERS_PER_BATCH).to_pylist()
-                    answers = [request | self._answer(request) for request in pending]
-                    yield pa.RecordBatch.from_pylist(answers, arrow_schema)
-
+        call_service = partial(
+            answer_requests,
+            url_template=self.url_template,
+            api_key=self.api_key,
+            timeout_seconds=self.timeout_seconds,
+            transport=self.transport,
+            schema=to_arrow_schema(schema),
+        )
         spread = requests.repartition(self.connections, *requests.columns)
         return spread.mapInArrow(call_service, schema)
 
-    def _answer(self, request: dict) -> dict:
-        values = request | {"api_key": self.api_key}
-        quoted = {name: urllib.parse.quote(str(value), safe="") for name, value in values.items()}
-        try:
-            status, body = self.transport(self.url_template.format(**quoted), self.timeout_seconds)
-        except (OSError, HTTPException):
-            status, body = None, None
-        return {
-            "fetch_id": uuid.uuid4().int % 2**62,
-            "status": status,
-            "fetched_at": datetime.now(timezone.utc).replace(tzinfo=None),
-            "body": body,
-        }
-
 
 @dataclass(frozen=True)
 class RecordedService:

@@ -11,24 +11,28 @@ from tests.builders import write_dataset
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a zone with daylight saving, on which no result may depend."""
+    """A local session in a zone with daylight saving, on which no result may depend.
+
+    It starts outside the repository, so that its workers, like a cluster's, cannot import from it.
+    """
     scratch = tmp_path_factory.mktemp("spark")
     # Short jobs never repay the optimizing compiler, so only the quick one is used.
-    quick_compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-    java_options = f"-Dderby.system.home={scratch} {quick_compiler}"
-    session = (
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.checkpoint.dir", str(scratch / "shared"))
-        .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
-        .config("spark.driver.memory", "3g")
+        .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", java_options)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(scratch)
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -10,7 +10,8 @@ import pytest
 
 from perigee.jobs import daily
 from perigee.schemas import STORED_TABLES
-from perigee.sources.services import HttpService, http_get
+from perigee.sources.services import HttpService
+from perigee.sources.web import http_get
 from tests.builders import (
     DAY,
     NEXT_DAY,
