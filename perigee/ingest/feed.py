@@ -46,10 +46,14 @@ def current_responses(good: DataFrame) -> DataFrame:
     return latest_per_key(good, PAGE_KEY, FETCH_ORDER)
 
 
-def explode_entries(decoded: DataFrame) -> DataFrame:
-    """One row per entry, with its response's columns and its `entry_position` in the list."""
+def explode_entries(decoded: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per entry, with its response's columns and its `entry_position` in the list.
+
+    With `keep_empty`, a response without entries gives one row whose position is null.
+    """
     carried = [name for name in decoded.columns if name != "entries"]
-    listed = decoded.select(*carried, F.posexplode("entries").alias("entry_position", "entry"))
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    listed = decoded.select(*carried, explode("entries").alias("entry_position", "entry"))
     return listed.select(*carried, "entry_position", "entry.*")
 
 

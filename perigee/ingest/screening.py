@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perigee.ingest.approaches import check_approaches
-from perigee.ingest.feed import decode_responses
+from perigee.ingest.feed import decode_responses, explode_entries
 from perigee.ingest.risk import decode_lookups, latest_per_object
 from perigee.operators.joins import lookup
+from perigee.operators.selection import latest_per_key
 from perigee.runtime.scratch import stage
-from perigee.schemas import FETCH_ORDER, RISK_FLAG
+from perigee.schemas import FETCH_ORDER, PAGE_KEY, RISK_FLAG
 
 # Columns that explain a rejection and mean nothing for an accepted row.
 _EVIDENCE = ("reason", "field", "status", "body", "entry", "approach")
@@ -53,13 +54,25 @@ def judged_approaches(entries: DataFrame) -> DataFrame:
     return check_approaches(entries).withColumns(originals)
 
 
-def screen_entries(entries: DataFrame) -> Screened:
-    """Valid approaches typed, and the others with their original values."""
-    return Screened(stage(judged_approaches(entries)))
+def screen_pages(decoded: DataFrame) -> tuple[Screened, Screened]:
+    """The verdicts on decoded feed responses, and the approaches of the current ones.
+
+    Both come out of one pass and one staged table: a response that is rejected or lists nothing
+    travels along as a single row without an entry.
+    """
+    is_rejected = F.isnotnull("reason")
+    marked = decoded.withColumn("rejected_id", F.when(is_rejected, F.col("fetch_id")))
+    standing = latest_per_key(marked, [*PAGE_KEY, "rejected_id"], FETCH_ORDER)
+    entries = explode_entries(standing.withColumnRenamed("reason", "verdict"), keep_empty=True)
+    rows = stage(judged_approaches(entries))
+
+    is_first_of_response = "entry_position IS NULL OR entry_position = 0 AND position <= 0"
+    verdicts = rows.where(is_first_of_response).withColumn("reason", F.col("verdict"))
+    return Screened(verdicts), Screened(rows.where("entry_position IS NOT NULL"))
 
 
 def screen_deliveries(entries: DataFrame) -> Screened:
-    """`screen_entries` for entries that may have been delivered more than once."""
+    """Valid approaches typed and the others with their original values, once per entry id."""
     return Screened(stage(judged_approaches(entries).distinct()))
 
 

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.ingest.approaches import flagged_entries
-from perigee.ingest.feed import is_good_response
+from perigee.ingest.feed import decode_responses, is_good_response
 from perigee.ingest.risk import is_valid_lookup
-from perigee.ingest.screening import Screened, screen_responses
 from perigee.jobs.loads import prepare_load
-from perigee.operators.frames import union_all
 from perigee.runtime.scratch import staging_scope
 from perigee.schemas import PAGE_KEY
 from perigee.sources.fetch import fetch, was_answered
@@ -48,37 +46,31 @@ def land_risk(
 
 
 @staging_scope()
-def fetch_and_load(
+def run_day(
     warehouse: Warehouse,
-    pages: DataFrame,
+    day: date | None,
     feed_service: Service,
     risk_service: Service,
+    pages: DataFrame | None = None,
     retry_delay_seconds: float = 0,
-    landed: DataFrame | None = None,
 ) -> None:
-    """Fetch all pages of some days, look up their flagged objects and replace those days.
+    """Fetch one day, look up its flagged objects and store it in place of what that day held.
 
-    A request is retried unless its answer can be loaded. All last answers are landed as well.
-    Pages that have a good response in `landed` are loaded from there and not asked for again.
+    This is what a scheduler calls; without a date, as when it only checks a job, nothing happens.
+    `pages` lists the pages that the feed has, by default one a day. A request is retried unless
+    its answer can be loaded, and all last answers are landed as well.
     """
-
-    def look_up(ids: DataFrame) -> DataFrame:
-        lookups = fetch(ids, risk_service, is_valid_lookup(), retry_delay_seconds)
-        warehouse.risk_landing.append(lookups)
-        return lookups
-
-    wanted = pages.select(*PAGE_KEY)
-    in_hand = []
-    if landed is not None:
-        in_hand.append(screen_responses(landed).accepted)
-        wanted = wanted.subtract(in_hand[0].select(*PAGE_KEY).distinct())
-    feed = fetch(wanted, feed_service, is_good_response(), retry_delay_seconds)
+    if day is None:
+        return
+    if pages is None:
+        pages = pages_between(warehouse.spark, day, day)
+    todays = pages.where(F.col("feed_date") == day).select(*PAGE_KEY)
+    feed = fetch(todays, feed_service, is_good_response(), retry_delay_seconds)
     warehouse.table("feed_raw").append(feed)
-    responses = Screened(union_all([screen_responses(feed).rows, *in_hand]))
-    load = prepare_load(warehouse, responses, look_up)
-    warehouse.replace_days(load.days, load.tables)
+    _load(warehouse, feed, risk_service, retry_delay_seconds)
 
 
+@staging_scope()
 def catch_up(
     warehouse: Warehouse,
     start: date,
@@ -88,27 +80,22 @@ def catch_up(
     pages_per_day: int = 1,
     retry_delay_seconds: float = 0,
 ) -> None:
-    """Bring a range of days into the warehouse in one job, fetching only what has not landed."""
-    pages = pages_between(warehouse.spark, start, end, pages_per_day)
-    landed = warehouse.table("feed_raw").read().where(F.col("feed_date").between(start, end))
-    fetch_and_load(warehouse, pages, feed_service, risk_service, retry_delay_seconds, landed)
+    """`run_day` for a range of days in one job. Good landed pages are not fetched again."""
+    landing = warehouse.table("feed_raw")
+    in_range = F.col("feed_date").between(start, end)
+    in_hand = landing.read().where(in_range & is_good_response()).select(*PAGE_KEY).distinct()
+    missing = pages_between(warehouse.spark, start, end, pages_per_day).subtract(in_hand)
+    landing.append(fetch(missing, feed_service, is_good_response(), retry_delay_seconds))
+    _load(warehouse, landing.read().where(in_range), risk_service, retry_delay_seconds)
 
 
-def run_day(
-    warehouse: Warehouse,
-    day: date | None,
-    feed_service: Service,
-    risk_service: Service,
-    pages: DataFrame | None = None,
-    retry_delay_seconds: float = 0,
+def _load(
+    warehouse: Warehouse, feed: DataFrame, risk_service: Service, retry_delay_seconds: float
 ) -> None:
-    """What a scheduler calls once a day. Without a date, as when it only checks a job, it is idle.
+    def look_up(ids: DataFrame) -> DataFrame:
+        lookups = fetch(ids, risk_service, is_valid_lookup(), retry_delay_seconds)
+        warehouse.risk_landing.append(lookups)
+        return lookups
 
-    `pages` lists the pages that the feed has; by default a day is a single page.
-    """
-    if day is None:
-        return
-    if pages is None:
-        pages = pages_between(warehouse.spark, day, day)
-    todays = pages.where(F.col("feed_date") == day)
-    fetch_and_load(warehouse, todays, feed_service, risk_service, retry_delay_seconds)
+    load = prepare_load(warehouse, decode_responses(feed), look_up)
+    warehouse.replace_days(load.days, load.tables)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from perigee.functions.arrays import constant_array
 from perigee.operators.ordered import OrderedGroups, sum_after, sum_before
-from perigee.operators.skew import slice_count, with_cuts_passed
+from perigee.operators.skew import probe, slice_count, with_cuts_passed
 from perigee.runtime.scratch import stage
 from perigee.schemas import BIGINT, DOUBLE
 
@@ -58,7 +58,7 @@ def _quantile_cuts(
 ) -> dict[str, list[float]]:
     shares = constant_array(json.dumps([step / slices for step in range(1, slices)]), DOUBLE)
     quantiles = [F.percentile_approx(value, shares, 4 * slices) for value in values.values()]
-    found = rows.agg(*quantiles).first()
+    found = probe(rows).agg(*quantiles).first()
     return {name: sorted(set(cuts or [])) for name, cuts in zip(values, found)}
 
 

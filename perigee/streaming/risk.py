@@ -11,7 +11,8 @@ from perigee.ingest.risk import assessments, decode_lookups, latest_assessments
 from perigee.ingest.screening import Screened
 from perigee.operators.asof import join_as_of
 from perigee.operators.frames import stack_tables, union_all
-from perigee.operators.joins import lookup, narrow_to_keys
+from perigee.operators.joins import lookup
+from perigee.runtime.scratch import stage
 from perigee.schemas import (
     BIGINT,
     DATE,
@@ -97,10 +98,10 @@ def raise_alerts(
     is_close = F.col("miss_distance_lunar") <= limit_lunar
     is_watched = F.col(HAZARD_FLAG) | F.col(RISK_FLAG)
     visits = valid_approaches(entries.where(is_watched)).where(is_close).select(*VISIT_KEY)
+    known_risk = stage(latest_assessments(lookups, "ip", "energy"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        relevant = narrow_to_keys(lookups, batch.select("id").distinct())
-        alerts = lookup(batch, latest_assessments(relevant, "ip", "energy"), ["id"], "left")
+        alerts = lookup(batch, known_risk, ["id"], "left")
         table.replace([batch_id], alerts.withColumn("batch_id", F.lit(batch_id)))
 
     return LiveTable(table, runner.start("close_alerts", visits.dropDuplicates(), append))
