@@ -55,6 +55,8 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Put `rows` in place of the innermost partitions that they fall into, and no others."""
+        if not self.partition_by:
+            raise ValueError(f"{self.folder.path} has no partitions and can only be appended to")
         self._write(rows, "overwrite", self.partition_by)
 
     def replace(self, partitions: Collection, rows: DataFrame) -> None:

@@ -54,6 +54,11 @@ def test_tables_refuse_overlong_text_and_ill_typed_columns(spark, warehouse):
     assert target.read().isEmpty()
 
 
+def test_a_table_without_partitions_is_never_overwritten(spark, warehouse):
+    with pytest.raises(ValueError, match="only be appended to"):
+        warehouse.risk_landing.overwrite(table(spark, "risk_raw"))
+
+
 def test_a_keyed_table_folds_its_changes_into_snapshots(spark, warehouse):
     keyed = KeyedTable(warehouse.folder("keyed"), record(key=BIGINT, value=BIGINT), ["key"], 2)
     expected = {}
