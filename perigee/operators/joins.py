@@ -57,7 +57,8 @@ def join_many_to_many(
     """
     sides = {f"_side_{number}": rows for number, rows in enumerate(tables)}
     if not _crowded_keys(sides, key, rows_per_block).count():
-        return reduce(lambda left, right: left.join(right, key), tables)
+        # A broadcast would leave the many output rows to the few tasks that read the other side.
+        return reduce(lambda left, right: left.join(right.hint("merge"), key), tables)
     return reduce(lambda left, right: _join_in_blocks(left, right, key, rows_per_block), tables)
 
 

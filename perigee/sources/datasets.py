@@ -28,30 +28,37 @@ class Dataset:
 
     def read(self, name: str) -> DataFrame:
         """The whole table, with its declared schema."""
-        with quick_listing(self.spark):
-            rows = self.spark.read.schema(_SCHEMAS[name]).parquet(self._folder(name).path)
-        return _spread_for_parsing(rows) if "body" in rows.columns else rows
+        rows = self._scan(name)
+        return _spread_for_parsing(rows, rows)
 
     def tables(self, names: Iterable[str] = STORED_TABLES) -> Tables:
+        """Several tables by name, by default the five stored ones."""
         return {name: self.read(name) for name in names}
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """The table's files, present and future, as a stream."""
         folder = self._folder(name)
-        path = folder.path
-        if folder.is_file():
-            # A file stream watches a folder or a pattern, so a lone file is named by a pattern.
-            path = f"{path[:-1]}[{path[-1]}]"
         reader = self.spark.readStream.schema(_SCHEMAS[name])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        if not folder.is_file():
+            return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder.path)
+        # A file stream watches a folder or a pattern, so a lone file is named by a pattern.
+        pattern = f"{folder.path[:-1]}[{folder.path[-1]}]"
+        return _spread_for_parsing(reader.parquet(pattern), self._scan(name))
+
+    def _scan(self, name: str) -> DataFrame:
+        with quick_listing(self.spark):
+            return self.spark.read.schema(_SCHEMAS[name]).parquet(self._folder(name).path)
 
     def _folder(self, name: str) -> Folder:
         return table_folder(Folder(self.spark, self.path), name)
 
 
-def _spread_for_parsing(responses: DataFrame) -> DataFrame:
-    """JSON compresses so well that a file or two can hold work for all cores. More stay as is."""
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    if 2 * responses.rdd.getNumPartitions() >= cores:
-        return responses
-    return responses.repartition(cores, "fetch_id")
+def _spread_for_parsing(rows: DataFrame, scan: DataFrame) -> DataFrame:
+    """Shuffle response bodies over all cores if their scan has too few splits to do so.
+
+    JSON compresses so well that a single split can hold a long stretch of parsing.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if "body" in rows.columns and 2 * scan.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores, "fetch_id")
+    return rows

@@ -8,6 +8,12 @@ from perigee.warehouse.store import Warehouse
 from tests.awkward import awkward_tables
 from tests.builders import write_dataset
 
+JAVA_OPTIONS = [
+    # Short jobs never repay the optimizing compiler, so only the quick one is used.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,8 +22,6 @@ def spark(tmp_path_factory):
     It starts outside the repository, so that its workers, like a cluster's, cannot import from it.
     """
     scratch = tmp_path_factory.mktemp("spark")
-    # Short jobs never repay the optimizing compiler, so only the quick one is used.
-    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -25,7 +29,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", java_options)
+        .config("spark.driver.extraJavaOptions", " ".join(JAVA_OPTIONS))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -151,6 +151,13 @@ def test_join_many_to_many_equals_a_plain_join(spark, monkeypatch, broadcast_row
     assert bag(joined) == bag(left.join(right, "key"))
 
 
+def test_join_many_to_many_takes_more_than_two_tables(spark):
+    rows = skewed_frame(spark, skewed_rows(60))
+    times, serials, values = (rows.select("key", name) for name in ("time", "serial", "value"))
+    joined = joins.join_many_to_many([times, serials, values], "key", rows_per_block=30)
+    assert bag(joined) == bag(times.join(serials, "key").join(values, "key"))
+
+
 def test_join_many_to_many_spreads_even_copies_of_one_row(spark):
     copies = frame(spark, "key bigint, value bigint", [(1, 1)] * 400)
     joined = joins.join_many_to_many([copies, copies.toDF("key", "b")], "key", rows_per_block=20)
