@@ -13,6 +13,7 @@ from perigee.runtime.scratch import staging_scope
 from perigee.schemas import PAGE_KEY
 from perigee.sources.fetch import fetch, was_answered
 from perigee.sources.services import Service
+from perigee.warehouse.partitioned import distinct_values
 from perigee.warehouse.store import Warehouse
 
 
@@ -73,20 +74,19 @@ def run_day(
 @staging_scope()
 def catch_up(
     warehouse: Warehouse,
-    start: date,
-    end: date,
+    pages: DataFrame,
     feed_service: Service,
     risk_service: Service,
-    pages_per_day: int = 1,
     retry_delay_seconds: float = 0,
 ) -> None:
-    """`run_day` for a range of days in one job. Good landed pages are not fetched again."""
+    """`run_day` for all days of `pages` in one job. Good landed pages are not fetched again."""
     landing = warehouse.table("feed_raw")
-    in_range = F.col("feed_date").between(start, end)
-    in_hand = landing.read().where(in_range & is_good_response()).select(*PAGE_KEY).distinct()
-    missing = pages_between(warehouse.spark, start, end, pages_per_day).subtract(in_hand)
+    wanted = pages.select(*PAGE_KEY).distinct()
+    days = distinct_values(wanted)
+    in_hand = landing.read(days).where(is_good_response()).select(*PAGE_KEY).distinct()
+    missing = wanted.subtract(in_hand)
     landing.append(fetch(missing, feed_service, is_good_response(), retry_delay_seconds))
-    _load(warehouse, landing.read().where(in_range), risk_service, retry_delay_seconds)
+    _load(warehouse, landing.read(days), risk_service, retry_delay_seconds)
 
 
 def _load(

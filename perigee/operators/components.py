@@ -33,6 +33,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         merges.append(stage(_choose_hosts(links, seed=len(merges))))
         links = stage(_contract(links, merges[-1]))
 
+    # The loop has just counted at most `links_per_task` links, so one task can hold them.
     labels = stage(links.coalesce(1).mapInArrow(_union_find, "node bigint, host bigint"))
     for merge in reversed(merges):
         labels = stage(_move(merge, "host", labels))

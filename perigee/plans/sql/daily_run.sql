@@ -1,13 +1,2 @@
-WITH answered AS (
-  SELECT arg_min(fetch_id, attempt) AS fetch_id
-  FROM feed_documents
-  WHERE feed_date = DATE '2025-01-17' AND attempt <= 2 AND fault IS NULL
-  GROUP BY page_id
-), looked_up AS (
-  SELECT id, arg_min(risk, attempt) AS risk FROM valid_lookups WHERE attempt <= 2 GROUP BY id
-), assessed AS (
-  SELECT * FROM feed_approaches JOIN answered USING (fetch_id) LEFT JOIN looked_up USING (id)
-), written AS (
-  {table_rows assessed}
-)
+WITH written AS (SELECT * FROM fetched_rows WHERE feed_date = DATE '2025-01-17')
 {control_totals written}

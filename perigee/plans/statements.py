@@ -23,6 +23,7 @@ _SHARED = (
     "latest_assessments",
     "stored_rows",
     "loaded_rows",
+    "fetched_rows",
     "labelled_sizes",
 )
 

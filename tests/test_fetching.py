@@ -80,7 +80,7 @@ def test_each_flagged_object_is_asked_for_once(spark, warehouse, tmp_path):
     assert web.requests() == {"1": 1}
 
 
-def test_the_daily_run_and_a_catch_up_that_reuses_it(warehouse, tmp_path):
+def test_the_daily_run_and_a_catch_up_that_reuses_it(spark, warehouse, tmp_path):
     assessment = (200, json.dumps({"summary": {"energy": 5}}))
     script = {
         f"{DAY}.0": [(200, "<html>"), (200, feed_body([flagged(1)]))],
@@ -93,7 +93,7 @@ def test_the_daily_run_and_a_catch_up_that_reuses_it(warehouse, tmp_path):
     assert stored_ids(warehouse) == dict.fromkeys(STORED_TABLES, [1])
     assert web.requests() == {f"{DAY}.0": 2, "1": 2}
 
-    daily.catch_up(warehouse, DAY, NEXT_DAY, web.feed, web.risk)
+    daily.catch_up(warehouse, daily.pages_between(spark, DAY, NEXT_DAY), web.feed, web.risk)
     assert stored_ids(warehouse) == dict.fromkeys(STORED_TABLES, [1, 1])
     assert web.requests() == {f"{DAY}.0": 2, f"{NEXT_DAY}.0": 1, "1": 3}
 
