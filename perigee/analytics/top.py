@@ -15,6 +15,8 @@ from perigee.sources.datasets import Tables
 
 
 class Question(NamedTuple):
+    """The measure that decides a question, and the stored table that holds it."""
+
     table: str
     measure: str
     smallest_wins: bool = False

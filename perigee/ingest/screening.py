@@ -29,10 +29,12 @@ class Screened:
 
     @property
     def accepted(self) -> DataFrame:
+        """The rows that can be stored."""
         return self.rows.where("reason IS NULL").drop(*_EVIDENCE)
 
     @property
     def rejected(self) -> DataFrame:
+        """The rows that cannot, with their reason and original content."""
         return self.rows.where("reason IS NOT NULL")
 
     def require_clean(self, subject: str) -> None:

@@ -102,9 +102,11 @@ class OrderedGroups:
 
     @property
     def rows(self) -> DataFrame:
+        """The rows with the columns that all scans so far have added."""
         return self.sliced.drop(_SLICE)
 
     def where(self, condition: Column) -> "OrderedGroups":
+        """Keep some rows. Later scans see only those, and reuse the same shuffle."""
         return replace(self, sliced=self.sliced.where(condition))
 
     def scan(self, **folds: Fold) -> "OrderedGroups":

@@ -14,6 +14,7 @@ PROBES_PER_SLICE = 32
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle width, from which the operators take their scale."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -1,4 +1,6 @@
-SELECT *, lead(close_approach_date) OVER (PARTITION BY orbiting_body ORDER BY close_approach_date) AS broken_at
+SELECT *, lead(close_approach_date) OVER (
+  PARTITION BY orbiting_body ORDER BY close_approach_date
+) AS broken_at
 FROM (
   SELECT
     orbiting_body, close_approach_date, id, name, miss_distance_kilometers,

@@ -8,7 +8,9 @@ WITH dated AS (
     count(close_approach_date) AS approach_count,
     count(*) FILTER (is_potentially_hazardous_asteroid) AS hazardous_count,
     count(DISTINCT id) FILTER (first_date = date) AS new_objects
-  FROM (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM dated)
+  FROM (
+    SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM dated
+  )
   LEFT JOIN dated USING (date)
   GROUP BY date
 )

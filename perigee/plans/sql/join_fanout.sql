@@ -1,5 +1,7 @@
 WITH details AS (
-  SELECT unnest(['estimated_size', 'relative_velocity', 'miss_distance', 'sentry_object']) AS detail_table
+  SELECT unnest(
+    ['estimated_size', 'relative_velocity', 'miss_distance', 'sentry_object']
+  ) AS detail_table
 ), counts AS (
   SELECT
     detail_table,

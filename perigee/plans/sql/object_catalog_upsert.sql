@@ -1,5 +1,6 @@
 WITH started AS (
-  SELECT id, name, absolute_magnitude, is_potentially_hazardous_asteroid, is_sentry_object, feed_date
+  SELECT
+    id, name, absolute_magnitude, is_potentially_hazardous_asteroid, is_sentry_object, feed_date
   FROM space_objects
   WHERE id IS NOT NULL
   QUALIFY 1 = row_number() OVER (
@@ -10,7 +11,8 @@ WITH started AS (
       is_sentry_object DESC NULLS LAST
   )
 ), seen AS (
-  SELECT id, name, absolute_magnitude, is_potentially_hazardous_asteroid, is_sentry_object, feed_date
+  SELECT
+    id, name, absolute_magnitude, is_potentially_hazardous_asteroid, is_sentry_object, feed_date
   FROM valid_approaches
   QUALIFY 1 = row_number() OVER (PARTITION BY id ORDER BY received_at DESC, entry_id DESC)
 )

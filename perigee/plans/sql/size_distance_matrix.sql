@@ -5,5 +5,7 @@ SELECT
   count(DISTINCT id) AS object_count,
   count(*) FILTER (is_potentially_hazardous_asteroid) AS hazardous_count,
   count(*) / (SELECT count(*) FROM kept_visits) AS share
-FROM (SELECT *, estimated_diameter_meters_max AS size, miss_distance_lunar AS lunar FROM kept_visits)
+FROM (
+  SELECT *, estimated_diameter_meters_max AS size, miss_distance_lunar AS lunar FROM kept_visits
+)
 GROUP BY size_band, distance_band

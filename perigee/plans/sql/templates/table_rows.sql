@@ -6,7 +6,8 @@ FROM {source}
 UNION ALL BY NAME
 SELECT 'estimated_size' AS table_name, feed_date, id, COLUMNS('^estimated_diameter_') FROM {source}
 UNION ALL BY NAME
-SELECT 'relative_velocity' AS table_name, feed_date, id, COLUMNS('^relative_velocity_') FROM {source}
+SELECT 'relative_velocity' AS table_name, feed_date, id, COLUMNS('^relative_velocity_')
+FROM {source}
 UNION ALL BY NAME
 SELECT 'miss_distance' AS table_name, feed_date, id, COLUMNS('^miss_distance_') FROM {source}
 UNION ALL BY NAME

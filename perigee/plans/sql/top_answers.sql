@@ -1,7 +1,8 @@
 WITH best AS (
   SELECT 'closest' AS question, id, min(miss_distance_kilometers) AS value
   FROM miss_distance GROUP BY id
-  UNION ALL SELECT 'fastest', id, max(relative_velocity_km_per_hour) FROM relative_velocity GROUP BY id
+  UNION ALL
+  SELECT 'fastest', id, max(relative_velocity_km_per_hour) FROM relative_velocity GROUP BY id
   UNION ALL SELECT 'largest', id, max(estimated_diameter_max_km) FROM estimated_size GROUP BY id
   UNION ALL SELECT 'most_energy', id, max(energy) FROM sentry_object GROUP BY id
 ), candidates AS (

@@ -1,4 +1,6 @@
-SELECT table_name, id, feed_date, pair[1] AS column_name, pair[2] AS stored_value, pair[3] AS expected_value
+SELECT
+  table_name, id, feed_date,
+  pair[1] AS column_name, pair[2] AS stored_value, pair[3] AS expected_value
 FROM (
   SELECT table_name, id, feed_date, unnest([
     ('estimated_diameter_meters_min', estimated_diameter_meters_min, low / 0.001),

@@ -32,6 +32,7 @@ _TEMPLATE_USE = re.compile(r"\{(\w+) (\w+)\}")
 
 
 def has_statement(name: str) -> bool:
+    """Whether SQL states the plan's result; it cannot for sketches and most models."""
     return (_SQL / f"{name}.sql").is_file()
 
 

@@ -17,6 +17,8 @@ ANSWER_FIELDS = {"fetch_id": BIGINT, "status": INT, "fetched_at": TIME, "body":
 
 
 class Service(Protocol):
+    """What the fetching jobs need from their caller in order to reach a service."""
+
     def ask(self, requests: DataFrame, attempt: int) -> DataFrame:
         """Each distinct request with the `ANSWER_FIELDS` of its answer; no status on a timeout."""
 

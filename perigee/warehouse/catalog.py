@@ -59,6 +59,7 @@ class SqlCatalog:
             run_together(self.warehouse.spark, [partial(insert, name) for name in tables])
 
     def tables(self) -> Tables:
+        """The five tables, read through the catalog."""
         return {name: self.warehouse.spark.table(self._qualified(name)) for name in STORED_TABLES}
 
     def register_views(self, patterns: LinkPatterns = LinkPatterns()) -> None:

@@ -28,6 +28,7 @@ class KeyedTable:
     changes_per_snapshot: int = 10
 
     def read(self) -> DataFrame:
+        """The current row of every key."""
         versions = [self._read_version(name) for name in self._live_versions()]
         if not versions:
             return empty(self.folder.spark, self.schema)

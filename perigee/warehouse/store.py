@@ -76,6 +76,7 @@ class Warehouse:
     strict: bool = False
 
     def folder(self, name: str) -> Folder:
+        """Where the table of that name lives in this warehouse."""
         return table_folder(Folder(self.spark, self.path), name)
 
     def table(self, name: str) -> PartitionedTable:
