@@ -2,26 +2,17 @@
 
 Follows Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions"
 (2018). In each pass every node merges into its neighbour of lowest pseudo-random priority, which
-shrinks even a long chain by a constant factor. Once the remaining links are counted to be few, a
-union-find finishes them off.
+shrinks even a long chain by a constant factor. Passes go on until no link is left.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perigee.operators.joins import lookup
+from perigee.operators.joins import sized_lookup
 from perigee.runtime.scratch import stage
-from perigee.runtime.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
-LINKS_PER_TASK = 200_000
 
-
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of undirected links, given as BIGINT columns `a` and `b`.
 
     Returns `node` and `component`, which is one and the same member for all nodes that are
@@ -29,12 +20,11 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """
     merges = []
     links = stage(_simplify(links))
-    while links.count() > links_per_task:
+    while not links.isEmpty():
         merges.append(stage(_choose_hosts(links, seed=len(merges))))
         links = stage(_contract(links, merges[-1]))
 
-    # The loop has just counted at most `links_per_task` links, so one task can hold them.
-    labels = stage(links.coalesce(1).mapInArrow(_union_find, "node bigint, host bigint"))
+    labels = merges.pop() if merges else links.toDF("node", "host")
     for merge in reversed(merges):
         labels = stage(_move(merge, "host", labels))
     return labels.select("node", F.col("host").alias("component"))
@@ -61,22 +51,5 @@ def _contract(links: DataFrame, hosts: DataFrame) -> DataFrame:
 def _move(rows: DataFrame, column: str, hosts: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their hosts, where they have one."""
     moves = hosts.select(F.col("node").alias(column), F.col("host").alias("_moved"))
-    moved = lookup(rows, moves, [column], "left")
+    moved = sized_lookup(rows, moves, [column], "left")
     return moved.withColumn(column, F.coalesce("_moved", column)).drop("_moved")
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(a)] = root(b)
-    nodes = list(parents)
-    columns = [pa.array(nodes, pa.int64()), pa.array([root(node) for node in nodes], pa.int64())]
-    yield pa.record_batch(columns, names=["node", "host"])

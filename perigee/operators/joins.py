@@ -1,6 +1,6 @@
 """Equi-joins in which a hot key does not end up in one task.
 
-Both joins look at their keys before they plan, so their inputs should be cheap to read again:
+The joins look at their keys before they plan, so their inputs should be cheap to read again:
 stored or staged tables.
 """
 
@@ -10,6 +10,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    NumericType,
+    StructType,
+    TimestampNTZType,
+)
 
 from perigee.operators.frames import stack_tables
 from perigee.operators.skew import hot_key_test, shuffle_partitions
@@ -17,6 +25,8 @@ from perigee.runtime.scratch import stage
 
 # The most rows of keys and counters that may be broadcast: some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
+# The most that rows with texts or lists may take up in a broadcast, measured as JSON.
+BROADCAST_BYTES = 32 << 20
 ROWS_PER_BLOCK = 500
 
 
@@ -36,14 +46,36 @@ def lookup(
     return facts.where(~is_hot).join(dimension.where(~is_hot), keys, how).unionByName(hot)
 
 
-def narrow_to_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Skip rows whose key is not in `wanted` if that list is small enough to broadcast.
+def sized_lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`lookup`, but no fact is shuffled if the whole dimension is measured to be small.
 
-    This saves work ahead of a join that follows anyway; a longer list lets all rows through.
+    The measurement only chooses the plan. The rows are the same either way.
     """
-    if wanted.count() > BROADCAST_ROWS:
-        return rows
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    if _fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), list(keys), how)
+    return lookup(facts, dimension, keys, how)
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    if rows.count() > BROADCAST_ROWS:
+        return False
+    if _has_fixed_width(rows.schema):
+        return True
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    return (rows.agg(size).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def _has_fixed_width(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_has_fixed_width(field.dataType) for field in kind)
+    return isinstance(kind, NumericType | BooleanType | DateType | TimestampNTZType)
+
+
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is in `wanted`, a table of distinct keys of any length."""
+    return sized_lookup(rows, wanted, wanted.columns, "left_semi")
 
 
 def join_many_to_many(

@@ -169,7 +169,21 @@ def test_narrow_to_keys_never_broadcasts_a_long_list(spark, monkeypatch):
     rows, wanted = spark.range(10), spark.range(3)
     assert joins.narrow_to_keys(rows, wanted).count() == 3
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 2)
-    assert joins.narrow_to_keys(rows, wanted) is rows
+    with default_settings(spark, NO_AUTOMATIC_HELP):
+        narrowed = joins.narrow_to_keys(rows, wanted)
+        assert sorted(row.id for row in narrowed.collect()) == [0, 1, 2]
+        assert "Broadcast" not in narrowed._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(100, False), (10_000, True)])
+def test_sized_lookup_measures_long_values(spark, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    dimension = spark.range(3).withColumn("label", F.repeat(F.lit("x"), 500))
+    with default_settings(spark, NO_AUTOMATIC_HELP):
+        joined = joins.sized_lookup(spark.range(10), dimension, ["id"])
+        assert len(joined.collect()) == 3
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert ("Broadcast" in plan) == is_broadcast
 
 
 def test_global_ranks_with_a_very_common_value(spark):
@@ -197,8 +211,11 @@ def test_median_per_key(spark):
     assert dict(median_per_key(counts, ["key"], "value").collect()) == expected
 
 
-@pytest.mark.parametrize("links_per_task", [20, 10_000])
-def test_connected_components(spark, links_per_task):
+def test_connected_components_without_links(spark):
+    assert connected_components(frame(spark, "a bigint, b bigint", [(1, 1)])).collect() == []
+
+
+def test_connected_components(spark):
     chain = [(node, node + 1) for node in range(-5, 70)]
     ring = [(100 + step, 100 + (step + 1) % 9) for step in range(9)]
     star = [(300, leaf) for leaf in range(200, 300)]
@@ -206,7 +223,7 @@ def test_connected_components(spark, links_per_task):
     links = frame(spark, "a bigint, b bigint", [*chain, *ring, *ring, *star, *loners])
 
     members = defaultdict(list)
-    for node, component in sorted(connected_components(links, links_per_task).collect()):
+    for node, component in sorted(connected_components(links).collect()):
         members[component].append(node)
 
     assert list(members.values()) == [[*range(-5, 71)], [*range(100, 109)], [*range(200, 301)]]
