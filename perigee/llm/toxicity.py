@@ -56,6 +56,7 @@ ADDRESSED, REPORTED, DENIED, QUOTED = 2.0, 0.4, 0.2, 0.2
 # curated, misspelled curated, learned and misspelled learned terms.
 PRIOR_WEIGHTS = np.array([-4.0, 1.5, 1.5, 1.0, 0.0, 1.5, 1.2, 1.0, 0.0])
 _N_KINDS = 4
+_COUNTS = ("seen", "toxic", "spare_seen", "spare_toxic")
 
 _QUOTATION_MARKS = "“”„«»"
 _WIDE_PUNCTUATION = re.compile(r"[\xa0-\xbf\N{EN QUAD}-\N{NOMINAL DIGIT SHAPES}]")
@@ -154,9 +155,10 @@ def train(
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks as `toxic` or not; equal texts count once.
 
-    Three quarters of them, by a hash of the text, give at most `max_terms` learned terms and as
-    many innocent words. The weights are fitted to the other quarter, which the lexicon has not
-    seen, or to a repeatable sample of `max_examples` of it. Without labels, nothing changes.
+    They give at most `max_terms` learned terms and as many innocent words. The weights must show
+    what hits are worth in unseen text. So they are fitted to a quarter of the documents, or to a
+    repeatable sample of `max_examples` of it, with a lexicon from the other three quarters.
+    Without labels, the result is the default model.
     """
     labelled = with_label(docs.select("doc_id", "text"), labels, "toxic")
     text_hash = F.col("document.text_hash")
@@ -170,28 +172,33 @@ def train(
     def texts_of(chosen: DataFrame) -> DataFrame:
         return attach(docs.select("doc_id", "text"), document_key(), chosen, "inner")
 
-    for_lexicon = examples.where(F.pmod(text_hash, 4) > 0)
-    toxic_share = for_lexicon.agg(F.avg("label")).first()[0] or 0.0
-    lexicon = _learn_lexicon(texts_of(for_lexicon), toxic_share, curated, max_terms)
+    is_spare = F.pmod(text_hash, 4) == 0
+    marked = texts_of(examples).withColumn("document", document_key())
+    counts = stage(
+        marked.select(whole_text().cast("binary").alias("text"), "label", is_spare.alias("spare"))
+        .mapInArrow(_count_documents, f"text string, {' long, '.join(_COUNTS)} long")
+        .groupBy("text")
+        .agg(*[F.sum(name).alias(name) for name in _COUNTS])
+        .where(F.col("seen") > 1)
+    )
+    unspared = {name: F.col(name) - F.col(f"spare_{name}") for name in ("seen", "toxic")}
+    toxic_share = examples.agg(F.avg("label")).first()[0] or 0.0
+    lexicon, trial_lexicon = (
+        _learn_lexicon(table.where(F.col("seen") > 1), toxic_share, curated, max_terms)
+        for table in (counts, counts.withColumns(unspared))
+    )
 
-    sample = stage(examples.where(F.pmod(text_hash, 4) == 0).orderBy(text_hash).limit(max_examples))
-    evidence = over_texts(lambda texts: list(lexicon.evidence(texts)), "array<double>")
+    sample = stage(examples.where(is_spare).orderBy(text_hash, "label").limit(max_examples))
+    evidence = over_texts(lambda texts: list(trial_lexicon.evidence(texts)), "array<double>")
     rows = texts_of(sample).select("doc_id", "label", evidence.alias("evidence")).distinct()
     return ToxicityModel(lexicon, _fit_weights(rows.toArrow().sort_by("doc_id")))
 
 
 def _learn_lexicon(
-    examples: DataFrame, toxic_share: float, curated: Sequence[str], max_terms: int
+    counts: DataFrame, toxic_share: float, curated: Sequence[str], max_terms: int
 ) -> Lexicon:
     """Take the words whose toxic share is, with confidence, halfway from the average to one."""
     toxic, seen = F.col("toxic"), F.col("seen")
-    counts = stage(
-        examples.select(whole_text().cast("binary").alias("text"), "label")
-        .mapInArrow(_count_documents, "text string, seen long, toxic long")
-        .groupBy("text")
-        .agg(F.sum(seen).alias("seen"), F.sum(toxic).alias("toxic"))
-        .where(seen > 1)
-    )
 
     def most_frequent(words: DataFrame) -> list[str]:
         top = words.orderBy(F.desc(seen), "text").limit(max_terms)
@@ -205,17 +212,19 @@ def _learn_lexicon(
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word of a chunk of texts: how many of them hold it, and how many toxic ones."""
+    """For each word of a chunk of texts: how many hold it, of all, the toxic and the spare ones."""
     for batch in batches:
         for part in chunks(pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES):
             words = _words(batch["text"][part].to_pylist())
             distinct, places = words.vocabulary
             pairs = np.sort(words.text_of << 32 | places)
             pairs = pairs[starts_of_runs(pairs)]
-            word, is_toxic = pairs & 0xFFFFFFFF, batch["label"][part].to_numpy()[pairs >> 32] == 1
-            counts = [np.bincount(w, minlength=len(distinct)) for w in (word, word[is_toxic])]
-            columns = [pa.array(distinct, pa.string()), *counts]
-            yield pa.record_batch(columns, names=["text", "seen", "toxic"])
+            word, text = pairs & 0xFFFFFFFF, pairs >> 32
+            toxic = np.asarray(batch["label"][part])[text] == 1
+            spare = np.asarray(batch["spare"][part])[text]
+            chosen = word, word[toxic], word[spare], word[spare & toxic]
+            counts = [np.bincount(numbers, minlength=len(distinct)) for numbers in chosen]
+            yield pa.record_batch([pa.array(distinct, pa.string()), *counts], ["text", *_COUNTS])
 
 
 def _wilson_lower_bound(successes: Column, trials: Column, z: float = 1.645) -> Column:
