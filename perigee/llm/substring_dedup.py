@@ -12,12 +12,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perigee.llm import spans
 from perigee.llm.documents import attach, document_key
 from perigee.llm.texts import NON_SPACE, Words, over_texts, starts_of_runs
+from perigee.operators.skew import hot_key_test
 from perigee.runtime.scratch import stage
 from perigee.runtime.session import ship_with_tasks
 
@@ -101,17 +102,8 @@ def remove_repeats(
         )
     ).select("rank", "document.*", F.inline("units"))
 
-    digest = F.struct("high", "low")
-    place = ["doc_id", "text_hash", "start"]
-    earliest = (
-        occurrences.groupBy("high", "low")
-        .agg(F.min(F.struct("rank", *place)).alias("first"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .select(digest.alias("digest"), F.col("first").dropFields("rank").alias("first"))
-    )
     removed = (
-        attach(occurrences, digest, stage(earliest), "inner")
-        .where(F.struct(*place) != F.col("first"))
+        _later_occurrences(occurrences)
         .groupBy(F.struct("doc_id", "text_hash").alias("document"))
         .agg(spans.merged(F.collect_set(F.struct("start", "end"))).alias("removed_spans"))
     )
@@ -120,3 +112,22 @@ def remove_repeats(
         .withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
         .withColumn("kept_text", spans.text_without(F.col("removed_spans")))
     )
+
+
+def _later_occurrences(occurrences: DataFrame) -> DataFrame:
+    """All but the earliest occurrence of each digest, in one shuffle.
+
+    The few digests that would crowd a task are not shuffled at all: their earliest occurrence is
+    aggregated map-side and broadcast.
+    """
+    digest, place = ["high", "low"], F.struct("doc_id", "text_hash", "start")
+    is_hot = hot_key_test(occurrences, digest)
+    calm = occurrences if is_hot is None else occurrences.where(~is_hot)
+    in_order = Window.partitionBy(*digest).orderBy("rank", "doc_id", "text_hash", "start")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    compared = calm.withColumn("first", F.first(place).over(so_far))
+    if is_hot is not None:
+        hot = occurrences.where(is_hot)
+        firsts = hot.groupBy(*digest).agg(F.min_by(place, F.struct("rank", place)).alias("first"))
+        compared = compared.unionByName(hot.join(F.broadcast(firsts), digest))
+    return compared.where(place != F.col("first"))

@@ -55,3 +55,10 @@ def test_odd_rows_stay_whole_and_an_exact_copy_vanishes(spark):
 def test_units_must_fit_a_passage():
     with pytest.raises(ValueError):
         Units(min_words=60)
+
+
+def test_a_passage_in_most_documents_stays_only_in_the_best_ranked(spark):
+    rows = [(i, prose(0 if i % 4 else i + 1, 40)) for i in range(800)]
+    cleaned = remove_repeats(documents(spark, rows), rank=-F.col("doc_id"))
+    kept = sorted(row.doc_id for row in cleaned.where("kept_text = text").collect())
+    assert kept == [*range(0, 800, 4), 799]
