@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType
 
 from perigee.functions.arrays import constant_array
 from perigee.ingest.approaches import latest_visits
-from perigee.models.features import fit_scales, magnitude
+from perigee.models.features import PLAUSIBLE_MAGNITUDES, fit_scales
 from perigee.runtime.scratch import stage
 from perigee.schemas import DOUBLE
 
@@ -36,7 +36,7 @@ def score_unusual_visits(entries: DataFrame) -> DataFrame:
     """
     visits = latest_visits(entries, "name", "absolute_magnitude", *_MEASURES.values())
     axes = {name: _logarithm(measure) for name, measure in _MEASURES.items()}
-    axes["brightness"] = magnitude()
+    axes["brightness"] = _brightness()
     names = list(axes)
     points = stage(visits.withColumns(axes))
     points = points.withColumns({s.column: s.z_score() for s in fit_scales(points, names)})
@@ -59,6 +59,13 @@ def score_unusual_visits(entries: DataFrame) -> DataFrame:
     return scored.orderBy(F.desc_nulls_last("score"), "id", "close_approach_date")
 
 
+def _brightness() -> Column:
+    """An absurd magnitude counts as the most extreme plausible one, so that it skews no scale."""
+    lowest, highest = PLAUSIBLE_MAGNITUDES
+    value = F.col("absolute_magnitude")
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+
+
 def _logarithm(measure: str) -> Column:
     return F.when(F.isnotnull(measure), F.log10(F.greatest(measure, F.lit(_SMALLEST_MEASURE))))
 

@@ -147,6 +147,10 @@ def test_planted_oddities_are_the_most_unusual_visits(spark):
     assert max(row.score for row in others) < 3 < second.score
     assert (last.id, last.score) == (3, None)
 
+    absurd = table(spark, "feed_entries", *ordinary, rock(4, 999, sized_as=22))
+    most_unusual = score_unusual_visits(absurd).first()
+    assert (most_unusual.id, most_unusual.main_factor) == (4, "brightness")
+
 
 @pytest.mark.parametrize("name", UNSTATED_PLANS)
 def test_estimates_cope_with_little_or_odd_data(spark, tmp_path, empty_data, awkward_data, name):
