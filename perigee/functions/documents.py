@@ -1,19 +1,25 @@
 """Reading response bodies as JSON, all or nothing.
 
 On its own `from_json` stops after the first value and fills in whatever it could read, so a body
-with trailing garbage or the wrong shape would pass for data. Here the body is set inside an
-envelope that only parses cleanly, to its very end, around exactly one well-formed value.
+with trailing garbage or the wrong shape would pass for data. Here the body is set in a list
+that has a secret name and ends with a secret seal. The seal comes second in that list only if the
+body is exactly one well-formed value, and no body can forge or reopen the list.
 """
 
+import json
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from perigee.functions.arrays import using
-from perigee.schemas import BOOLEAN, TEXT, record
+from perigee.schemas import TEXT, fields_of, record
 
 HTTP_OK = 200
 
+_SECRET = f"x{secrets.token_hex(12)}"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -27,10 +33,16 @@ def read_document(body: Column, layout: StructType) -> Column:
     A body that is JSON only with its single quotes read as double ones is read that way. In every
     other body apostrophes stay what they are.
     """
-    return F.coalesce(
+    document = F.coalesce(
         _read_whole(body, layout)[0],
         F.when(~_is_strict_json(body), _read_whole(_requoted(body), layout)[0]),
     )
+    return using(document, lambda value: value.dropFields("seal"))
+
+
+def read_variant(body: Column) -> Column:
+    """A body that `read_document` accepts, with all its fields whatever their names."""
+    return F.coalesce(F.try_parse_json(body), F.try_parse_json(_requoted(body)))
 
 
 def response_fault(status: Column, body: Column, otherwise: str) -> Column:
@@ -50,17 +62,20 @@ def is_blank(body: Column) -> Column:
 
 
 def _read_whole(text: Column, layout: DataType) -> Column:
-    """An array holding the text's one value, or null. The value itself may be a JSON null."""
+    """An array that starts with the text's one value, or null. That value may be a JSON null."""
+    is_record = isinstance(layout, StructType)
+    sealed = record(**fields_of(layout), seal=TEXT) if is_record else layout
+    seal = json.dumps({"seal": _SECRET} if is_record else _SECRET)
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"end_of_envelope":true}')),
-        record(values=ArrayType(layout), end_of_envelope=BOOLEAN, unreadable=TEXT),
+        F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f",{seal}]}}")),
+        record(**{_SECRET: ArrayType(sealed)}, unreadable=TEXT),
         _STRICT_JSON,
     )
 
     def values_if_intact(parsed: Column) -> Column:
-        values = parsed["values"]
-        read_to_end = F.isnull(parsed["unreadable"]) & parsed["end_of_envelope"]
-        return F.when(read_to_end & (F.size(values) == 1), values)
+        values = parsed[_SECRET]
+        second = F.get(values, 1)["seal"] if is_record else F.get(values, 1)
+        return F.when(F.isnull(parsed["unreadable"]) & (second == _SECRET), values)
 
     return using(envelope, values_if_intact)
 

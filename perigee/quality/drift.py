@@ -1,39 +1,38 @@
 """Which fields the services really send, as opposed to those that the tables expect."""
 
-import json
-from collections import Counter
 from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from perigee.functions.documents import HTTP_OK, read_document
+from perigee.functions.arrays import using
+from perigee.functions.documents import HTTP_OK, read_document, read_variant
 from perigee.functions.times import month_start
 from perigee.ingest.feed import RESPONSE_COLUMNS, current_responses, judge_responses
-from perigee.operators.frames import with_computed_once
+from perigee.operators.frames import union_all, with_computed_once
+from perigee.operators.joins import narrow_to_keys
 from perigee.runtime.scratch import stage
-from perigee.runtime.session import ship_with_tasks
-from perigee.schemas import BIGINT, ENTRY, RISK_FIELDS, TEXT, record
+from perigee.runtime.session import default_settings
+from perigee.schemas import ENTRY, RISK_FIELDS, TEXT, record
 
-ship_with_tasks(__name__)
+# One more than the depth of the known layout, so that one pass is usually enough.
+_LEVELS_PER_PASS = 5
 
 
 def feed_field_drift(feed: DataFrame) -> DataFrame:
     """For each day and dotted path to a value, how many current entries hold it.
 
-    Lists add nothing to a path. `is_known` tells whether the loads read that field.
+    Lists add nothing to a path, and fields may nest to any depth. `is_known` tells whether the
+    loads read that field.
     """
-    count_paths = F.arrow_udf(_count_paths, MapType(TEXT, BIGINT))
-    paths = count_paths("body", F.col("feed_date").cast("string")).alias("paths")
     good = judge_responses(feed).where("reason IS NULL")
-    # Counting before the current response is chosen keeps the bodies out of the shuffle.
-    pages = stage(current_responses(good.select(*RESPONSE_COLUMNS, "entry_count", paths)))
+    pages = stage(current_responses(good.select(*RESPONSE_COLUMNS, "entry_count")))
     found = (
-        pages.select("feed_date", F.explode("paths").alias("path", "entries"))
+        _paths_of_entries(narrow_to_keys(feed, pages.select("fetch_id")))
+        .select("feed_date", F.explode("paths").alias("path"))
         .groupBy("feed_date", "path")
-        .agg(F.sum("entries").alias("entries_with_path"))
+        .agg(F.count("*").alias("entries_with_path"))
     )
     per_calendar_day = pages.groupBy("feed_date").agg(F.sum("entry_count").alias("day_entries"))
     return found.join(F.broadcast(per_calendar_day), "feed_date").withColumn(
@@ -41,6 +40,53 @@ def feed_field_drift(feed: DataFrame) -> DataFrame:
     )
 
 
+def _paths_of_entries(good: DataFrame) -> DataFrame:
+    """Each entry's distinct `paths`, found level by level until no entry has `nodes` to open."""
+    days = F.try_variant_get(
+        read_variant(F.col("body")), "$.near_earth_objects", "map<string, array<variant>>"
+    )
+    entries = F.try_element_at(days, F.col("feed_date").cast("string"))
+    root = _node(F.lit(None).cast("string"), F.col("entry"))
+    unfinished = good.select("feed_date", F.explode(entries).alias("entry")).select(
+        "feed_date", F.array().cast("array<string>").alias("paths"), F.array(root).alias("nodes")
+    )
+    finished = []
+    with default_settings(good.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        while not finished or not unfinished.isEmpty():
+            levels = F.sequence(F.lit(1), F.lit(_LEVELS_PER_PASS))
+            deeper = F.aggregate(levels, F.struct("paths", "nodes"), lambda walk, _: _descend(walk))
+            walked = stage(unfinished.select("feed_date", F.inline(F.array(deeper))))
+            finished.append(walked.where(F.size("nodes") == 0).drop("nodes"))
+            unfinished = walked.where(F.size("nodes") > 0)
+    return union_all(finished)
+
+
+def _descend(walk: Column) -> Column:
+    """Put the children of objects and lists in their place, and note the paths of other values."""
+
+    def with_children(node: Column) -> Column:
+        path, value = node["path"], node["value"]
+        fields = F.transform(
+            F.map_entries(value.try_cast("map<string, variant>")),
+            lambda field: _node(F.concat_ws(".", path, field["key"]), field["value"]),
+        )
+        items = F.transform(value.try_cast("array<variant>"), lambda item: _node(path, item))
+        return node.withField("children", F.coalesce(fields, items))
+
+    def sort_out(opened: Column) -> Column:
+        leaves = F.filter(
+            opened, lambda node: F.isnull(node["children"]) & ~F.is_variant_null(node["value"])
+        )
+        paths = F.array_union(walk["paths"], leaves["path"]).alias("paths")
+        return F.struct(paths, F.flatten(F.array_compact(opened["children"])).alias("nodes"))
+
+    return using(F.transform(walk["nodes"], with_children), sort_out)
+
+
+def _node(path: Column, value: Column) -> Column:
+    return F.struct(path.alias("path"), value.alias("value"))
+
+
 def risk_key_coverage(lookups: DataFrame) -> DataFrame:
     """For each month and key, how many risk summaries have it and how many fill it."""
     summary = read_document(F.col("body"), record(summary=MapType(TEXT, TEXT)))["summary"]
@@ -79,29 +125,3 @@ def _leaves(layout: DataType, keys: tuple[str, ...] = ()) -> Iterator[str]:
         yield from _leaves(layout.elementType, keys)
     else:
         yield ".".join(keys)
-
-
-def _count_paths(bodies: pa.Array, days: pa.Array) -> pa.Array:
-    """Entries per path for each good body; in Python, as unknown fields nest to any depth."""
-    counts = []
-    for body, day in zip(bodies, days):
-        try:
-            document = json.loads(body.as_py())
-        except ValueError:
-            document = json.loads(body.as_py().replace("'", '"'))
-        entries_per_path: Counter[str] = Counter()
-        for entry in document["near_earth_objects"].get(day.as_py()) or []:
-            entries_per_path.update(set(_paths(entry, None)))
-        counts.append(list(entries_per_path.items()))
-    return pa.array(counts, pa.map_(pa.string(), pa.int64()))
-
-
-def _paths(value: object, path: str | None) -> Iterator[str]:
-    if isinstance(value, dict):
-        for key, inner in value.items():
-            yield from _paths(inner, key if path is None else f"{path}.{key}")
-    elif isinstance(value, list):
-        for inner in value:
-            yield from _paths(inner, path)
-    elif value is not None:
-        yield path
