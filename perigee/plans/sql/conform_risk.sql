@@ -1 +1 @@
-SELECT id, fetched_at, fetch_id, risk.* FROM valid_lookups
+SELECT id, risk.* FROM valid_lookups

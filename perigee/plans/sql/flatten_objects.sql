@@ -1,5 +1,7 @@
 SELECT
-  entry_id, id, name, is_potentially_hazardous_asteroid, is_sentry_object, links.self AS link_self,
+  entry_id, id, neo_reference_id, name, nasa_jpl_url, absolute_magnitude_h,
+  is_potentially_hazardous_asteroid, is_sentry_object, sentry_data, close_approach_data,
+  links.self AS link_self,
   estimated_diameter.kilometers.estimated_diameter_min AS estimated_diameter_min_km,
   estimated_diameter.kilometers.estimated_diameter_max AS estimated_diameter_max_km,
   estimated_diameter.meters.estimated_diameter_min AS estimated_diameter_meters_min,

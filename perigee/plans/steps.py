@@ -14,7 +14,7 @@ from perigee.ingest import approaches, feed, risk
 from perigee.operators.frames import stack_tables
 from perigee.operators.joins import join_many_to_many
 from perigee.quality.totals import all_rows
-from perigee.schemas import DELIVERY_KEY, DIAMETERS, HAZARD_FLAG, PAGE_KEY, RISK_FIELDS, RISK_FLAG
+from perigee.schemas import DELIVERY_KEY, DIAMETERS, ENTRY, HAZARD_FLAG, PAGE_KEY, RISK_FIELDS
 from perigee.sources.datasets import Dataset
 
 
@@ -37,10 +37,11 @@ def skip_empty_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered entry with its nested link and diameters as plain text columns."""
+    """Each delivered entry with its nested records as plain columns; its list stays whole."""
     nested = {"link_self": "links.self", **DIAMETERS}
     flat = [F.col(path).alias(name) for name, path in nested.items()]
-    return _entries(spark, data_dir).select("entry_id", "id", "name", HAZARD_FLAG, RISK_FLAG, *flat)
+    plain = [name for name in ENTRY.names if name not in ("links", "estimated_diameter")]
+    return _entries(spark, data_dir).select("entry_id", *plain, *flat)
 
 
 def explode_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +127,7 @@ def clean_obs_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid lookup in the columns and types of `sentry_object`."""
-    return risk.assessments(Dataset(spark, data_dir).read("risk_raw"))
+    return risk.assessments(Dataset(spark, data_dir).read("risk_raw")).select("id", *RISK_FIELDS)
 
 
 def union_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,8 +38,8 @@ def assert_matches_statement(actual: pa.Table, name: str, data_dir: str) -> None
     assert_same_rows(tuples(actual), tuples(expected))
 
 
-def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type)) for field in table.schema]
+def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
+    return [(field.name, field.type) for field in table.schema]
 
 
 def _sort_key(row: tuple) -> list:
