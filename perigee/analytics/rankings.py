@@ -11,15 +11,17 @@ a very common value between tasks.
 import math
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perigee.analytics.views import size_label
 from perigee.functions.labels import bomb_equivalent, danger_label
+from perigee.ingest.approaches import check_approaches
+from perigee.ingest.feed import RESPONSE_COLUMNS, explode_entries, good_responses
 from perigee.operators.joins import join_many_to_many
 from perigee.runtime.scratch import stage
 from perigee.runtime.session import run_together
-from perigee.schemas import HAZARD_FLAG
+from perigee.schemas import FETCH_ORDER, HAZARD_FLAG, PAGE_KEY
 
 
 def count_by_day(approaches: DataFrame) -> DataFrame:
@@ -33,6 +35,25 @@ def busiest_days(approaches: DataFrame) -> DataFrame:
     return count_by_day(approaches).orderBy(F.desc("asteroid_count"), "date")
 
 
+def busiest_days_in_feed(responses: DataFrame) -> DataFrame:
+    """`busiest_days` over the valid approaches of each page's current response.
+
+    Every response is reduced to its counts first, and the current one is chosen among those.
+    """
+    listed = check_approaches(explode_entries(good_responses(responses), keep_empty=True))
+    day = F.when(F.isnull("reason"), F.to_date("close_approach_date")).alias("date")
+    newest_first = Window.partitionBy(*PAGE_KEY).orderBy(*map(F.desc, FETCH_ORDER))
+    return (
+        listed.groupBy(*RESPONSE_COLUMNS, day)
+        .count()
+        .withColumn("age", F.rank().over(newest_first))
+        .where("age = 1 AND date IS NOT NULL")
+        .groupBy("date")
+        .agg(F.sum("count").alias("asteroid_count"))
+        .orderBy(F.desc("asteroid_count"), "date")
+    )
+
+
 def closest_approaches(space_objects: DataFrame, miss_distance: DataFrame) -> DataFrame:
     """Objects by miss distance, smallest first; unknown distances lead."""
     distances = ["miss_distance_kilometers", "miss_distance_lunar"]

@@ -1,14 +1,13 @@
-"""The two views over the stored tables."""
+"""The two views over the stored tables, written in SQL so that a catalog can keep them."""
 
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perigee.functions.labels import range_label
 from perigee.functions.links import link_to
-from perigee.operators.joins import join_many_to_many
+from perigee.operators.joins import many_to_many_statement
 from perigee.sources.datasets import Tables
 
 LINKS_VIEW = "space_objects_links"
@@ -36,21 +35,30 @@ class LinkPatterns:
     api: str = "http://api.example.invalid/v1/rocks/{id}?api_key=DEMO_KEY"
 
 
+def links_statement(space_objects: str, patterns: LinkPatterns = LinkPatterns()) -> str:
+    """SQL for each stored approach with the links that were not stored, rebuilt from its id."""
+    page, api = link_to(patterns.page, "id"), link_to(patterns.api, "id")
+    return f"SELECT id, name, {page} AS nasa_url, {api} AS self_api_link FROM {space_objects}"
+
+
+def size_ranges_statement(space_objects: str, estimated_size: str) -> str:
+    """SQL for each stored approach with every size range that is stored for its object."""
+    labels = ", ".join(f"{range_label(*parts)} AS {name}" for name, parts in SIZE_LABELS.items())
+    objects = f"(SELECT id, name, xxhash64(*) AS salt FROM {space_objects})"
+    sizes = f"(SELECT id, {labels}, xxhash64(*) AS salt FROM {estimated_size})"
+    pairs = many_to_many_statement("objects", "sizes", "id")
+    return f"WITH objects AS {objects}, sizes AS {sizes} SELECT * FROM ({pairs})"
+
+
 def object_links(space_objects: DataFrame, patterns: LinkPatterns = LinkPatterns()) -> DataFrame:
-    """Each stored approach with the links that were not stored, rebuilt from its id."""
-    return space_objects.select(
-        "id",
-        "name",
-        link_to(patterns.page, F.col("id")).alias("nasa_url"),
-        link_to(patterns.api, F.col("id")).alias("self_api_link"),
-    )
+    """`links_statement` over a DataFrame."""
+    statement = links_statement("{objects}", patterns)
+    return space_objects.sparkSession.sql(statement, objects=space_objects)
 
 
-@cache
 def size_label(name: str) -> Column:
     """One of the `SIZE_LABELS`, as an expression over `estimated_size`."""
-    low, high, unit = SIZE_LABELS[name]
-    return range_label(F.col(low), F.col(high), unit)
+    return F.expr(range_label(*SIZE_LABELS[name]))
 
 
 def size_labels(estimated_size: DataFrame) -> DataFrame:
@@ -59,9 +67,9 @@ def size_labels(estimated_size: DataFrame) -> DataFrame:
 
 
 def size_ranges(space_objects: DataFrame, estimated_size: DataFrame) -> DataFrame:
-    """Each stored approach with every size range that is stored for its object."""
-    objects = space_objects.select("id", "name")
-    return join_many_to_many([objects, size_labels(estimated_size)], "id")
+    """`size_ranges_statement` over two DataFrames."""
+    statement = size_ranges_statement("{objects}", "{sizes}")
+    return space_objects.sparkSession.sql(statement, objects=space_objects, sizes=estimated_size)
 
 
 def register_views(tables: Tables, patterns: LinkPatterns = LinkPatterns()) -> None:

@@ -12,32 +12,33 @@ def round_measure(value: Column) -> Column:
     return F.round(value, 2)
 
 
-def format_measure(value: Column) -> Column:
-    """Two decimals, then six significant digits, printed with no exponent or trailing zeros."""
-    rounded = round_measure(value)
-    size = F.abs(value)
+def format_measure(value: str) -> str:
+    """SQL for two decimals, then six significant digits, with no exponent or trailing zeros."""
+    rounded = f"round({value}, 2)"
     six_digits = (
-        F.when(size < 10_000, rounded)
-        .when(size < 100_000, F.round(rounded, 1))
-        .otherwise(F.round(rounded, 0))
+        f"CASE WHEN abs({value}) < 1e4 THEN {rounded} "
+        f"WHEN abs({value}) < 1e5 THEN round({rounded}, 1) ELSE round({rounded}, 0) END"
+    )
+    plain = f"regexp_replace(CAST({six_digits} AS STRING), '[.]0$', '')"
+    return (
+        f"CASE WHEN abs({value}) < 1e6 THEN {plain} "
+        f"WHEN abs({value}) >= 1e6 THEN {_format_large(rounded)} END"
     )
-    plain = F.regexp_replace(six_digits.cast("string"), r"\.0\z", "")
-    return F.when(size < 1_000_000, plain).when(size >= 1_000_000, _format_large(rounded))
 
 
-def _format_large(value: Column) -> Column:
+def _format_large(value: str) -> str:
     """Six digits followed by zeros; done on text because no decimal type holds every double."""
-    scientific = F.format_string("%.5e", value)
-    digits = F.replace(F.substring_index(scientific, "e", 1), F.lit("."))
-    exponent = F.substring_index(scientific, "e", -1).try_cast("int")
-    return F.concat(digits, F.repeat(F.lit("0"), exponent - 5))
+    scientific = f"format_string('%.5e', {value})"
+    digits = f"replace(substring_index({scientific}, 'e', 1), '.')"
+    exponent = f"try_cast(substring_index({scientific}, 'e', -1) AS INT)"
+    return f"concat({digits}, repeat('0', {exponent} - 5))"
 
 
-def range_label(low: Column, high: Column, unit: str) -> Column:
-    """Text such as `5.28 km - 11.8 km`; null if either end is."""
-    ends = F.transform(F.array(low, high), format_measure)
-    label = F.concat(F.array_join(ends, f" {unit} - "), F.lit(f" {unit}"))
-    return F.when(F.isnotnull(low) & F.isnotnull(high), label)
+def range_label(low: str, high: str, unit: str) -> str:
+    """SQL for text such as `5.28 km - 11.8 km` from two columns; null if either is."""
+    ends = f"transform(array({low}, {high}), measure -> {format_measure('measure')})"
+    label = f"concat(array_join({ends}, ' {unit} - '), ' {unit}')"
+    return f"CASE WHEN {low} IS NOT NULL AND {high} IS NOT NULL THEN {label} END"
 
 
 def danger_label(hazard_flag: Column) -> Column:

@@ -3,18 +3,21 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from perigee.functions.sql import quoted
+
 # Characters of the feed's page links and API links that come before the object's id.
 PAGE_PREFIX_LENGTH = 55
 API_PREFIX_LENGTH = 36
 
 _API_KEY = r"""api_key=[^&'"\s]*"""
+_API_KEY_IN_JSON = r"""api_key=(?:[^&'"\s\\]++|\\[/u])*+"""
 
 
-def link_to(pattern: str, object_id: Column) -> Column:
-    """`pattern` with `{id}` filled in; null for a null id."""
+def link_to(pattern: str, object_id: str) -> str:
+    """SQL for `pattern` with `{id}` filled in from that column; null for a null id."""
     if "{id}" not in pattern:
         raise ValueError(f"link pattern has no {{id}} placeholder: {pattern}")
-    return F.replace(F.lit(pattern), F.lit("{id}"), object_id.cast("string"))
+    return f"replace({quoted(pattern)}, {quoted('{id}')}, CAST({object_id} AS STRING))"
 
 
 def page_prefix(url: Column) -> Column:
@@ -30,3 +33,8 @@ def api_prefix(url: Column) -> Column:
 def mask_api_keys(text: Column) -> Column:
     """The text with `***` in place of every access key that a service echoed back."""
     return F.regexp_replace(text, _API_KEY, "api_key=***")
+
+
+def mask_api_keys_in_json(text: Column) -> Column:
+    """`mask_api_keys` that never splits an escape such as `\\"`, so that JSON stays JSON."""
+    return F.regexp_replace(text, _API_KEY_IN_JSON, "api_key=***")

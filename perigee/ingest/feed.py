@@ -13,7 +13,9 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from perigee.functions.documents import HTTP_OK, read_document, response_fault
 from perigee.operators.frames import with_computed_once
+from perigee.operators.joins import narrow_to_keys
 from perigee.operators.selection import latest_per_key
+from perigee.runtime.scratch import stage
 from perigee.schemas import ENTRY, FETCH_ORDER, PAGE_KEY, TEXT, record
 
 RESPONSE_COLUMNS = (*PAGE_KEY, *FETCH_ORDER)
@@ -42,7 +44,7 @@ def good_responses(responses: DataFrame) -> DataFrame:
 
 
 def current_responses(good: DataFrame) -> DataFrame:
-    """Of the good responses, the one that stands for each page."""
+    """Of the good responses, the one that stands for each page. Meant for narrow rows."""
     return latest_per_key(good, PAGE_KEY, FETCH_ORDER)
 
 
@@ -58,8 +60,10 @@ def explode_entries(decoded: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 
 def current_entries(responses: DataFrame) -> DataFrame:
-    """The entries of every page's current response."""
-    return explode_entries(current_responses(good_responses(responses)))
+    """The entries of every page's current response, which is chosen on the key columns alone."""
+    good = stage(good_responses(responses).withColumn("serial", F.monotonically_increasing_id()))
+    current = current_responses(good.select(*RESPONSE_COLUMNS, "serial"))
+    return explode_entries(narrow_to_keys(good, stage(current.select("serial"))).drop("serial"))
 
 
 def _decode(responses: DataFrame, days: Column) -> DataFrame:

@@ -1,17 +1,19 @@
 """Splitting an input into what can be stored and what cannot, at the price of a single parse."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perigee.ingest.approaches import check_approaches
-from perigee.ingest.feed import decode_responses, explode_entries
+from perigee.ingest.feed import RESPONSE_COLUMNS, decode_responses, explode_entries
 from perigee.ingest.risk import decode_lookups, latest_per_object
-from perigee.operators.joins import lookup
+from perigee.operators.asof import join_as_of
+from perigee.operators.joins import lookup, narrow_to_keys
 from perigee.operators.selection import latest_per_key
 from perigee.runtime.scratch import stage
-from perigee.schemas import FETCH_ORDER, PAGE_KEY, RISK_FLAG
+from perigee.schemas import ARRIVAL_ORDER, FETCH_ORDER, PAGE_KEY, RISK_FIELDS, RISK_FLAG
 
 # Columns that explain a rejection and mean nothing for an accepted row.
 _EVIDENCE = ("reason", "field", "status", "body", "entry", "approach")
@@ -56,21 +58,54 @@ def judged_approaches(entries: DataFrame) -> DataFrame:
     return check_approaches(entries).withColumns(originals)
 
 
-def screen_pages(decoded: DataFrame) -> tuple[Screened, Screened]:
-    """The verdicts on decoded feed responses, and the approaches of the current ones.
+def list_approaches(decoded: DataFrame, batch_id: int = 0) -> DataFrame:
+    """The judged approaches of decoded feed responses, to be written once and read as `Pages`.
 
-    Both come out of one pass and one staged table: a response that is rejected or lists nothing
-    travels along as a single row without an entry.
+    A response that is rejected or lists nothing travels along as a single row without an entry.
+    The `response` column tells responses apart, even one that was landed twice.
     """
-    is_rejected = F.isnotnull("reason")
-    marked = decoded.withColumn("rejected_id", F.when(is_rejected, F.col("fetch_id")))
-    standing = latest_per_key(marked, [*PAGE_KEY, "rejected_id"], FETCH_ORDER)
-    entries = explode_entries(standing.withColumnRenamed("reason", "verdict"), keep_empty=True)
-    rows = stage(judged_approaches(entries))
+    serial = F.monotonically_increasing_id().alias("serial")
+    response = F.struct(F.lit(batch_id).cast("long").alias("batch_id"), serial)
+    numbered = decoded.withColumn("response", response).withColumnRenamed("reason", "verdict")
+    return judged_approaches(explode_entries(numbered, keep_empty=True))
 
-    is_first_of_response = "entry_position IS NULL OR entry_position = 0 AND position <= 0"
-    verdicts = rows.where(is_first_of_response).withColumn("reason", F.col("verdict"))
-    return Screened(verdicts), Screened(rows.where("entry_position IS NOT NULL"))
+
+def keep_current(rows: DataFrame) -> DataFrame:
+    """Of written rows of good responses, those of each page's current one.
+
+    The choice is made on the key columns, so what the responses list is not sorted or aggregated.
+    """
+    versions = rows.select(*RESPONSE_COLUMNS, "response")
+    current = latest_per_key(versions, PAGE_KEY, [*FETCH_ORDER, "response"])
+    return narrow_to_keys(rows, stage(current.select("response")))
+
+
+@dataclass(frozen=True)
+class Pages:
+    """The written rows of `list_approaches`."""
+
+    rows: DataFrame
+
+    @property
+    def responses(self) -> Screened:
+        """The verdict on each response."""
+        is_first = "entry_position IS NULL OR entry_position = 0 AND position <= 0"
+        return Screened(self.rows.where(is_first).withColumn("reason", F.col("verdict")))
+
+    def answered_days(self) -> dict[date, bool]:
+        """The days that have a response, and whether any of those is good."""
+        any_good = F.bool_or(F.isnull("verdict"))
+        return dict(self.rows.groupBy("feed_date").agg(any_good).collect())
+
+    def current_approaches(self) -> Screened:
+        """The approaches of each page's current response."""
+        current = keep_current(self.rows.where("verdict IS NULL"))
+        return Screened(current.where("entry_position IS NOT NULL"))
+
+
+def screen_pages(decoded: DataFrame) -> Pages:
+    """Judge decoded feed responses and their approaches in one pass, without a shuffle."""
+    return Pages(stage(list_approaches(decoded)))
 
 
 def screen_deliveries(entries: DataFrame) -> Screened:
@@ -86,6 +121,19 @@ def screen_lookups(lookups: DataFrame) -> Screened:
 def assess_flagged(approaches: DataFrame, assessed: DataFrame, *carried: str) -> Screened:
     """Flagged approaches with their object's latest assessment, and those that have none."""
     flagged = approaches.where(RISK_FLAG).select("id", "feed_date", "close_approach_date", *carried)
-    enriched = lookup(flagged, latest_per_object(assessed), ["id"], "left")
-    reason = F.when(F.isnull("fetch_id"), "no_assessment")
-    return Screened(stage(enriched.withColumn("reason", reason).drop(*FETCH_ORDER)))
+    return _judge_assessed(lookup(flagged, latest_per_object(assessed), ["id"], "left"))
+
+
+def assess_on_arrival(approaches: DataFrame, assessed: DataFrame, *carried: str) -> Screened:
+    """`assess_flagged` for delivered entries, with what had been fetched when each was received."""
+    columns = dict.fromkeys(["id", "feed_date", "close_approach_date", *ARRIVAL_ORDER, *carried])
+    flagged = approaches.where(RISK_FLAG).select(*columns)
+    known = assessed.select("id", *FETCH_ORDER, *RISK_FIELDS)
+    return _judge_assessed(join_as_of(flagged, known, "id", ARRIVAL_ORDER, FETCH_ORDER))
+
+
+def _judge_assessed(enriched: DataFrame) -> Screened:
+    """An approach that has to wait gets a `ticket`, by which it is later moved exactly once."""
+    is_waiting = F.isnull("fetch_id")
+    marks = {"reason": F.when(is_waiting, "no_assessment"), "ticket": F.when(is_waiting, F.uuid())}
+    return Screened(stage(enriched.withColumns(marks).drop(*FETCH_ORDER)))

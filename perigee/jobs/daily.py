@@ -1,15 +1,20 @@
 """Jobs that call the two services: landing responses, and the whole daily run."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perigee.functions.links import mask_api_keys_in_json
 from perigee.ingest.approaches import flagged_entries
 from perigee.ingest.feed import decode_responses, is_good_response
 from perigee.ingest.risk import is_valid_lookup
+from perigee.ingest.screening import screen_pages
 from perigee.jobs.loads import prepare_load
-from perigee.runtime.scratch import staging_scope
+from perigee.operators.frames import union_all
+from perigee.operators.joins import narrow_to_keys
+from perigee.runtime.scratch import stage, staging_scope
 from perigee.schemas import PAGE_KEY
 from perigee.sources.fetch import fetch, was_answered
 from perigee.sources.services import Service
@@ -33,7 +38,8 @@ def land_feed(
     warehouse: Warehouse, pages: DataFrame, service: Service, retry_delay_seconds: float = 0
 ) -> None:
     """Ask for each page, and land its last answer whether that failed or not."""
-    answers = fetch(pages.select(*PAGE_KEY), service, was_answered(), retry_delay_seconds)
+    wanted = stage(pages.select(*PAGE_KEY).distinct())
+    answers = fetch(wanted, service, was_answered(), retry_delay_seconds)
     warehouse.table("feed_raw").append(answers)
 
 
@@ -42,7 +48,7 @@ def land_risk(
     warehouse: Warehouse, entries: DataFrame, service: Service, retry_delay_seconds: float = 0
 ) -> None:
     """Ask once for each object that the entries flag, however often, and land the last answer."""
-    ids = flagged_entries(entries).select("id")
+    ids = stage(flagged_entries(entries).select("id").distinct())
     warehouse.risk_landing.append(fetch(ids, service, was_answered(), retry_delay_seconds))
 
 
@@ -59,16 +65,16 @@ def run_day(
 
     This is what a scheduler calls; without a date, as when it only checks a job, nothing happens.
     `pages` lists the pages that the feed has, by default one a day. A request is retried unless
-    its answer can be loaded, and all last answers are landed as well.
+    its answer can be loaded, and all last answers are landed as well. Where a rerun fails, the
+    answers of earlier runs still count.
     """
     if day is None:
         return
     if pages is None:
         pages = pages_between(warehouse.spark, day, day)
-    todays = pages.where(F.col("feed_date") == day).select(*PAGE_KEY)
-    feed = fetch(todays, feed_service, is_good_response(), retry_delay_seconds)
-    warehouse.table("feed_raw").append(feed)
-    _load(warehouse, feed, risk_service, retry_delay_seconds)
+    todays = pages.where(F.col("feed_date") == day).select(*PAGE_KEY).distinct()
+    landed = warehouse.table("feed_raw").read([day])
+    _fetch_and_load(warehouse, todays, landed, feed_service, risk_service, retry_delay_seconds)
 
 
 @staging_scope()
@@ -80,22 +86,37 @@ def catch_up(
     retry_delay_seconds: float = 0,
 ) -> None:
     """`run_day` for all days of `pages` in one job. Good landed pages are not fetched again."""
-    landing = warehouse.table("feed_raw")
     wanted = pages.select(*PAGE_KEY).distinct()
-    days = distinct_values(wanted)
-    in_hand = landing.read(days).where(is_good_response()).select(*PAGE_KEY).distinct()
-    missing = wanted.subtract(in_hand)
-    landing.append(fetch(missing, feed_service, is_good_response(), retry_delay_seconds))
-    _load(warehouse, landing.read(days), risk_service, retry_delay_seconds)
+    landed = warehouse.table("feed_raw").read(distinct_values(wanted))
+    missing = wanted.subtract(landed.where(is_good_response()).select(*PAGE_KEY).distinct())
+    _fetch_and_load(warehouse, missing, landed, feed_service, risk_service, retry_delay_seconds)
 
 
-def _load(
-    warehouse: Warehouse, feed: DataFrame, risk_service: Service, retry_delay_seconds: float
+def _fetch_and_load(
+    warehouse: Warehouse,
+    pages: DataFrame,
+    landed: DataFrame,
+    feed_service: Service,
+    risk_service: Service,
+    retry_delay_seconds: float,
 ) -> None:
-    def look_up(ids: DataFrame) -> DataFrame:
-        lookups = fetch(ids, risk_service, is_valid_lookup(), retry_delay_seconds)
-        warehouse.risk_landing.append(lookups)
-        return lookups
+    """Land new answers, then load them with the usable ones that had `landed` before.
 
-    load = prepare_load(warehouse, decode_responses(feed), look_up)
+    A failed request therefore never displaces an earlier answer, nor the rows that came from it.
+    """
+    ask = partial(fetch, retry_delay_seconds=retry_delay_seconds, mask=mask_api_keys_in_json)
+    risk_landing = warehouse.risk_landing
+
+    def look_up(ids: DataFrame) -> DataFrame:
+        lookups = [ask(ids, risk_service, is_valid_lookup())]
+        if risk_landing.folder.exists():
+            earlier = stage(narrow_to_keys(risk_landing.read(), ids))
+            lookups.append(earlier.where(is_valid_lookup()))
+        risk_landing.append(lookups[0])
+        return union_all(lookups)
+
+    answers = ask(stage(pages), feed_service, is_good_response())
+    warehouse.table("feed_raw").append(answers)
+    usable = [decode_responses(answers), decode_responses(landed).where("reason IS NULL")]
+    load = prepare_load(warehouse, screen_pages(union_all(usable)), look_up)
     warehouse.replace_days(load.days, load.tables)

@@ -1,7 +1,7 @@
 """Jobs over decoded entries: making them from landed responses, and loading them.
 
-Entries of one day may come in many deliveries, so these loads append. Each takes a `label` under
-which it files its rejects, and returns the rows that it stored with their entry id and position.
+Entries of one day may come in many deliveries, so these loads append. They return the rows that
+they stored, with their entry id and position.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from perigee.ingest.approaches import list_links, split_approaches, with_link_pr
 from perigee.ingest.feed import explode_entries
 from perigee.ingest.screening import (
     assess_flagged,
+    assess_on_arrival,
     screen_deliveries,
     screen_lookups,
     screen_responses,
@@ -25,42 +26,47 @@ _TABLES_BESIDE_LINKS = ("space_objects", "estimated_size", "relative_velocity")
 
 
 @staging_scope()
-def decode_feed(warehouse: Warehouse, feed: DataFrame, label: str) -> None:
+def decode_feed(warehouse: Warehouse, feed: DataFrame) -> None:
     """Store the entries of all good responses, nested and uncleaned, in place of their days."""
     responses = screen_responses(feed)
-    warehouse.set_aside(label, rejected_responses=responses)
+    warehouse.set_aside(rejected_responses=responses)
     good = responses.accepted
     warehouse.table("decoded_entries").replace(distinct_values(good), explode_entries(good))
 
 
-def load_approaches(warehouse: Warehouse, entries: DataFrame, label: str) -> DataFrame:
+def load_approaches(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
     """Append each valid approach, once per entry id, to the four approach tables."""
     approaches = screen_deliveries(entries)
-    warehouse.set_aside(label, rejected_approaches=approaches)
+    warehouse.set_aside(rejected_approaches=approaches)
     warehouse.append(split_approaches(approaches.accepted))
     return approaches.accepted
 
 
 def load_assessments(
-    warehouse: Warehouse, entries: DataFrame, lookups: DataFrame, label: str
+    warehouse: Warehouse, entries: DataFrame, lookups: DataFrame, on_arrival: bool = False
 ) -> DataFrame:
-    """Append each flagged valid approach, with its latest assessment, to `sentry_object`."""
+    """Append each flagged valid approach, with its latest assessment, to `sentry_object`.
+
+    With `on_arrival`, only lookups count that were fetched by the time its entry was received.
+    Approaches without an assessment wait in the quarantine.
+    """
     approaches = screen_deliveries(entries.where(RISK_FLAG))
     screened = screen_lookups(lookups)
-    assessed = assess_flagged(approaches.accepted, screened.accepted, *DELIVERY_KEY)
-    warehouse.set_aside(label, rejected_lookups=screened, unassessed_approaches=assessed)
-    warehouse.append({"sentry_object": assessed.accepted})
+    assess = assess_on_arrival if on_arrival else assess_flagged
+    assessed = assess(approaches.accepted, screened.accepted, *DELIVERY_KEY)
+    warehouse.set_aside(rejected_lookups=screened)
+    warehouse.append(warehouse.risk_tables(assessed))
     return assessed.accepted
 
 
 @staging_scope()
-def load_with_links(warehouse: Warehouse, entries: DataFrame, label: str) -> None:
+def load_with_links(warehouse: Warehouse, entries: DataFrame) -> None:
     """The lighter load: objects, sizes and speeds, plus each day's distinct link prefixes.
 
     The prefixes of all days are offered to SQL as the view `link_prefixes`.
     """
     approaches = screen_deliveries(with_link_prefixes(entries))
-    warehouse.set_aside(label, rejected_approaches=approaches)
+    warehouse.set_aside(rejected_approaches=approaches)
     tables = split_approaches(approaches.accepted)
     warehouse.append({name: tables[name] for name in _TABLES_BESIDE_LINKS})
     links = warehouse.links

@@ -1,7 +1,7 @@
-"""Checking an input without loading it.
+"""Checking an input without loading it, and the way back for approaches that had to wait.
 
-Each job files what could not be stored under `label`, with the reason and the original content,
-and returns those rows from the quarantine. In a strict warehouse it raises `RejectedInput` instead.
+Each check files what could not be stored, with the reason and the original content, and returns
+that table of the quarantine. In a strict warehouse it raises `RejectedInput` instead.
 """
 
 from pyspark.sql import DataFrame
@@ -9,38 +9,57 @@ from pyspark.sql import functions as F
 
 from perigee.ingest.approaches import check_approaches
 from perigee.ingest.feed import judge_responses
-from perigee.ingest.risk import decode_lookups
+from perigee.ingest.risk import decode_lookups, latest_assessments
 from perigee.ingest.screening import Screened
-from perigee.operators.joins import lookup
+from perigee.operators.joins import lookup, narrow_to_keys, sized_lookup
 from perigee.runtime.scratch import stage, staging_scope
-from perigee.schemas import DELIVERY_KEY, PAGE_KEY, RISK_FIELDS
-from perigee.warehouse.store import Warehouse
+from perigee.schemas import DELIVERY_KEY, PAGE_KEY, RISK_FIELDS, TEXT
+from perigee.warehouse.partitioned import distinct_values
+from perigee.warehouse.store import WAITING_TABLE, Warehouse
 
 
-def quarantine_responses(warehouse: Warehouse, feed: DataFrame, label: str) -> DataFrame:
+def quarantine_responses(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Feed responses that are not good, and whether their page `recovered` with one that is."""
     evidence = F.when(F.isnotnull("reason"), F.col("body"))
     judged = Screened(stage(judge_responses(feed).withColumn("body", evidence)))
-    rejected = _file(warehouse, "rejected_responses", judged, label)
+    rejected = _file(warehouse, "rejected_responses", judged)
     good_pages = judged.accepted.select(*PAGE_KEY, F.lit(True).alias("recovered")).distinct()
     return lookup(rejected, good_pages, PAGE_KEY, "left").fillna({"recovered": False})
 
 
 @staging_scope()
-def quarantine_approaches(warehouse: Warehouse, entries: DataFrame, label: str) -> DataFrame:
+def quarantine_approaches(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
     """Approaches that do not fit the tables, and entries without any, once per entry id."""
     rejected = check_approaches(entries).where("reason IS NOT NULL")
     evidence = rejected.select(*DELIVERY_KEY, "feed_date", "entry", "approach", "reason")
-    return _file(warehouse, "rejected_approaches", Screened(stage(evidence.distinct())), label)
+    return _file(warehouse, "rejected_approaches", Screened(stage(evidence.distinct())))
 
 
 @staging_scope()
-def quarantine_lookups(warehouse: Warehouse, lookups: DataFrame, label: str) -> DataFrame:
+def quarantine_lookups(warehouse: Warehouse, lookups: DataFrame) -> DataFrame:
     """Risk lookups that are not valid, with the first offending `field` where there is one."""
     rejected = decode_lookups(lookups).where("reason IS NOT NULL").drop(*RISK_FIELDS)
-    return _file(warehouse, "rejected_lookups", Screened(stage(rejected)), label)
+    return _file(warehouse, "rejected_lookups", Screened(stage(rejected)))
 
 
-def _file(warehouse: Warehouse, name: str, screened: Screened, label: str) -> DataFrame:
-    warehouse.set_aside(label, **{name: screened})
-    return warehouse.quarantine(name).read([label])
+@staging_scope()
+def replay(warehouse: Warehouse, lookups: DataFrame) -> None:
+    """Move each waiting approach whose object now has an assessment to `sentry_object`.
+
+    Stored rows never change. A moved row keeps its ticket, so after a stop between the two writes
+    the next replay sees that it has arrived, and only takes it off the waiting table.
+    """
+    waiting = warehouse.table(WAITING_TABLE)
+    target = warehouse.table("sentry_object").carrying(ticket=TEXT)
+    candidates = waiting.read()
+    ids = stage(candidates.select("id").distinct())
+    latest = stage(latest_assessments(narrow_to_keys(lookups, ids)))
+    ready = stage(sized_lookup(candidates, latest, ["id"]))
+    if days := distinct_values(ready):
+        target.append_missing(ready, ["ticket"])
+        waiting.replace(days, stage(waiting.read(days).join(ready, "ticket", "left_anti")))
+
+
+def _file(warehouse: Warehouse, name: str, screened: Screened) -> DataFrame:
+    warehouse.set_aside(**{name: screened})
+    return warehouse.quarantine(name).read()

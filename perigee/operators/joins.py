@@ -1,7 +1,7 @@
 """Equi-joins in which a hot key does not end up in one task.
 
-The joins look at their keys before they plan, so their inputs should be cheap to read again:
-stored or staged tables.
+The joins read their keys more than once, so their inputs should be cheap to read again: stored or
+staged tables.
 """
 
 import math
@@ -28,6 +28,7 @@ BROADCAST_ROWS = 1_000_000
 # The most that rows with texts or lists may take up in a broadcast, measured as JSON.
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_BLOCK = 500
+MAX_CROWDED_KEYS = 100_000
 
 
 def lookup(
@@ -94,6 +95,38 @@ def join_many_to_many(
     return reduce(lambda left, right: _join_in_blocks(left, right, key, rows_per_block), tables)
 
 
+def many_to_many_statement(left: str, right: str, key: str) -> str:
+    """`join_many_to_many` as one SELECT that computes nothing ahead, so that it can be a view.
+
+    Both relations need a column `salt`: a repeatable hash that deals their rows out to blocks. The
+    `MAX_CROWDED_KEYS` most crowded keys are cut up; any further ones are joined in one piece.
+    """
+
+    def spread(relation: str, own: str, other: str) -> str:
+        return f"""
+            SELECT /*+ BROADCAST(grid) */ * EXCEPT (salt, left_blocks, right_blocks),
+              pmod(salt, coalesce({own}_blocks, 1)) AS {own}_block,
+              explode(sequence(0, coalesce({other}_blocks, 1) - 1)) AS {other}_block
+            FROM {relation} LEFT JOIN grid USING ({key})"""
+
+    return f"""
+        WITH counts AS (
+          SELECT {key}, sum(side) AS n, sum(1 - side) AS m
+          FROM (SELECT {key}, 1D AS side FROM {left} UNION ALL SELECT {key}, 0D FROM {right})
+          WHERE {key} IS NOT NULL GROUP BY {key}
+        ), grid AS (
+          SELECT {key},
+            greatest(ceil(n / {ROWS_PER_BLOCK}), 1) AS left_blocks,
+            greatest(ceil(m / {ROWS_PER_BLOCK}), 1) AS right_blocks
+          FROM counts WHERE greatest(n, 1) * greatest(m, 1) > {ROWS_PER_BLOCK**2}
+          ORDER BY left_blocks * right_blocks DESC, {key} LIMIT {MAX_CROWDED_KEYS}
+        ), left_cells AS ({spread(left, "left", "right")}
+        ), right_cells AS ({spread(right, "right", "left")}
+        )
+        SELECT /*+ MERGE(right_cells) */ * EXCEPT (left_block, right_block)
+        FROM left_cells JOIN right_cells USING ({key}, left_block, right_block)"""
+
+
 def _crowded_keys(sides: Mapping[str, DataFrame], key: str, rows_per_block: int) -> DataFrame:
     """Keys that give more rows than one pair of blocks does, with each side's number of blocks."""
     keys = stack_tables({side: rows.select(key) for side, rows in sides.items()}, "side")

@@ -3,31 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perigee.jobs import quarantine
-from perigee.plans.trial import TRIAL_LOAD, empty_warehouse
+from perigee.jobs import auditing, quarantine
+from perigee.plans.trial import empty_warehouse
 from perigee.quality import drift, feed, stored
-from perigee.schemas import DELIVERY_KEY, MEASURE_TABLES, PAGE_KEY
+from perigee.runtime.scratch import new_output_folder
+from perigee.schemas import APPROACH_TABLES, DELIVERY_KEY, MEASURE_TABLES, PAGE_KEY
 from perigee.sources.datasets import Dataset
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the feed responses that cannot be loaded; gives the reason for each."""
     responses = Dataset(spark, data_dir).read("feed_raw")
-    rejected = quarantine.quarantine_responses(empty_warehouse(spark), responses, TRIAL_LOAD)
+    rejected = quarantine.quarantine_responses(empty_warehouse(spark), responses)
     return rejected.select("fetch_id", *PAGE_KEY, "status", "reason", "recovered")
 
 
 def approach_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the approaches that do not fit the tables; gives the reason for each."""
     entries = Dataset(spark, data_dir).read("feed_entries")
-    rejected = quarantine.quarantine_approaches(empty_warehouse(spark), entries, TRIAL_LOAD)
+    rejected = quarantine.quarantine_approaches(empty_warehouse(spark), entries)
     return rejected.select(*DELIVERY_KEY, "feed_date", F.col("entry.id").alias("raw_id"), "reason")
 
 
 def risk_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the risk lookups that are not valid; gives the reason and offending field."""
     lookups = Dataset(spark, data_dir).read("risk_raw")
-    rejected = quarantine.quarantine_lookups(empty_warehouse(spark), lookups, TRIAL_LOAD)
+    rejected = quarantine.quarantine_lookups(empty_warehouse(spark), lookups)
     return rejected.select("fetch_id", "id", "reason", "field")
 
 
@@ -75,3 +76,10 @@ def unit_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basic statistics of every stored column."""
     return stored.profile(Dataset(spark, data_dir).tables())
+
+
+def audit_store_against_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and day, the rows that a reload from the landed feed would keep, add and remove."""
+    data, findings = Dataset(spark, data_dir), new_output_folder(spark, "findings")
+    stored_tables = data.tables(APPROACH_TABLES)
+    return auditing.audit_against_feed(stored_tables, data.read("feed_raw"), findings)

@@ -55,8 +55,7 @@ def impact_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def busiest_days_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest days, straight from raw response bodies."""
-    feed = Dataset(spark, data_dir).read("feed_raw")
-    return rankings.busiest_days(valid_approaches(current_entries(feed)))
+    return rankings.busiest_days_in_feed(Dataset(spark, data_dir).read("feed_raw"))
 
 
 def top_answers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -1,16 +1,14 @@
-"""Warehouses for plans to write to."""
+"""Warehouses for plans to write to and report from."""
 
 from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from perigee.operators.frames import stack_tables
 from perigee.runtime.scratch import new_output_folder
-from perigee.schemas import STORED_TABLES
+from perigee.schemas import RISK_FIELDS, STORED_TABLES
 from perigee.sources.datasets import Dataset
-from perigee.warehouse.store import Warehouse
-
-# The label under which a plan files its rejects.
-TRIAL_LOAD = "trial"
+from perigee.warehouse.store import WAITING_TABLE, Warehouse
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
@@ -23,3 +21,10 @@ def copied_warehouse(data: Dataset, names: Iterable[str] = STORED_TABLES) -> War
     warehouse = empty_warehouse(data.spark)
     warehouse.append(data.tables(names))
     return warehouse
+
+
+def loaded_and_waiting(warehouse: Warehouse) -> DataFrame:
+    """Every row of `sentry_object` and every approach that still waits, with its `state`."""
+    loaded, waiting = warehouse.tables(["sentry_object", WAITING_TABLE]).values()
+    both = stack_tables({"loaded": loaded, "waiting": waiting}, "state")
+    return both.select("state", "feed_date", "id", *RISK_FIELDS)

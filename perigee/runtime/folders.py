@@ -16,6 +16,12 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system, which is the same however it was spelled."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
@@ -43,8 +49,8 @@ class Folder:
 class TemporaryFolder(Folder):
     """A folder under a new random name, and therefore the only kind that is safe to delete."""
 
-    def __init__(self, parent: Folder):
-        super().__init__(parent.spark, (parent / f"staged-{uuid.uuid4().hex}").path)
+    def __init__(self, parent: Folder, label: str = "staged"):
+        super().__init__(parent.spark, (parent / f"{label}-{uuid.uuid4().hex}").path)
 
     def delete(self) -> None:
         file_system, path = self._resolve()

@@ -1,6 +1,7 @@
 """Asking a service for many things at once, with a retry for those that fail."""
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,22 +21,25 @@ def was_answered() -> Column:
 
 
 def fetch(
-    requests: DataFrame, service: Service, accept: Column, retry_delay_seconds: float = 0
+    requests: DataFrame,
+    service: Service,
+    accept: Column,
+    retry_delay_seconds: float = 0,
+    mask: Callable[[Column], Column] = mask_api_keys,
 ) -> DataFrame:
-    """The last answer to each distinct request, which is made again unless `accept` holds.
+    """The last answer to each of the staged, distinct `requests`; made again unless `accept`ed.
 
     Answers carry their `attempts` and the `received_length` of their body. Access keys are masked
     before anything is written, and each attempt is written at once, so that reading the result
     never calls the service.
     """
-    pending = stage(requests.distinct())
-    settled = []
+    pending, settled = requests, []
     for attempt in range(1, ATTEMPTS + 1):
         is_final = F.lit(True) if attempt == ATTEMPTS else F.coalesce(accept, F.lit(False))
         details = {
             "attempts": F.lit(attempt),
             "received_length": F.length("body"),
-            "body": mask_api_keys(F.col("body")),
+            "body": mask(F.col("body")),
             "is_final": is_final,
         }
         answers = stage(service.ask(pending, attempt).withColumns(details))

@@ -69,7 +69,7 @@ def track_assessments(runner: StreamRunner, lookups: DataFrame) -> LiveTable:
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         screened = Screened(batch)
-        warehouse.set_aside(f"risk_batch_{batch_id}", rejected_lookups=screened)
+        warehouse.set_aside(rejected_lookups=screened)
         arrived = screened.accepted.withColumn("valid_responses", F.lit(1))
         stored = table.read().join(arrived.select("id").distinct(), "id", "left_semi")
         newest = F.max_by(F.struct(*FETCH_ORDER, *RISK_FIELDS), F.struct(*FETCH_ORDER))

@@ -53,14 +53,22 @@ class StreamRunner:
     interval: str | None = None
 
     def start(
-        self, name: str, rows: DataFrame, handle: BatchHandler, output_mode: str = "append"
+        self,
+        name: str,
+        rows: DataFrame,
+        handle: BatchHandler,
+        output_mode: str = "append",
+        staged: bool = True,
     ) -> StreamingQuery:
-        """Give each batch of `rows`, computed once and staged, to `handle` with its number."""
+        """Give each batch of `rows`, computed once and staged, to `handle` with its number.
+
+        A handler that writes the batch down itself can do without its being `staged`.
+        """
         spark = self.warehouse.spark
 
         @staging_scope()
         def run_batch(batch: DataFrame, batch_id: int) -> None:
-            handle(stage(batch, spark), batch_id)
+            handle(stage(batch, spark) if staged else batch, batch_id)
 
         checkpoint = Folder(spark, self.warehouse.path) / "_checkpoints" / name
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -3,17 +3,24 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from perigee.analytics.views import VIEW_NAMES, LinkPatterns, register_views
+from perigee.analytics.views import VIEW_NAMES, LinkPatterns, links_statement, size_ranges_statement
+from perigee.functions.sql import quoted
 from perigee.operators.frames import union_all
+from perigee.runtime.folders import Folder
 from perigee.runtime.scratch import stage
-from perigee.runtime.session import parallel_small_writes, quick_listing, run_together
+from perigee.runtime.session import (
+    default_settings,
+    parallel_small_writes,
+    quick_listing,
+    run_together,
+)
 from perigee.schemas import STORED_TABLES, TEXT_LIMITS
 from perigee.sources.datasets import Tables
-from perigee.warehouse.partitioned import WRITE_OPTIONS
+from perigee.warehouse.partitioned import distinct_values
 from perigee.warehouse.store import Warehouse
 
 
@@ -28,50 +35,70 @@ class SqlCatalog:
         if not (self.database.isidentifier() and self.database.isascii()):
             raise ValueError(f"not a plain database name: {self.database}")
 
+    def set_up(self, history: Tables | None = None, links: LinkPatterns = LinkPatterns()) -> None:
+        """Store the five tables and both views, and add the days of `history` that they lack.
+
+        Every session that shares the catalog then finds all seven by name. Setting them up again
+        adds and loses no rows.
+        """
+        self.declare()
+        self.fill(history or {})
+        self.store_views(links)
+
     def declare(self) -> None:
         """Declare the five tables, which then refuse overlong text and ill-typed values.
 
         Declaring them again keeps their rows and picks up days that loads have added since.
         """
         spark = self.warehouse.spark
-        home = _quoted(self.warehouse.path)
-        options = ", ".join(f"'{key}' '{value}'" for key, value in WRITE_OPTIONS.items())
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {home}")
-        for name, schema in STORED_TABLES.items():
+        home = Folder(spark, self.warehouse.path).uri
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {quoted(home)}")
+        if (found := database_folder(spark, self.database)) != home:
+            raise ValueError(f"database {self.database} already belongs to {found}")
+
+        def declare_table(name: str) -> None:
             folder = self.warehouse.folder(name)
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self._qualified(name)} "
-                f"({', '.join(map(_column_definition, schema))}) "
-                f"USING parquet OPTIONS ({options}) "
-                f"PARTITIONED BY (feed_date) LOCATION {_quoted(folder.path)}"
+                f"({', '.join(map(_column_definition, STORED_TABLES[name]))}) "
+                "USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
+                f"PARTITIONED BY (feed_date) LOCATION {quoted(folder.uri)}"
             )
             if folder.exists():
                 spark.sql(f"REPAIR TABLE {self._qualified(name)} SYNC PARTITIONS")
 
+        with default_settings(spark, {"spark.sql.hive.gatherFastStats": "false"}):
+            run_together(spark, [partial(declare_table, name) for name in STORED_TABLES])
+
     def fill(self, tables: Tables) -> None:
-        """Insert rows in place of their days, so that filling twice adds nothing."""
+        """Insert the days that a table has no rows for, so that filling twice changes nothing."""
+        spark = self.warehouse.spark
 
         def insert(name: str) -> None:
-            rows = tables[name].to(STORED_TABLES[name]).hint("rebalance", "feed_date")
-            rows.write.insertInto(self._qualified(name), overwrite=True)
+            is_stored = F.col("feed_date").isin(distinct_values(spark.table(self._qualified(name))))
+            rows = tables[name].to(STORED_TABLES[name]).where(~is_stored)
+            rows.hint("rebalance", "feed_date").write.insertInto(self._qualified(name))
 
-        with parallel_small_writes(self.warehouse.spark):
-            run_together(self.warehouse.spark, [partial(insert, name) for name in tables])
+        with parallel_small_writes(spark), quick_listing(spark):
+            run_together(spark, [partial(insert, name) for name in tables])
 
     def tables(self) -> Tables:
         """The five tables, read through the catalog."""
         return {name: self.warehouse.spark.table(self._qualified(name)) for name in STORED_TABLES}
 
-    def register_views(self, patterns: LinkPatterns = LinkPatterns()) -> None:
-        """Offer both views to this session's SQL."""
-        with quick_listing(self.warehouse.spark):
-            register_views(self.tables(), patterns)
+    def store_views(self, links: LinkPatterns = LinkPatterns()) -> None:
+        """Keep both views in the database. They show whatever the tables hold when read."""
+        objects, sizes = self._qualified("space_objects"), self._qualified("estimated_size")
+        statements = links_statement(objects, links), size_ranges_statement(objects, sizes)
+        for name, select in zip(VIEW_NAMES, statements):
+            self.warehouse.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS {select}")
 
     def inventory(self) -> DataFrame:
         """Columns, rows and distinct objects of every table and view, each read by its name."""
         spark = self.warehouse.spark
+        views = {name: spark.table(self._qualified(name)) for name in VIEW_NAMES}
         described = [_describe(name, "table", rows) for name, rows in self.tables().items()]
-        described += [_describe(name, "view", spark.table(name)) for name in VIEW_NAMES]
+        described += [_describe(name, "view", rows) for name, rows in views.items()]
         with quick_listing(spark):
             return stage(union_all(described))
 
@@ -79,16 +106,18 @@ class SqlCatalog:
         return f"{self.database}.{name}"
 
 
+def database_folder(spark: SparkSession, database: str) -> str | None:
+    """The folder of a database, or None if there is no such database."""
+    if not spark.catalog.databaseExists(database):
+        return None
+    return Folder(spark, spark.catalog.getDatabase(database).locationUri).uri
+
+
 def _column_definition(field: StructField) -> str:
     limit = TEXT_LIMITS.get(field.name)
     return f"{field.name} {f'VARCHAR({limit})' if limit else field.dataType.simpleString()}"
 
 
-def _quoted(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
-
-
 def _describe(name: str, kind: str, rows: DataFrame) -> DataFrame:
     columns = ",".join(column for column in rows.columns if column != "feed_date")
     return rows.agg(

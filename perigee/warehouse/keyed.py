@@ -1,7 +1,7 @@
 """A Parquet table with one row per key."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from perigee.operators.frames import empty, union_all
 from perigee.operators.selection import latest_per_key
-from perigee.runtime.folders import Folder
+from perigee.runtime.folders import Folder, TemporaryFolder
 
 
 @dataclass(frozen=True)
@@ -18,14 +18,16 @@ class KeyedTable:
 
     So a stopped write never damages the table, and a reader keeps the state that it opened. A
     `snapshot` folder holds the whole table; a `changes` folder holds rows that replace those
-    before it. Folders older than the last snapshot are no longer read and may be expired.
-    One writer at a time.
+    before it. Folders older than the last snapshot are no longer read. A long-lived writer deletes
+    those that it made itself, one snapshot later for the sake of readers. One writer at a time.
     """
 
     folder: Folder
     schema: StructType
     keys: Sequence[str]
     changes_per_snapshot: int = 10
+    # The folders that this object wrote, in one list for each snapshot.
+    _written: list[list[TemporaryFolder]] = field(default_factory=lambda: [[]], init=False)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -68,7 +70,7 @@ class KeyedTable:
         for name in reversed(self._versions()):
             if (self.folder / name / "_SUCCESS").exists():
                 live.insert(0, name)
-                if name.endswith("snapshot"):
+                if name.split("-")[1] == "snapshot":
                     break
         return live
 
@@ -82,4 +84,12 @@ class KeyedTable:
         number = max((int(name.split("-")[0]) for name in self._versions()), default=0) + 1
         writer = rows.to(self.schema).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet((self.folder / f"{number:010d}-{kind}").path)
+        version = TemporaryFolder(self.folder, f"{number:010d}-{kind}")
+        writer.parquet(version.path)
+
+        if kind == "snapshot":
+            self._written.append([])
+        self._written[-1].append(version)
+        if len(self._written) > 2:
+            for expired in self._written.pop(0):
+                expired.delete()

@@ -1,25 +1,18 @@
 """A typed Parquet table whose partitions can be appended to or replaced."""
 
-import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from contextlib import nullcontext
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from perigee.operators.frames import empty
+from perigee.operators.frames import empty, join_nulls_equal
 from perigee.runtime.folders import Folder
-from perigee.runtime.session import parallel_small_writes, quick_listing
-
-WRITE_OPTIONS = {
-    # An overwrite touches only the partitions that it has rows for, never the table's folder.
-    "partitionOverwriteMode": "dynamic",
-    # On `file:` paths Hadoop would double the files with checksums, which Parquet has anyway.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+from perigee.runtime.session import parallel_small_writes, quick_listing, run_together
+from perigee.schemas import fields_of, record
 
 
 def distinct_values(rows: DataFrame, partition_column: str = "feed_date") -> list:
@@ -53,11 +46,26 @@ class PartitionedTable:
         """Add rows, matched by column name. Ill-typed columns and overlong text are refused."""
         self._write(rows, "append", self.partition_by)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Put `rows` in place of the innermost partitions that they fall into, and no others."""
+    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the staged rows whose `keys` their partition lacks, so that a repeat adds nothing."""
+        if self.folder.exists():
+            touched = distinct_values(rows, self.partition_by[0])
+            stored = self.read(touched).select(*keys)
+            rows = join_nulls_equal(rows.to(self.schema), stored, keys, "left_anti")
+        self.append(rows)
+
+    def carrying(self, **columns: DataType) -> "PartitionedTable":
+        """The same table with further columns, which other readers skip and other rows lack."""
+        return replace(self, schema=record(**fields_of(self.schema), **columns))
+
+    def overwrite(self, rows: DataFrame, gather: bool = True) -> None:
+        """Put `rows` in place of the innermost partitions that they fall into, and no others.
+
+        Without `gather` they are written where they are, at the price of more files.
+        """
         if not self.partition_by:
             raise ValueError(f"{self.folder.path} has no partitions and can only be appended to")
-        self._write(rows, "overwrite", self.partition_by)
+        self._write(rows, "overwrite", self.partition_by if gather else None)
 
     def replace(self, partitions: Collection, rows: DataFrame) -> None:
         """Make `rows` the whole content of these partitions, also where that is nothing."""
@@ -69,23 +77,13 @@ class PartitionedTable:
 
     def clear(self, partitions: Iterable) -> None:
         """Empty these partitions, which a dynamic overwrite without rows would leave untouched."""
-        stored = self._stored(partitions)
-        if not stored:
-            return
         spark = self.folder.spark
-        column = self.partition_by[0]
-        view = f"clearing_{uuid.uuid4().hex}"
-        with quick_listing(spark):
-            spark.read.schema(self.schema).parquet(self.folder.path).createTempView(view)
-            try:
-                for value in stored:
-                    spark.sql(
-                        f"INSERT OVERWRITE {view} PARTITION ({column} = '{value}') "
-                        f"SELECT * EXCEPT ({column}) FROM {{nothing}}",
-                        nothing=empty(spark, spark.table(view).schema),
-                    )
-            finally:
-                spark.catalog.dropTempView(view)
+
+        def clear_one(partition) -> None:
+            nothing = empty(spark, self.schema).drop(*self.partition_by)
+            nothing.write.parquet((self.folder / self._name(partition)).path, mode="overwrite")
+
+        run_together(spark, [partial(clear_one, value) for value in self._stored(partitions)])
 
     def _name(self, partition) -> str:
         return f"{self.partition_by[0]}={partition}"
@@ -96,12 +94,15 @@ class PartitionedTable:
         any_of_them = "{" + ",".join(by_name) + "}"
         return [by_name[name] for name in self.folder.children(any_of_them)]
 
-    def _write(self, rows: DataFrame, mode: str, gather_by: Sequence[str]) -> None:
+    def _write(self, rows: DataFrame, mode: str, gather_by: Sequence[str] | None) -> None:
         """Rebalancing gives a small partition one file and splits a large one over many tasks."""
         typed = rows.to(self.schema)
         for name in self.text_limits.keys() & self.schema.names:
             typed = typed.withColumn(name, _within_limit(name, self.text_limits[name]))
-        writer = typed.hint("rebalance", *gather_by).write.options(**WRITE_OPTIONS).mode(mode)
+        if gather_by is not None:
+            typed = typed.hint("rebalance", *gather_by)
+        # An overwrite touches only the partitions that it has rows for, never the table's folder.
+        writer = typed.write.option("partitionOverwriteMode", "dynamic").mode(mode)
         with parallel_small_writes(rows.sparkSession) if gather_by else nullcontext():
             writer.partitionBy(*self.partition_by).parquet(self.folder.path)
 

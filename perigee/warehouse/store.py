@@ -1,6 +1,5 @@
 """The warehouse: five tables split by day, the responses they came from, and a quarantine."""
 
-import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -18,6 +17,7 @@ from perigee.schemas import (
     BIGINT,
     DATE,
     ENTRY,
+    FIRST_DAY,
     INT,
     RAW_TABLES,
     STORED_TABLES,
@@ -32,6 +32,8 @@ from perigee.warehouse.partitioned import PartitionedTable
 
 # A day counts as loaded once this table has caught up with the others, so it is written last.
 CLOSING_TABLE = "space_objects"
+# Flagged approaches whose object has no assessment yet.
+WAITING_TABLE = "unassessed_approaches"
 
 _FEED_RESPONSE = fields_of(RAW_TABLES["feed_raw"])
 _RISK_RESPONSE = fields_of(RAW_TABLES["risk_raw"])
@@ -48,10 +50,13 @@ _DAILY_TABLES = {
         fetched_at=TIME,
         **fields_of(ENTRY),
     ),
+    WAITING_TABLE: record(
+        feed_date=DATE, id=BIGINT, close_approach_date=TIME, reason=TEXT, ticket=TEXT
+    ),
 }
 
-# What each quarantine table keeps besides the reason and the load that set the row aside.
-_QUARANTINES = {
+# What each table of rejected input keeps besides the reason.
+_REJECTS = {
     "rejected_responses": _FEED_RESPONSE,
     "rejected_lookups": _RISK_RESPONSE | {"field": TEXT},
     "rejected_approaches": {
@@ -63,8 +68,9 @@ _QUARANTINES = {
         "entry": record(**{name: ENTRY[name].dataType for name in ENTRY_FIELDS}),
         "approach": APPROACH,
     },
-    "unassessed_approaches": {"feed_date": DATE, "id": BIGINT, "close_approach_date": TIME},
 }
+# Those of these columns that a table has say which piece of input a row is.
+_ORIGIN = ("feed_date", "page_id", "id", "fetch_id", "entry_position", "entry_id", "position")
 
 
 @dataclass(frozen=True)
@@ -97,9 +103,11 @@ class Warehouse:
         return PartitionedTable(self.folder("risk_raw"), schema, partition_by=())
 
     def quarantine(self, name: str) -> PartitionedTable:
-        """One of the tables of rejected rows, split by the load that set them aside."""
-        schema = record(**_QUARANTINES[name], reason=TEXT, load=TEXT)
-        return PartitionedTable(self.folder(name), schema, partition_by=("load",))
+        """One of the tables of rows that were set aside. Rejects are few, so split by month."""
+        if name == WAITING_TABLE:
+            return self.table(name)
+        schema = record(**_REJECTS[name], reason=TEXT, month=DATE)
+        return PartitionedTable(self.folder(name), schema, partition_by=("month",))
 
     def tables(self, names: Iterable[str] = STORED_TABLES) -> Tables:
         """The stored tables as they are now. One that was never written is empty."""
@@ -118,19 +126,30 @@ class Warehouse:
         """Make the given rows the whole content of these days. Doing it again changes nothing."""
         self._write(tables, lambda table, rows: table.replace(days, rows))
 
-    def set_aside(self, load: str, **screened: Screened) -> None:
-        """File rejected rows under the load's label, in place of those of its last run."""
-        if not re.fullmatch(r"[A-Za-z0-9_.-]+", load):
-            raise ValueError(f"a load's label must be usable as a folder name: {load!r}")
+    def set_aside(self, **screened: Screened) -> None:
+        """File each piece of rejected input once, however many loads meet it, and for good."""
 
         def file_rejects(name: str) -> None:
             if self.strict:
                 screened[name].require_clean(name)
-            rejected = screened[name].rejected.withColumn("load", F.lit(load))
-            self.quarantine(name).replace([load], rejected)
+            columns = _REJECTS[name]
+            day = F.to_date("feed_date" if "feed_date" in columns else "fetched_at")
+            month = F.trunc(F.coalesce(day, F.lit(FIRST_DAY)), "month")
+            origin = [column for column in _ORIGIN if column in columns]
+            rejected = screened[name].rejected.withColumn("month", month)
+            self.quarantine(name).append_missing(rejected, origin)
 
         run_together(self.spark, [partial(file_rejects, name) for name in screened])
 
+    def risk_tables(self, assessed: Screened) -> Tables:
+        """Flagged approaches as rows of `sentry_object`, and of the table where the others wait.
+
+        The two are written together, so that an approach is always in exactly one of them.
+        """
+        if self.strict:
+            assessed.require_clean(WAITING_TABLE)
+        return {"sentry_object": assessed.accepted, WAITING_TABLE: assessed.rejected}
+
     def _write(self, tables: Tables, write: Callable[[PartitionedTable, DataFrame], None]) -> None:
         writes = {name: partial(write, self.table(name), rows) for name, rows in tables.items()}
         closing = writes.pop(CLOSING_TABLE, None)

@@ -126,7 +126,9 @@ def land(folder: Path, name: str, rows: Iterable[dict]) -> None:
     """Add a file to a table that a stream is reading."""
     target = folder / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), target / f"{len(list(target.iterdir()))}.parquet")
+    number, hidden = len(list(target.iterdir())), target / "_incomplete"
+    pq.write_table(arrow_table(name, rows), hidden)
+    hidden.rename(target / f"{number}.parquet")
 
 
 def values(rows: DataFrame, *columns: str) -> list:

@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.checkpoint.dir", str(scratch / "shared"))
+        # Without checksum files, which Parquet does not need, local writes make half as many files.
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", " ".join(JAVA_OPTIONS))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -98,6 +98,32 @@ def test_the_daily_run_and_a_catch_up_that_reuses_it(spark, warehouse, tmp_path)
     assert web.requests() == {f"{DAY}.0": 2, f"{NEXT_DAY}.0": 1, "1": 3}
 
 
+def test_a_rerun_with_failing_services_changes_no_table(spark, warehouse, tmp_path):
+    first_page = (200, feed_body([flagged(1)]))
+    script = {
+        f"{DAY}.0": [first_page, first_page],
+        f"{DAY}.1": [(200, feed_body([flagged(2)]))],
+        "1": [(200, '{"summary": {}}'), (503, "down"), (503, "down")],
+        "2": [(200, '{"summary": {}}')],
+    }
+    web, pages = ScriptedWeb(tmp_path, script), daily.pages_between(spark, DAY, DAY, per_day=2)
+
+    for _ in range(2):
+        daily.run_day(warehouse, DAY, web.feed, web.risk, pages)
+        assert stored_ids(warehouse) == dict.fromkeys(STORED_TABLES, [1, 2])
+    daily.catch_up(warehouse, pages, web.feed, web.risk)
+    assert stored_ids(warehouse) == dict.fromkeys(STORED_TABLES, [1, 2])
+
+
+def test_masking_a_key_leaves_the_body_loadable(spark, warehouse, tmp_path):
+    body = feed_body([entry(1, name='"api_key=made/up"')]).replace("made/up", "made\\/up")
+    web = ScriptedWeb(tmp_path, {f"{DAY}.0": [(200, body)]})
+
+    daily.run_day(warehouse, DAY, web.feed, web.risk)
+
+    assert values(warehouse.table("space_objects").read(), "name") == ['"api_key=***"']
+
+
 def test_without_a_date_nothing_happens(warehouse, tmp_path):
     web = ScriptedWeb(tmp_path, {})
     daily.run_day(warehouse, None, web.feed, web.risk)

@@ -77,7 +77,7 @@ def test_format_measure(spark):
         1e40: "1" + "0" * 40,
         None: None,
     }
-    assert_maps(spark, labels.format_measure, "double", expected)
+    assert_maps(spark, lambda _: F.expr(labels.format_measure("value")), "double", expected)
 
 
 def test_format_measure_agrees_with_decimal_arithmetic(spark):
@@ -88,7 +88,7 @@ def test_format_measure_agrees_with_decimal_arithmetic(spark):
     chance = Random(1)
     ties = [f"{chance.randrange(-10**7, 10**7)}5e{chance.randrange(-9, 4)}" for _ in range(3000)]
     expected = {value: printed(value) for value in map(float, ties)}
-    assert_maps(spark, labels.format_measure, "double", expected)
+    assert_maps(spark, lambda _: F.expr(labels.format_measure("value")), "double", expected)
 
 
 def test_an_unknown_hazard_counts_as_dangerous(spark):
@@ -112,7 +112,12 @@ def test_mask_api_keys(spark):
 
 def test_a_link_pattern_needs_its_placeholder(spark):
     with pytest.raises(ValueError, match="placeholder"):
-        links.link_to("https://orbits.example.invalid/", F.col("id"))
+        links.link_to("https://orbits.example.invalid/", "id")
+
+
+def test_a_link_pattern_may_hold_any_character(spark):
+    link = F.expr(links.link_to("it's \\ ${spark.app.name} {id}", "id"))
+    assert spark.range(7, 8).select(link).first()[0] == "it's \\ ${spark.app.name} 7"
 
 
 def test_time_arithmetic_ignores_the_hour_that_the_session_zone_skips(spark):
@@ -137,6 +142,10 @@ def test_a_document_is_read_whole_or_not_at_all(spark):
         good[:-1]: "bad_json",
         f"{good} trailing": "bad_json",
         f"{good},{good}": "bad_json",
+        f'{good}],"x":[1': "bad_json",
+        f'{good},{{"seal":"guess"}}],"x":[1': "bad_json",
+        f'1],"values":[{good}': "bad_json",
+        f"{good}]}}": "bad_json",
         " ": "bad_json",
         "": "empty_body",
         f"[{good}]": "layout",

@@ -5,7 +5,9 @@ from pathlib import Path
 import pytest
 
 from perigee.ingest.screening import RejectedInput
-from perigee.jobs import entries, loads, quarantine
+from perigee.jobs import auditing, entries, loads, quarantine
+from perigee.operators import joins
+from perigee.runtime.folders import Folder
 from perigee.schemas import APPROACH_TABLES, STORED_TABLES
 from perigee.warehouse.partitioned import PartitionedTable
 from perigee.warehouse.store import Warehouse
@@ -55,7 +57,8 @@ def test_loading_a_day_twice_stores_and_sets_aside_everything_once(spark, wareho
         return values(warehouse.quarantine(name).read(), "reason", *columns)
 
     assert stored_ids(warehouse) == in_all_tables([1, 1, 2], [1, 1])
-    assert len(files_of(warehouse, DAY)) == 5
+    written = [file.parents[1].stem for file in files_of(warehouse, DAY)]
+    assert written == sorted([*STORED_TABLES, "unassessed_approaches"])
     assert set_aside("rejected_responses", "body") == [("bad_json", "<html>")]
     assert set_aside("rejected_approaches", "entry.absolute_magnitude_h") == [("bad_number", "n/a")]
     assert set_aside("rejected_lookups", "fetch_id") == [("http_error", 2)]
@@ -116,17 +119,17 @@ def test_a_strict_warehouse_fails_before_it_stores_anything(spark, tmp_path, loo
     with pytest.raises(RejectedInput, match="1 timeout"):
         loads.backfill(strict, feed, lookups)
     with pytest.raises(RejectedInput, match="1 timeout"):
-        quarantine.quarantine_responses(strict, feed, "check")
+        quarantine.quarantine_responses(strict, feed)
     with pytest.raises(RejectedInput, match="1 bad_id"):
-        quarantine.quarantine_approaches(strict, delivered, "check")
+        quarantine.quarantine_approaches(strict, delivered)
     with pytest.raises(RejectedInput, match="1 http_error"):
-        quarantine.quarantine_lookups(strict, lookups, "check")
+        quarantine.quarantine_lookups(strict, lookups)
     assert stored_ids(strict) == dict.fromkeys(STORED_TABLES, [])
 
 
 def test_each_approach_table_gets_one_row_per_stored_approach(spark, warehouse):
     twice = delivery(1, entry(1, approach(), None, approach()))
-    stored = entries.load_approaches(warehouse, table(spark, "feed_entries", twice, twice), "first")
+    stored = entries.load_approaches(warehouse, table(spark, "feed_entries", twice, twice))
 
     assert values(stored, "position") == [0, 2]
     assert stored_ids(warehouse) == in_all_tables([1, 1], [])
@@ -136,10 +139,91 @@ def test_each_approach_table_gets_one_row_per_stored_approach(spark, warehouse):
 def test_link_prefixes_stay_distinct_across_loads(spark, warehouse):
     for number, days in enumerate([[DAY], [DAY, NEXT_DAY]]):
         rows = [delivery(10 * number + day.day, entry(number), day=day) for day in days]
-        entries.load_with_links(warehouse, table(spark, "feed_entries", *rows), f"load_{number}")
+        entries.load_with_links(warehouse, table(spark, "feed_entries", *rows))
 
     assert values(warehouse.links.read(), "feed_date") == [DAY, DAY, NEXT_DAY, NEXT_DAY]
     assert values(spark.table(entries.LINK_VIEW), "type", "link") == [
         ("link_self", "http://api.example.invalid/v1/rocks/"),
         ("nasa_url", "https://orbits.example.invalid/tools/lookup.html#/?obj="),
     ]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, joins.BROADCAST_ROWS])
+def test_unrelated_lookups_never_matter_however_many_ids_are_flagged(
+    spark, tmp_path, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    strict = Warehouse(spark, str(tmp_path), strict=True)
+    lookups = table(spark, "risk_raw", risk_response(1, 1), risk_response(2, 99, status=500))
+    feed = table(spark, "feed_raw", response(1, entry("x")), response(2, flagged(1)))
+
+    loads.load_day(strict, feed, lookups, DAY)
+
+    assert stored_ids(strict) == in_all_tables([1], [1])
+    assert strict.quarantine("rejected_lookups").read().isEmpty()
+
+
+def test_appends_keep_earlier_rejects_and_reloads_double_none(spark, warehouse, lookups):
+    def set_aside():
+        rejected = values(warehouse.quarantine("rejected_approaches").read(), "fetch_id")
+        return rejected, values(warehouse.quarantine("unassessed_approaches").read(), "id")
+
+    pages = [response(page, entry("x"), flagged(page + 10), page_id=page) for page in (1, 2)]
+    for page in pages:
+        loads.append_days(warehouse, table(spark, "feed_raw", page), lookups)
+    assert set_aside() == ([1, 2], [11, 12])
+
+    wider = table(spark, "feed_raw", *pages, response(3, entry("x"), day=NEXT_DAY))
+    loads.backfill(warehouse, wider, lookups)
+    assert set_aside() == ([1, 2, 3], [11, 12])
+
+
+def test_a_waiting_approach_arrives_once_even_if_the_replay_stops(
+    spark, warehouse, lookups, monkeypatch
+):
+    listed = [flagged(1), flagged(2, approach(), approach()), flagged(3)]
+    loads.load_day(warehouse, table(spark, "feed_raw", response(1, *listed)), lookups, DAY)
+    later = table(spark, "risk_raw", *[risk_response(9 + n, n, {"energy": 7}) for n in (1, 2)])
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PartitionedTable, "replace", stop)
+        quarantine.replay(warehouse, later)
+    for _ in range(2):
+        quarantine.replay(warehouse, later)
+
+    assessed = warehouse.table("sentry_object").read()
+    assert values(assessed, "id", "energy") == [(1, 5), (2, 7), (2, 7)]
+    assert values(warehouse.quarantine("unassessed_approaches").read(), "id") == [3]
+
+
+def test_bodies_that_break_out_of_json_or_the_layout_are_set_aside(spark, warehouse):
+    closing = response(1, body='{"near_earth_objects":{}}],"x":[1')
+    quoted_flag = response(2, entry(1, is_sentry_object="true"))
+    feed = table(spark, "feed_raw", closing, quoted_flag)
+    lookups = table(spark, "risk_raw", risk_response(1, 1, body='{"summary":{}}],"x":[1'))
+
+    rejected = quarantine.quarantine_responses(warehouse, feed)
+    assert values(rejected, "fetch_id", "reason") == [(1, "bad_json"), (2, "no_feed")]
+    assert values(quarantine.quarantine_lookups(warehouse, lookups), "reason") == ["bad_json"]
+
+
+def test_the_audit_pairs_copies_one_to_one_and_writes_the_rest(spark, warehouse, lookups, tmp_path):
+    loaded = table(spark, "feed_raw", response(1, entry(1), entry(1), entry(2)))
+    loads.append_days(warehouse, loaded, lookups)
+    revised = response(2, entry(1), entry(2, approach(km=5.0)))
+    feed = table(spark, "feed_raw", revised, response(3, day=NEXT_DAY))
+
+    findings = Folder(spark, str(tmp_path / "findings"))
+    counts = auditing.audit_against_feed(warehouse.tables(), feed, findings)
+
+    distances = counts.where("table_name = 'miss_distance'")
+    assert values(distances, "feed_date", *auditing.COUNTS) == [(DAY, 1, 1, 2), (NEXT_DAY, 0, 0, 0)]
+    written = spark.read.parquet((findings / "miss_distance.parquet").path)
+    assert values(written, "id", "miss_distance_kilometers", "missing_rows", "surplus_rows") == [
+        (1, 384400, 0, 1),
+        (2, 5, 1, 0),
+        (2, 384400, 0, 1),
+    ]

@@ -39,6 +39,12 @@ def test_bodies_are_parsed_by_a_single_operator(spark, small_data, explain, plan
     assert sum("from_json" in operator for operator in operators) == 1
 
 
+def test_counting_from_the_feed_shuffles_no_entries(spark, small_data, explain):
+    plan = explain(reports.busiest_days_from_feed(spark, small_data), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert shuffled and not any("entries" in columns for columns in shuffled)
+
+
 def test_a_ranking_reads_only_its_columns(spark, small_data, explain):
     plan = explain(reports.busiest_days(spark, small_data))
     assert "ReadSchema: struct<close_approach_date:timestamp_ntz>" in plan

@@ -75,6 +75,19 @@ def test_a_keyed_table_folds_its_changes_into_snapshots(spark, warehouse):
     assert values(keyed.read(), "key") == [1, 2, 3, 4, 5]
 
 
+def test_a_keyed_table_expires_only_the_old_versions_that_it_wrote(spark, warehouse):
+    def opened():
+        return KeyedTable(warehouse.folder("keyed"), record(key=BIGINT), ["key"])
+
+    opened().write_snapshot(frame(spark, "key bigint", [(0,)]))
+    keyed = opened()
+    for key in range(1, 5):
+        keyed.merge(frame(spark, "key bigint", [(key,)]))
+
+    assert [int(name.split("-")[0]) for name in keyed.folder.children()] == [1, 4, 5]
+    assert values(keyed.read(), "key") == [0, 1, 2, 3, 4]
+
+
 def test_a_revised_approach_moves_out_of_its_old_day_once(spark, warehouse):
     stale = {"id": 1, "name": "old", "close_approach_date": NOON}
     warehouse.append({"space_objects": objects(spark, stale, stale)})
@@ -120,15 +133,31 @@ def test_the_sql_catalog_is_typed_and_can_be_set_up_again(spark, warehouse):
         catalog.fill({"space_objects": objects(spark, {"id": 1})})
     warehouse.append({"space_objects": objects(spark, {"id": 2, "feed_date": NEXT_DAY})})
     catalog.declare()
-    catalog.register_views()
+    catalog.store_views()
 
     insert = f"INSERT INTO {catalog.database}.space_objects (id, name, feed_date) VALUES (?, ?, ?)"
     with pytest.raises(PySparkException, match="EXCEED_LIMIT_LENGTH"):
         spark.sql(insert, [3, "x" * 51, DAY])
     with pytest.raises(AnalysisException, match="CANNOT_SAFELY_CAST"):
         spark.sql(insert, ["three", "x", DAY])
-    assert values(spark.sql("SELECT * FROM space_objects_links"), "id") == [1, 2]
-    assert spark.sql("SELECT * FROM estimated_size_range").isEmpty()
+    assert values(spark.table(f"{catalog.database}.space_objects_links"), "id") == [1, 2]
+    assert spark.table(f"{catalog.database}.estimated_size_range").isEmpty()
+
+
+def test_the_stored_size_view_follows_a_crowded_object(spark, warehouse):
+    catalog = SqlCatalog(warehouse, f"test_{uuid.uuid4().hex}")
+    rows = [{"id": 1, "name": str(n), "estimated_diameter_min_km": n} for n in range(501)]
+    sizes = table(spark, "estimated_size", *[row | {"feed_date": DAY} for row in rows])
+    history = {"space_objects": objects(spark, *rows), "estimated_size": sizes}
+    catalog.set_up(history)
+
+    warehouse.append({"space_objects": objects(spark, {"id": 1, "name": "later"})})
+    catalog.set_up(history)
+
+    view = spark.newSession().table(f"{catalog.database}.estimated_size_range")
+    assert values(view.groupBy("name").count(), "count") == [501] * 502
+    with pytest.raises(ValueError, match="already belongs"):
+        replace(catalog, warehouse=replace(warehouse, path=f"{warehouse.path}-other")).declare()
 
 
 def test_csv_keeps_every_text_and_never_replaces_a_folder(spark, tmp_path):
