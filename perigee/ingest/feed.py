@@ -63,7 +63,7 @@ def current_entries(responses: DataFrame) -> DataFrame:
     """The entries of every page's current response, which is chosen on the key columns alone."""
     good = stage(good_responses(responses).withColumn("serial", F.monotonically_increasing_id()))
     current = current_responses(good.select(*RESPONSE_COLUMNS, "serial"))
-    return explode_entries(narrow_to_keys(good, stage(current.select("serial"))).drop("serial"))
+    return explode_entries(narrow_to_keys(good, current.select("serial")).drop("serial"))
 
 
 def _decode(responses: DataFrame, days: Column) -> DataFrame:

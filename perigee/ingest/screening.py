@@ -64,8 +64,7 @@ def list_approaches(decoded: DataFrame, batch_id: int = 0) -> DataFrame:
     A response that is rejected or lists nothing travels along as a single row without an entry.
     The `response` column tells responses apart, even one that was landed twice.
     """
-    serial = F.monotonically_increasing_id().alias("serial")
-    response = F.struct(F.lit(batch_id).cast("long").alias("batch_id"), serial)
+    response = F.concat_ws("-", F.lit(batch_id), F.monotonically_increasing_id())
     numbered = decoded.withColumn("response", response).withColumnRenamed("reason", "verdict")
     return judged_approaches(explode_entries(numbered, keep_empty=True))
 
@@ -77,7 +76,7 @@ def keep_current(rows: DataFrame) -> DataFrame:
     """
     versions = rows.select(*RESPONSE_COLUMNS, "response")
     current = latest_per_key(versions, PAGE_KEY, [*FETCH_ORDER, "response"])
-    return narrow_to_keys(rows, stage(current.select("response")))
+    return narrow_to_keys(rows, current.select("response"))
 
 
 @dataclass(frozen=True)

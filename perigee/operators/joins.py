@@ -19,6 +19,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from perigee.functions.sql import quoted
 from perigee.operators.frames import stack_tables
 from perigee.operators.skew import hot_key_test, shuffle_partitions
 from perigee.runtime.scratch import stage
@@ -27,6 +28,7 @@ from perigee.runtime.scratch import stage
 BROADCAST_ROWS = 1_000_000
 # The most that rows with texts or lists may take up in a broadcast, measured as JSON.
 BROADCAST_BYTES = 32 << 20
+LISTED_KEYS = 500
 ROWS_PER_BLOCK = 500
 MAX_CROWDED_KEYS = 100_000
 
@@ -75,8 +77,20 @@ def _has_fixed_width(kind: DataType) -> bool:
 
 
 def narrow_to_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose key is in `wanted`, a table of distinct keys of any length."""
-    return sized_lookup(rows, wanted, wanted.columns, "left_semi")
+    """The rows whose key is in `wanted`, a table of distinct keys of any length.
+
+    A short list becomes a filter, which can reach the scan and costs later actions no broadcast.
+    """
+    most_listed = min(LISTED_KEYS, BROADCAST_ROWS)
+    as_text = [F.col(key).cast("string") for key in wanted.columns]
+    listed = wanted.dropna().select(as_text).take(most_listed + 1)
+    if len(listed) > most_listed:
+        return sized_lookup(rows, stage(wanted), wanted.columns, "left_semi")
+
+    types = [kind for _, kind in wanted.dtypes]
+    values = [", ".join(map("CAST({} AS {})".format, map(quoted, key), types)) for key in listed]
+    condition = f"({', '.join(wanted.columns)}) IN (({'), ('.join(values)}))"
+    return rows.where(condition if listed else "false")
 
 
 def join_many_to_many(

@@ -11,7 +11,17 @@ from perigee.operators.frames import stack_tables
 from perigee.operators.joins import narrow_to_keys
 from perigee.runtime.scratch import stage
 from perigee.runtime.session import run_together
-from perigee.schemas import BIGINT, BOOLEAN, DATE, RAW_TABLES, RISK_FIELDS, RISK_FLAG, TIME, record
+from perigee.schemas import (
+    BIGINT,
+    BOOLEAN,
+    DATE,
+    RAW_TABLES,
+    RISK_FIELDS,
+    RISK_FLAG,
+    TEXT,
+    TIME,
+    record,
+)
 from perigee.streaming.runner import StreamRunner
 from perigee.warehouse.keyed import KeyedTable
 from perigee.warehouse.partitioned import PartitionedTable, distinct_values
@@ -22,7 +32,7 @@ _FLAGGED = record(
     page_id=BIGINT,
     fetched_at=TIME,
     fetch_id=BIGINT,
-    response=record(batch_id=BIGINT, serial=BIGINT),
+    response=TEXT,
     id=BIGINT,
     close_approach_date=TIME,
     is_sentry_object=BOOLEAN,
