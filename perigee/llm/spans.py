@@ -10,18 +10,37 @@ from perigee.runtime.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 
-def merged(spans: Column) -> Column:
-    """The fewest spans that cover the same places, in order."""
+def outermost(spans: Column) -> Column:
+    """The `opening` and `closing` span of each stretch that is covered without a gap, in order."""
+
+    def ordered_by(edge: str) -> Column:
+        keyed = F.transform(spans, lambda span: F.struct(span[edge].alias("at"), span.alias("of")))
+        return F.sort_array(keyed).alias(edge)
+
+    def is_gap(end: Column, start: Column) -> Column:
+        return F.coalesce(start["at"] > end["at"], F.lit(True))
+
+    def paired(start: Column, end: Column) -> Column:
+        return F.struct(start["of"].alias("opening"), end["of"].alias("closing"))
 
     # With starts and ends sorted separately, a gap lies wherever a start passes the end before it.
     def close_at_gaps(edges: Column) -> Column:
-        starts, ends = edges["starts"], edges["ends"]
-        opening = F.filter(starts, lambda at, i: F.coalesce(at > F.get(ends, i - 1), F.lit(True)))
-        closing = F.filter(ends, lambda at, i: F.coalesce(F.get(starts, i + 1) > at, F.lit(True)))
-        return F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+        starts, ends = edges["start"], edges["end"]
+        opening = F.filter(starts, lambda start, i: is_gap(F.get(ends, i - 1), start))
+        closing = F.filter(ends, lambda end, i: is_gap(end, F.get(starts, i + 1)))
+        return F.zip_with(opening, closing, paired)
+
+    return using(F.struct(ordered_by("start"), ordered_by("end")), close_at_gaps)
+
+
+def merged(spans: Column) -> Column:
+    """The fewest spans that cover the same places, in order."""
+
+    def joined(pair: Column) -> Column:
+        start, end = pair["opening"]["start"], pair["closing"]["end"]
+        return F.struct(start.alias("start"), end.alias("end"))
 
-    edges = F.sort_array(spans["start"]).alias("starts"), F.sort_array(spans["end"]).alias("ends")
-    return using(F.struct(*edges), close_at_gaps)
+    return F.transform(outermost(spans), joined)
 
 
 def total_length(spans: Column) -> Column:

@@ -4,10 +4,12 @@ Units are normalised and digested, digests are grouped over the whole corpus, an
 but the earliest is cut out at its original offsets. Lines or paragraphs alone would miss a passage
 that was pasted into the middle of one. So there is a second kind of unit, a fixed number of words
 from a start that the words themselves choose, and that falls alike in every copy of a passage.
+Those runs stop short of the passage's ends, so a second pass takes every run around each cut.
 """
 
 import re
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +38,7 @@ class Units:
 
     Every stretch between `separator`s with `min_words` words or more is a unit. So are enough runs
     of `min_words` words that any passage of `passage_words` words contains one, and that at most
-    `passage_words - min_words` words at either end of it lie in none. None leaves those runs out.
+    `margin_words` at either end of it lie in none. None leaves those runs out.
     """
 
     separator: bytes = LINES
@@ -47,22 +49,27 @@ class Units:
         if not 0 < self.min_words <= (self.passage_words or self.min_words):
             raise ValueError("min_words must lie between 1 and passage_words")
 
+    @property
+    def margin_words(self) -> int:
+        """How far a repeated passage can reach beyond its outermost unit."""
+        return (self.passage_words or self.min_words) - self.min_words
+
     def digest(self, texts: list[bytes]) -> pa.Array:
         """For each text, its units: two halves of a digest, and a span of code points."""
-        words = Words([text.lower() for text in texts], NON_SPACE)
-        ranges = np.concatenate([self._stretches(words), self._runs(words)])
-        packed = np.sort(ranges[:, 0] << 32 | ranges[:, 1])
-        packed = packed[starts_of_runs(packed)]
-        first, stop = packed >> 32, packed & 0xFFFFFFFF
-
-        hashes, parts = words.hashes.data, map(slice, first.tolist(), stop.tolist())
-        digests = b"".join([xxhash.xxh3_128_digest(hashes[part]) for part in parts])
-        high, low = np.frombuffer(digests, "<i8").reshape(-1, 2).T
-        places = words.text_starts[words.text_of[first]], words.starts[first], words.ends[stop - 1]
-        origin, start, end = _code_points(words.data, *places)
-        fields = [high, low, (start - origin).astype(np.int32), (end - origin).astype(np.int32)]
-        units = pa.StructArray.from_arrays(fields, ["high", "low", "start", "end"])
-        return pa.ListArray.from_arrays(np.searchsorted(first, words.first).astype(np.int32), units)
+        words = _words(texts)
+        return _digest(words, np.concatenate([self._stretches(words), self._runs(words)]))
+
+    def digest_margins(self, texts: list[bytes], edges: list[list[int]]) -> pa.Array:
+        """As `digest`, for all runs that reach up to `margin_words` past those edges of units."""
+        words = _words(texts)
+        origin, starts, ends = _code_points(words.data, words.text_starts, words.starts, words.ends)
+        text = np.repeat(np.arange(len(texts)), list(map(len, edges)))[:, None]
+        edge = origin[text] + np.fromiter(chain.from_iterable(edges), np.int64)[:, None]
+        word, reach = np.searchsorted(ends, edge), np.arange(1, self.margin_words + 1)
+        first = np.where(starts[word] == edge, word - reach, word + reach + 1 - self.min_words)
+        stop = first + self.min_words
+        inside = (first >= words.first[text]) & (stop <= words.first[text + 1])
+        return _digest(words, np.column_stack([first[inside], stop[inside]]))
 
     def _stretches(self, words: Words) -> np.ndarray:
         breaks = [match.start() for match in re.finditer(self.separator, words.data)]
@@ -80,6 +87,26 @@ class Units:
         return np.column_stack([starts, starts + self.min_words])
 
 
+def _words(texts: list[bytes]) -> Words:
+    return Words([text.lower() for text in texts], NON_SPACE)
+
+
+def _digest(words: Words, ranges: np.ndarray) -> pa.Array:
+    """Make a unit of each distinct range of word numbers, and list the units by text."""
+    packed = np.sort(ranges[:, 0] << 32 | ranges[:, 1])
+    packed = packed[starts_of_runs(packed)]
+    first, stop = packed >> 32, packed & 0xFFFFFFFF
+
+    hashes, parts = words.hashes.data, map(slice, first.tolist(), stop.tolist())
+    digests = b"".join([xxhash.xxh3_128_digest(hashes[part]) for part in parts])
+    high, low = np.frombuffer(digests, "<i8").reshape(-1, 2).T
+    places = words.text_starts[words.text_of[first]], words.starts[first], words.ends[stop - 1]
+    origin, start, end = _code_points(words.data, *places)
+    fields = [high, low, (start - origin).astype(np.int32), (end - origin).astype(np.int32)]
+    units = pa.StructArray.from_arrays(fields, ["high", "low", "start", "end"])
+    return pa.ListArray.from_arrays(np.searchsorted(first, words.first).astype(np.int32), units)
+
+
 def _code_points(data: bytes, *offsets: np.ndarray) -> list[np.ndarray]:
     continuations = np.flatnonzero(np.frombuffer(data, np.uint8) >> 6 == 2)
     return [places - np.searchsorted(continuations, places) for places in offsets]
@@ -94,33 +121,55 @@ def remove_repeats(
     nulls first. Repeats inside one document go too. Rows with equal id and text are one document
     and get the same result. A null text becomes empty, and a text without units stays whole.
     """
-    occurrences = stage(
-        docs.select(
-            (F.lit(0) if rank is None else rank).alias("rank"),
-            document_key(),
-            over_texts(units.digest, _UNITS).alias("units"),
-        )
-    ).select("rank", "document.*", F.inline("units"))
-
-    removed = (
-        _later_occurrences(occurrences)
-        .groupBy(F.struct("doc_id", "text_hash").alias("document"))
-        .agg(spans.merged(F.collect_set(F.struct("start", "end"))).alias("removed_spans"))
-    )
+    ranked = docs.select((F.lit(0) if rank is None else rank).alias("rank"), "doc_id", "text")
+    repeats = _later_occurrences(ranked, over_texts(units.digest, _UNITS))
+    if units.margin_words:
+        repeats = _with_margins(repeats, ranked, units)
+
+    merged = spans.merged(F.collect_set(F.struct("start", "end"))).alias("removed_spans")
     return (
-        attach(docs, document_key(), stage(removed))
+        attach(docs, document_key(), stage(repeats.groupBy("document").agg(merged)))
         .withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
         .withColumn("kept_text", spans.text_without(F.col("removed_spans")))
     )
 
 
-def _later_occurrences(occurrences: DataFrame) -> DataFrame:
-    """All but the earliest occurrence of each digest, in one shuffle.
+def _with_margins(repeats: DataFrame, ranked: DataFrame, units: Units) -> DataFrame:
+    """The stretches that `repeats` cover, and the repeated runs that reach beyond their edges.
+
+    Runs are taken at each edge, and at the same edge of the occurrence that stays.
+    """
+    outermost = spans.outermost(F.collect_set(F.struct("start", "end", "first"))).alias("of")
+    stretches = stage(repeats.groupBy("document").agg(outermost).select("document", F.inline("of")))
+    places = [
+        ("document", "opening.start"),
+        ("document", "closing.end"),
+        ("opening.first.document", "opening.first.start"),
+        ("closing.first.document", "closing.first.end"),
+    ]
+    edges = (
+        stretches.select(F.stack(F.lit(len(places)), *chain(*places)).alias("document", "edge"))
+        .groupBy("document")
+        .agg(F.collect_set("edge").alias("edges"))
+    )
+    margins = _later_occurrences(
+        attach(ranked, document_key(), stage(edges), "inner"),
+        over_texts(units.digest_margins, _UNITS, F.col("edges")),
+    )
+    return margins.drop("first").union(stretches.select("document", "opening.start", "closing.end"))
+
+
+def _later_occurrences(ranked: DataFrame, units: Column) -> DataFrame:
+    """The `document`, `start` and `end` of each unit but the `first` of its digest, in one shuffle.
 
     The few digests that would crowd a task are not shuffled at all: their earliest occurrence is
     aggregated map-side and broadcast.
     """
-    digest, place = ["high", "low"], F.struct("doc_id", "text_hash", "start")
+    digested = stage(ranked.select("rank", document_key(), units.alias("units")))
+    occurrences = digested.select("rank", "document.*", F.inline("units"))
+    digest, document = ["high", "low"], F.struct("doc_id", "text_hash").alias("document")
+    place = F.struct(document, "start", "end")
+
     is_hot = hot_key_test(occurrences, digest)
     calm = occurrences if is_hot is None else occurrences.where(~is_hot)
     in_order = Window.partitionBy(*digest).orderBy("rank", "doc_id", "text_hash", "start")
@@ -130,4 +179,4 @@ def _later_occurrences(occurrences: DataFrame) -> DataFrame:
         hot = occurrences.where(is_hot)
         firsts = hot.groupBy(*digest).agg(F.min_by(place, F.struct("rank", place)).alias("first"))
         compared = compared.unionByName(hot.join(F.broadcast(firsts), digest))
-    return compared.where(place != F.col("first"))
+    return compared.where(place != F.col("first")).select(document, "start", "end", "first")

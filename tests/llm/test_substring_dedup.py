@@ -30,11 +30,20 @@ def test_pasted_passages_are_caught_and_only_repeated_words_go(spark):
             seen_short.add(window)
         assert gone <= repeated
         for i, window in enumerate(windows(row.text, 50)):
-            assert window not in seen_long or len(gone & set(range(i, i + 50))) >= 32
+            assert window not in seen_long or gone >= set(range(i, i + 50))
             seen_long.add(window)
         assert bool(gone) == (4 <= row.doc_id < 60 or row.doc_id == 70)
 
 
+def test_only_the_changed_word_of_a_near_copy_is_left(spark):
+    words = prose(1, 200).split()
+    places = range(60, 140, 7)
+    edited = [(at, " ".join([*words[:at], f"né{at}", *words[at + 1 :]])) for at in places]
+    cleaned = remove_repeats(documents(spark, [(0, " ".join(words)), *edited]))
+    expected = {0: " ".join(words)} | {at: f" né{at} " for at in places}
+    assert dict(cleaned.select("doc_id", "kept_text").collect()) == expected
+
+
 def test_paragraphs_are_normalised_and_the_best_rank_keeps_its_own(spark):
     rows = [(1, "é first\n\nONE two\nthree\n\nso short", 2), (2, "one  Two three\n \nso short", 1)]
     units = Units(PARAGRAPHS, min_words=3, passage_words=None)
