@@ -2,7 +2,7 @@
 
 Every window of words is represented by the least hash of its k-grams, so a document that holds a
 benchmark window is certain to hold its fingerprint. Fingerprints of both sides are joined, and each
-hit is extended to the whole window and compared word by word. A bit filter of bounded size keeps
+hit is extended to the whole window and matched on its words. A bit filter of bounded size keeps
 nearly all fingerprints of clean text out of the join; it lets too many through, never too few.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from perigee.llm import spans
 from perigee.llm.documents import attach, document_key
 from perigee.llm.texts import LETTERS_AND_DIGITS, Words, over_texts, starts_of_runs
-from perigee.operators.joins import join_many_to_many
+from perigee.operators.joins import join_many_to_many, sized_lookup
 from perigee.runtime.scratch import stage
 from perigee.runtime.session import ship_with_tasks
 
@@ -90,6 +90,27 @@ def _passes(fingerprints: np.ndarray, cells: np.ndarray) -> np.ndarray:
     return (cells[(fingerprints >> 6) % len(cells)] >> (fingerprints & 63)) & 1 == 1
 
 
+def _extend(seeds: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each `document`'s distinct `phrase`s that stand where a window would, with their `spans`.
+
+    However many windows share a fingerprint, it has only a few possible places in them. A seed is
+    extended once for each, so a stock phrase never pairs all its documents with all its items.
+    """
+    shape = F.struct("lead", F.size("words").alias("length"))
+    shapes = stage(windows.groupBy("fingerprint").agg(F.collect_set(shape).alias("shapes")))
+    start = F.col("position") - F.col("lead")
+    skipped = start - F.col("origin")
+    span = F.struct(start.alias("start"), (start + F.col("length")).alias("end"))
+    phrase = F.array_join(F.slice("context", skipped + 1, "length"), " ").alias("phrase")
+    return (
+        sized_lookup(seeds, shapes, ["fingerprint"])
+        .select("*", F.inline("shapes"))
+        .where(skipped.between(0, F.size("context") - F.col("length")))
+        .groupBy("document", phrase)
+        .agg(F.collect_set(span).alias("spans"))
+    )
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, method: Winnowing = Winnowing()
 ) -> DataFrame:
@@ -109,17 +130,14 @@ def find_contamination(
     find_seeds = partial(method.seeds, lengths=lengths, bit_filter=bit_filter)
     scan = over_texts(find_seeds, f"struct<n_words: long, seeds: {_SEEDS}>")
     scanned = stage(docs.select(document_key(), scan.alias("of")).select("document", "of.*"))
-    seeds = scanned.select("document", F.inline("seeds"))
+    candidates = stage(_extend(scanned.select("document", F.inline("seeds")), windows))
 
-    start = F.col("position") - F.col("lead")
-    extended = F.slice("context", start - F.col("origin") + 1, F.size("words"))
-    span = F.struct(start.alias("start"), (start + F.size("words")).alias("end"))
+    phrases = windows.select(F.array_join("words", " ").alias("phrase"), "item")
     hits = (
-        join_many_to_many([seeds, windows], "fingerprint")
-        .where(F.when(start >= F.col("origin"), extended == F.col("words")))
+        join_many_to_many([candidates, phrases], "phrase")
         .groupBy("document")
         .agg(
-            spans.merged(F.collect_set(span)).alias("hit_spans"),
+            spans.merged(F.flatten(F.collect_set("spans"))).alias("hit_spans"),
             F.sort_array(F.collect_set("item")).alias("items"),
         )
     )

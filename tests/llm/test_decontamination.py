@@ -62,3 +62,12 @@ def test_only_documents_with_a_whole_window_go(spark):
     docs = with_clashes(documents(spark, clean + leaks + [(None, " ".join(item))]))
     kept = drop_contaminated(docs, spark.createDataFrame([(1, " ".join(item))], ITEMS))
     assert bag(kept) == bag(with_clashes(documents(spark, clean)))
+
+
+def test_a_stock_phrase_hits_only_together_with_an_items_own_words(spark):
+    stock = "which one of the following statements is true about"
+    items = [(i, f"{stock} topic{i}") for i in range(2000)]
+    rows = [(i, f"so {stock} topic{i}") for i in range(1990, 4000)]
+    report = find_contamination(documents(spark, rows), spark.createDataFrame(items, ITEMS))
+    hit = {row.doc_id: (row.n_hit, row["items"]) for row in report.where("n_hit > 0").collect()}
+    assert hit == {i: (10, [str(i)]) for i in range(1990, 2000)}
