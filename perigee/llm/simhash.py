@@ -7,8 +7,9 @@ dealt into d + m groups they agree on some m whole groups, and so share a cell o
 those. The range join looks only inside cells, and checks what passes the bound bit by bit.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import combinations, count, islice, repeat
 
@@ -71,6 +72,19 @@ class GridJoin:
         if self.max_distance + self.matched_groups > 64 // self.segment_bits:
             raise ValueError("there must be a segment for each of max_distance + matched_groups")
 
+    def sized_for(self, n_fingerprints: int) -> "GridJoin":
+        """The same search, with more `matched_groups` if that shuffles fewer rows at this size."""
+        n_segments = 64 // self.segment_bits
+        chance_of_equal = math.comb(2 * self.segment_bits, self.segment_bits) / 4**self.segment_bits
+
+        def copies_per_row(matched: int) -> float:
+            n_groups = self.max_distance + matched
+            cell_rows = n_fingerprints * chance_of_equal ** (n_segments * matched / n_groups)
+            return math.comb(n_groups, matched) * (1 + cell_rows / self.block_rows)
+
+        choices = range(self.matched_groups, n_segments - self.max_distance + 1)
+        return replace(self, matched_groups=min(choices, key=copies_per_row))
+
     def embed(self, fingerprint: Column) -> Column:
         """The bit count of each segment, written in unary in the segment's own place.
 
@@ -201,7 +215,8 @@ def drop_near_duplicates(
 def _grouped(docs: DataFrame, shingle_words: int, search: GridJoin) -> DataFrame:
     rows = stage(docs.select(document_key(), fingerprint(shingle_words).alias("fingerprint")))
     distinct = stage(rows.groupBy("fingerprint").agg(F.min("document.doc_id").alias("first_id")))
-    components = connected_components(search.links(distinct)).toDF("fingerprint", "component")
+    links = search.sized_for(distinct.count()).links(distinct)
+    components = connected_components(links).toDF("fingerprint", "component")
 
     linked = stage(distinct.join(components, "fingerprint"))
     smallest = stage(linked.groupBy("component").agg(F.min("first_id").alias("component_id")))

@@ -87,3 +87,8 @@ def test_exactly_one_row_of_each_group_stays(spark, corpus):
     keepers = {row for row, first in zip(rows, smallest) if row[0] == first}
     kept = drop_near_duplicates(with_clashes(documents(spark, rows)))
     assert bag(kept) == bag(with_clashes(documents(spark, keepers)))
+
+
+def test_larger_corpora_get_finer_grids():
+    sizes = [0, 10**8, 2 * 10**10, 10**12]
+    assert [GridJoin().sized_for(size).matched_groups for size in sizes] == [3, 3, 4, 7]
