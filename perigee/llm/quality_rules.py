@@ -56,7 +56,7 @@ RULES = (
 
 
 def measure(docs: DataFrame, stratum: Column) -> DataFrame:
-    """One row per input row with `doc_id`, `stratum`, the counts that rules use and `base_failed`.
+    """One row per input row: `doc_id`, `stratum`, `text_hash`, all counts and `base_failed`.
 
     Words lie between ASCII white space; a null text has none. `n_dup_lines` counts lines with a
     word that equal an earlier line, and `n_repeat_words` the words in windows that occur twice or
@@ -81,7 +81,8 @@ def measure(docs: DataFrame, stratum: Column) -> DataFrame:
     # A generator keeps the optimizer from copying these counts into the expressions that use them.
     record = F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    return split.select("doc_id", "stratum", F.inline(F.array(record))).withColumn(
+    text_hash = F.xxhash64(text).alias("text_hash")
+    return split.select("doc_id", "stratum", text_hash, F.inline(F.array(record))).withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive
     )
 
@@ -135,13 +136,15 @@ def calibrate(
 
     With that `confidence`, the cutoffs of all strata at once reject at most `max_false_rejection`
     of the good documents that pass the base rules, if the labelled ones are an independent sample.
+    Copies of a text are no further evidence, so they count once in each stratum.
+
     The candidates are all rules together and all but any one. Of those certified, the one with the
     fewest errors on the labels wins; ties go to more rules, then to the stricter one. A stratum
     with too few labels to certify any has no row. The other columns hold the evidence.
     """
     rule_sets = [list(rules), *([r for r in rules if r != left_out] for left_out in rules)]
     holdout = with_label(measured.where(~F.col("base_failed")), labels, "quality")
-    candidates = stage(_count_rejections(holdout, rule_sets))
+    candidates = stage(_count_rejections(holdout.drop("doc_id").distinct(), rule_sets))
     n_strata = candidates.where((F.col("rule_set") == 0) & (F.col("step") == 0)).count()
     level = (1 - confidence) / (max(n_strata, 1) * len(rule_sets))
 

@@ -77,3 +77,10 @@ def test_more_strata_need_more_evidence_each(spark):
     labels = spark.range(200).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
     assert calibrate(measured.where("doc_id < 100"), labels).count() == 1
     assert calibrate(measured, labels).count() == 0
+
+
+def test_copies_of_a_few_good_texts_certify_nothing(spark):
+    rows = [(i, prose(i % 10, 30)) for i in range(300)]
+    measured = stage(measure(documents(spark, rows), F.lit("all")))
+    labels = spark.range(300).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    assert calibrate(measured, labels).count() == 0
