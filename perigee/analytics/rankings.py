@@ -9,18 +9,17 @@ a very common value between tasks.
 """
 
 import math
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from perigee.analytics.views import size_label
 from perigee.functions.labels import bomb_equivalent, danger_label
 from perigee.ingest.approaches import check_approaches
 from perigee.ingest.feed import RESPONSE_COLUMNS, explode_entries, good_responses
+from perigee.operators.frames import stack_tables
 from perigee.operators.joins import join_many_to_many
 from perigee.runtime.scratch import stage
-from perigee.runtime.session import run_together
 from perigee.schemas import FETCH_ORDER, HAZARD_FLAG, PAGE_KEY
 
 
@@ -79,26 +78,25 @@ def largest_objects(space_objects: DataFrame, estimated_size: DataFrame) -> Data
     of how often each of their values occurs.
     """
     diameter, label = "estimated_diameter_max_km", "estimated_diameter_km"
-    names = _occurrences(space_objects, "name")
-    sizes = _occurrences(estimated_size, diameter, size_label("estimated_size_km").alias(label))
-    names, sizes = run_together(names.sparkSession, [partial(stage, names), partial(stage, sizes)])
+    labelled = estimated_size.withColumn(label, size_label("estimated_size_km"))
     factors = {
-        "name_rows": names.groupBy("id", "name"),
-        "object_rows": names.groupBy("id"),
-        "label_rows": sizes.groupBy("id", label),
-        "diameter_rows": sizes.groupBy("id", diameter),
+        "name_rows": space_objects.select("id", "name"),
+        "object_rows": space_objects.select("id"),
+        "label_rows": labelled.select("id", label),
+        "diameter_rows": estimated_size.select("id", diameter),
     }
-    counts = [grouped.agg(F.sum("count").alias(name)) for name, grouped in factors.items()]
+    values = stack_tables(factors, "factor").where("id IS NOT NULL")
+    occurrences = stage(values.groupBy(values.columns).count())
+    counts = [
+        occurrences.where(F.col("factor") == name).select(*rows.columns, F.col("count").alias(name))
+        for name, rows in factors.items()
+    ]
     combined = join_many_to_many(counts, "id")
     copies = math.prod(F.col(name).cast("decimal(38,0)") for name in factors)
     counted = combined.groupBy("name", label, diameter).agg(F.sum(copies).alias("copies"))
     return counted.orderBy(F.desc_nulls_last(diameter), "name", label)
 
 
-def _occurrences(rows: DataFrame, *values: Column | str) -> DataFrame:
-    return rows.where("id IS NOT NULL").groupBy("id", *values).count()
-
-
 def impact_energy(space_objects: DataFrame, sentry_object: DataFrame) -> DataFrame:
     """Objects on the risk list by the energy of an impact, highest first."""
     danger = danger_label(F.col(HAZARD_FLAG)).alias("is_dangerous")

@@ -5,10 +5,10 @@ staged tables.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -103,10 +103,15 @@ def join_many_to_many(
     both sides, and every pair of blocks is joined on its own.
     """
     sides = {f"_side_{number}": rows for number, rows in enumerate(tables)}
-    if not _crowded_keys(sides, key, rows_per_block).count():
+    multiplies = F.sum(math.prod(map(F.col, sides))) > F.sum(sum(map(F.col, sides)))
+    totals = _key_counts(sides, key).agg(F.bool_or(_is_crowded(sides, rows_per_block)), multiplies)
+    has_crowded_keys, output_outgrows_input = totals.first()
+    if has_crowded_keys:
+        return reduce(lambda left, right: _join_in_blocks(left, right, key, rows_per_block), tables)
+    if output_outgrows_input:
         # A broadcast would leave the many output rows to the few tasks that read the other side.
-        return reduce(lambda left, right: left.join(right.hint("merge"), key), tables)
-    return reduce(lambda left, right: _join_in_blocks(left, right, key, rows_per_block), tables)
+        tables = [rows.hint("merge") for rows in tables]
+    return reduce(lambda left, right: left.join(right, key), tables)
 
 
 def many_to_many_statement(left: str, right: str, key: str) -> str:
@@ -141,19 +146,24 @@ def many_to_many_statement(left: str, right: str, key: str) -> str:
         FROM left_cells JOIN right_cells USING ({key}, left_block, right_block)"""
 
 
-def _crowded_keys(sides: Mapping[str, DataFrame], key: str, rows_per_block: int) -> DataFrame:
-    """Keys that give more rows than one pair of blocks does, with each side's number of blocks."""
+def _key_counts(sides: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """Each key that is not null, with its number of rows on each side."""
     keys = stack_tables({side: rows.select(key) for side, rows in sides.items()}, "side")
-    counts = keys.dropna().groupBy(key).agg(
+    return keys.dropna().groupBy(key).agg(
         *[F.count_if(F.col("side") == side).cast("double").alias(side) for side in sides]
     )
-    work = math.prod(F.greatest(side, F.lit(1)) for side in sides)
-    blocks = {side: F.ceil(F.col(side) / rows_per_block) for side in sides}
-    return counts.where(work > rows_per_block**2).withColumns(blocks)
+
+
+def _is_crowded(sides: Iterable[str], rows_per_block: int) -> Column:
+    """Whether a key's counts give more rows than one pair of blocks does."""
+    return math.prod(F.greatest(side, F.lit(1)) for side in sides) > rows_per_block**2
 
 
 def _join_in_blocks(left: DataFrame, right: DataFrame, key: str, rows_per_block: int) -> DataFrame:
-    grid = stage(_crowded_keys({"_left": left, "_right": right}, key, rows_per_block))
+    sides = {"_left": left, "_right": right}
+    crowded_keys = _key_counts(sides, key).where(_is_crowded(sides, rows_per_block))
+    blocks = {side: F.ceil(F.col(side) / rows_per_block) for side in sides}
+    grid = stage(crowded_keys.withColumns(blocks))
     if grid.count() <= BROADCAST_ROWS:
         grid = F.broadcast(grid)
     calm = left.join(grid, key, "left_anti").join(right.join(grid, key, "left_anti"), key)
