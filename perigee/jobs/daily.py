@@ -10,12 +10,14 @@ from perigee.functions.links import mask_api_keys_in_json
 from perigee.ingest.approaches import flagged_entries
 from perigee.ingest.feed import decode_responses, is_good_response
 from perigee.ingest.risk import is_valid_lookup
-from perigee.ingest.screening import screen_pages
+from perigee.ingest.screening import Pages, screen_pages
 from perigee.jobs.loads import prepare_load
 from perigee.operators.frames import union_all
 from perigee.operators.joins import narrow_to_keys
+from perigee.operators.selection import latest_per_key
 from perigee.runtime.scratch import stage, staging_scope
-from perigee.schemas import PAGE_KEY
+from perigee.runtime.session import run_together
+from perigee.schemas import FETCH_ORDER, PAGE_KEY
 from perigee.sources.fetch import fetch, was_answered
 from perigee.sources.services import Service
 from perigee.warehouse.partitioned import distinct_values
@@ -49,7 +51,7 @@ def land_risk(
 ) -> None:
     """Ask once for each object that the entries flag, however often, and land the last answer."""
     ids = stage(flagged_entries(entries).select("id").distinct())
-    warehouse.risk_landing.append(fetch(ids, service, was_answered(), retry_delay_seconds))
+    _land_lookups(warehouse, ids, fetch(ids, service, was_answered(), retry_delay_seconds))
 
 
 @staging_scope()
@@ -105,18 +107,37 @@ def _fetch_and_load(
     A failed request therefore never displaces an earlier answer, nor the rows that came from it.
     """
     ask = partial(fetch, retry_delay_seconds=retry_delay_seconds, mask=mask_api_keys_in_json)
-    risk_landing = warehouse.risk_landing
 
     def look_up(ids: DataFrame) -> DataFrame:
-        lookups = [ask(ids, risk_service, is_valid_lookup())]
-        if risk_landing.folder.exists():
-            earlier = stage(narrow_to_keys(risk_landing.read(), ids))
-            lookups.append(earlier.where(is_valid_lookup()))
-        risk_landing.append(lookups[0])
-        return union_all(lookups)
+        return _land_lookups(warehouse, ids, ask(ids, risk_service, is_valid_lookup()))
+
+    def screen() -> Pages:
+        usable = [decode_responses(answers), decode_responses(landed).where("reason IS NULL")]
+        return screen_pages(union_all(usable))
 
     answers = ask(stage(pages), feed_service, is_good_response())
-    warehouse.table("feed_raw").append(answers)
-    usable = [decode_responses(answers), decode_responses(landed).where("reason IS NULL")]
-    load = prepare_load(warehouse, screen_pages(union_all(usable)), look_up)
+    land = partial(warehouse.table("feed_raw").append, answers)
+    _, screened = run_together(warehouse.spark, [land, screen])
+    load = prepare_load(warehouse, screened, look_up)
     warehouse.replace_days(load.days, load.tables)
+
+
+def _land_lookups(warehouse: Warehouse, ids: DataFrame, answers: DataFrame) -> DataFrame:
+    """Land the answers for `ids`, and return them with each id's latest valid one from before.
+
+    Those come from `latest_lookups`, which is built when there first is a history to consult. It
+    is updated before the answers land, so that a stop in between never leaves it behind them.
+    """
+    landing, latest = warehouse.risk_landing, warehouse.latest_lookups
+    lookups = answers
+    if landing.folder.exists():
+        if not latest.exists():
+            latest.write_snapshot(_latest_valid(landing.read()))
+        lookups = union_all([answers, stage(narrow_to_keys(latest.read(), ids))])
+        latest.upsert(_latest_valid(lookups))
+    landing.append(answers)
+    return lookups
+
+
+def _latest_valid(lookups: DataFrame) -> DataFrame:
+    return latest_per_key(lookups.where(is_valid_lookup()), ["id"], FETCH_ORDER)

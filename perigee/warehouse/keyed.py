@@ -29,6 +29,10 @@ class KeyedTable:
     # The folders that this object wrote, in one list for each snapshot.
     _written: list[list[TemporaryFolder]] = field(default_factory=lambda: [[]], init=False)
 
+    def exists(self) -> bool:
+        """Whether any write has been completed."""
+        return bool(self._live_versions())
+
     def read(self) -> DataFrame:
         """The current row of every key."""
         versions = [self._read_version(name) for name in self._live_versions()]

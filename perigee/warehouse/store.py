@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from perigee.schemas import (
     record,
 )
 from perigee.sources.datasets import Tables, table_folder
+from perigee.warehouse.keyed import KeyedTable
 from perigee.warehouse.partitioned import PartitionedTable
 
 # A day counts as loaded once this table has caught up with the others, so it is written last.
@@ -102,6 +103,11 @@ class Warehouse:
         schema = record(**_RISK_RESPONSE, **_FETCH_DETAILS)
         return PartitionedTable(self.folder("risk_raw"), schema, partition_by=())
 
+    @cached_property
+    def latest_lookups(self) -> KeyedTable:
+        """Each object's latest valid risk response, so that a run need not scan all landed ones."""
+        return KeyedTable(self.folder("latest_lookups"), RAW_TABLES["risk_raw"], ["id"])
+
     def quarantine(self, name: str) -> PartitionedTable:
         """One of the tables of rows that were set aside. Rejects are few, so split by month."""
         if name == WAITING_TABLE:

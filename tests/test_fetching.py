@@ -115,6 +115,19 @@ def test_a_rerun_with_failing_services_changes_no_table(spark, warehouse, tmp_pa
     assert stored_ids(warehouse) == dict.fromkeys(STORED_TABLES, [1, 2])
 
 
+def test_a_failed_lookup_falls_back_on_the_latest_valid_one(spark, warehouse, tmp_path):
+    answers = [(200, json.dumps({"summary": {"energy": energy}})) for energy in (5, 7, "much")]
+    web = ScriptedWeb(tmp_path, {f"{DAY}.0": [(200, feed_body([flagged(1)]))], "1": answers})
+    for _ in answers:
+        daily.land_risk(warehouse, table(spark, "feed_entries", delivery(1, flagged(1))), web.risk)
+    # A deliberately broken file, made up for the test: any scan of the history would fail on it.
+    Path(warehouse.risk_landing.folder.path, "broken.parquet").write_text("not a table")
+
+    daily.run_day(warehouse, DAY, web.feed, web.risk)
+
+    assert values(warehouse.table("sentry_object").read(), "id", "energy") == [(1, 7)]
+
+
 def test_masking_a_key_leaves_the_body_loadable(spark, warehouse, tmp_path):
     body = feed_body([entry(1, name='"api_key=made/up"')]).replace("made/up", "made\\/up")
     web = ScriptedWeb(tmp_path, {f"{DAY}.0": [(200, body)]})
