@@ -6,7 +6,18 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from perigee.plans import audits, reports
-from tests.builders import DAY, NEXT_DAY, NOON, approach, delivery, entry, response, write_dataset
+from tests.builders import (
+    DAY,
+    NEXT_DAY,
+    NOON,
+    approach,
+    delivery,
+    entry,
+    flagged,
+    response,
+    risk_response,
+    write_dataset,
+)
 
 
 @pytest.fixture
@@ -25,6 +36,10 @@ def stored(object_id, day=DAY, **columns) -> dict:
     return {"id": object_id, "feed_date": day} | columns
 
 
+def delivered(*entries: dict) -> list[dict]:
+    return [delivery(entry_id, listed) for entry_id, listed in enumerate(entries)]
+
+
 def test_the_peak_hour_excludes_its_end_passes_midnight_and_is_the_earliest(run):
     visits = [(1, 0), (1, 0), (2, 60), (3, 700), (4, 740), (5, 900), (None, 1)]
     rows = [stored(i, close_approach_date=after(minutes)) for i, minutes in visits] + [stored(6)]
@@ -139,3 +154,175 @@ def test_field_drift_follows_any_depth_and_skips_what_is_empty(run):
             (DAY, "deep" + ".in" * 7, 1, 3, False),
         ]
     )
+
+
+def test_a_days_closest_break_ties_by_time_then_id_after_revisions(run):
+    entries = delivered(
+        entry(1, approach(km=1.0)),
+        entry(1, approach(miss_distance=None)),
+        entry(2, approach(after(1))),
+        *[entry(object_id) for object_id in (5, 4, 3)],
+    )
+    assert run(reports.closest_per_day, feed_entries=entries) == Counter(
+        (DAY, rank, i, f"Rock {i}", NOON, 384400, 1) for rank, i in [(1, 3), (2, 4), (3, 5)]
+    )
+
+
+def test_equalling_a_record_sets_none_and_bodies_are_compared_exactly(run):
+    passes = [approach(after(minutes), km) for minutes, km in [(0, 9.0), (1, 9.0), (2, 4.0)]]
+    elsewhere = [approach(after(3), 20.0, orbiting_body="EARTH")]
+    elsewhere += [approach(after(4), 1.0, orbiting_body=None)]
+    entries = delivered(entry(1, *passes, *elsewhere), entry(2, approach(km=9.0)))
+    assert run(reports.closest_records, feed_entries=entries) == Counter(
+        [
+            ("Earth", NOON, 1, "Rock 1", 9, None, after(2)),
+            ("Earth", after(2), 1, "Rock 1", 4, 9, None),
+            ("EARTH", after(3), 1, "Rock 1", 20, None, None),
+        ]
+    )
+
+
+def test_the_trend_fills_empty_days_and_averages_only_over_its_own(run):
+    rows = [stored(i, close_approach_date=NOON) for i in (1, 1, None)] + [stored(3)]
+    late = {"close_approach_date": after(2 * 1440), "is_potentially_hazardous_asteroid": True}
+    rows += [stored(i, **late) for i in (1, 2, 2)]
+    assert run(reports.daily_trend, space_objects=rows) == Counter(
+        [(DAY, 3, 0, 1, 1, 3), (NEXT_DAY, 0, 0, 0, 1, 1.5), (date(2025, 1, 19), 3, 3, 1, 2, 2)]
+    )
+
+
+def test_a_visit_in_both_tables_counts_once_and_an_even_median_is_a_mean(run):
+    visits = [(1, 0), (1, 720), (2, 0), (2, 0), (None, 0), (None, 5)]
+    rows = [stored(i, close_approach_date=after(minutes)) for i, minutes in visits]
+    entries = delivered(entry(1, approach(after(720), orbiting_body="Mars"), approach(after(2880))))
+    assert run(reports.return_intervals, space_objects=rows, feed_entries=entries) == Counter(
+        [(1, 3, NOON, after(2880), 0.5, 1, 1.5)]
+    )
+
+
+def test_a_value_on_a_limit_is_in_the_upper_band_and_no_other_unit_stands_in(run):
+    on_limit = {"estimated_diameter": {"meters": {"estimated_diameter_max": "140"}}}
+    entries = delivered(
+        entry(1, approach(), approach(after(1)), **on_limit),
+        entry(2, is_potentially_hazardous_asteroid=True, **on_limit),
+        entry(3, approach(miss_distance={"kilometers": "5"}), estimated_diameter=None),
+    )
+    assert run(reports.size_distance_matrix, feed_entries=entries) == Counter(
+        [(2, 1, 3, 2, 1, 0.75), (-1, -1, 1, 1, 0, 0.25)]
+    )
+
+
+def test_equal_measures_share_a_rank_and_null_has_none(run):
+    entries = delivered(
+        entry(1, approach(km=5.0, speed=1.0)),
+        entry(2, approach(km=5.0, speed=2.0), estimated_diameter=None),
+        entry(3, approach(km=6.0, relative_velocity=None), size_km=3.0),
+    )
+    assert run(reports.approach_rankings, feed_entries=entries) == Counter(
+        [
+            (1, NOON, "Rock 1", 5, 3600, 0.2, 1, 2, 2),
+            (2, NOON, "Rock 2", 5, 7200, None, 1, 1, None),
+            (3, NOON, "Rock 3", 6, None, 3, 3, None, 1),
+        ]
+    )
+
+
+def test_an_assessment_as_old_as_the_entry_needs_no_refresh(run):
+    entries = 2 * delivered(*map(flagged, (1, " 01", 2, 3, 4, "x")), entry(5))
+    lookups = [
+        risk_response(1, 2, status=500),
+        risk_response(2, 3, fetched_at=after(-1)),
+        risk_response(3, 3, {"energy": "much"}),
+        risk_response(4, 4, fetched_at=NOON),
+    ]
+    assert run(reports.risk_refresh_list, feed_entries=entries, risk_raw=lookups) == Counter(
+        [
+            (1, 2, NOON, None, "never_asked"),
+            (2, 1, NOON, None, "no_valid_answer"),
+            (3, 1, NOON, after(-1), "stale"),
+        ]
+    )
+
+
+def test_an_entry_gets_one_whole_assessment_and_never_a_later_one(run):
+    lookups = [
+        risk_response(1, 1, {"ip": 0.5, "energy": 3}, fetched_at=NOON),
+        risk_response(2, 1, {"ip": 0.25}, fetched_at=NOON),
+        risk_response(3, 1, {"ip": 1}),
+        risk_response(4, 2, {"ip": 1}),
+    ]
+    entries = 2 * delivered(flagged(1), flagged(2), entry(1))
+    assert run(reports.risk_as_of_entry, feed_entries=entries, risk_raw=lookups) == Counter(
+        [(0, 1, NOON, 2, NOON, 0.25, None, None), (1, 2, NOON, *[None] * 5)]
+    )
+
+
+def test_risk_changes_compare_typed_values_and_never_divide_by_zero(run):
+    summaries = [{"ip": 0}, {"ip": "0e3", "note": 1}, {"ip": 0.25}, {"ip": "x"}, {"ip": 0.5}, {}]
+    lookups = [risk_response(fetch_id, 1, summary) for fetch_id, summary in enumerate(summaries)]
+    changes = run(reports.risk_changes, risk_raw=lookups).elements()
+    assert sorted((row[0], row[2], *row[-2:]) for row in changes) == [
+        (0, 1, None, None),
+        (2, 2, 0, None),
+        (4, 3, 0.25, 2),
+        (5, 4, 0.5, None),
+    ]
+
+
+def test_the_watchlist_covers_all_visits_of_objects_that_are_still_flagged(run):
+    entries = delivered(
+        flagged(1, approach(km=7.0)),
+        entry(1, approach(after(1), 7.0), name="(New)"),
+        flagged(2),
+        entry(2),
+        flagged(3),
+    )
+    lookups = [risk_response(i, i, {"ip": 0.5, "energy": 8}) for i in (1, 2)]
+    assert run(reports.risk_watchlist, feed_entries=entries, risk_raw=lookups) == Counter(
+        [(1, "New", 0.5, 8, None, 4, 2, 7, NOON)]
+    )
+
+
+def test_null_ids_match_nothing_and_the_smallest_id_is_the_worst_on_a_tie(run):
+    objects, sizes = (list(map(stored, ids)) for ids in ([1, 2, 2, 3, None], [1, 1, 2, None]))
+    unmatched = ["relative_velocity", "miss_distance", "sentry_object"]
+    assert run(audits.join_fanout, space_objects=objects, estimated_size=sizes) == Counter(
+        [("estimated_size", 2, 4, 2, 1, 1, 2)]
+        + [(name, 0, 0, 5, 0, None, None) for name in unmatched]
+    )
+
+
+def test_units_may_differ_by_a_hundredth_and_nulls_are_not_checked(run):
+    speeds = [(1, 1.0, 3635.0), (None, 1.0, 3637.0), (None, 1.0, 3637.0), (3, None, 5.0)]
+    rows = [
+        stored(i, relative_velocity_km_per_sec=base, relative_velocity_km_per_hour=hourly)
+        for i, base, hourly in speeds
+    ]
+    assert run(audits.unit_consistency, relative_velocity=rows) == Counter(
+        2 * [("relative_velocity", None, DAY, "relative_velocity_km_per_hour", 3637, 3600)]
+    )
+
+
+def test_a_day_loaded_twice_balances_but_orphans_and_missing_assessments_do_not(run):
+    details = [stored(1), stored(1), stored(2)]
+    tables = dict.fromkeys(["estimated_size", "relative_velocity", "miss_distance"], details)
+    tables["space_objects"] = [stored(1), stored(1), stored(2, is_sentry_object=True)]
+    assert run(audits.load_reconciliation, sentry_object=2 * [stored(None)], **tables) == Counter(
+        [(DAY, 2, 1, 1, 1, 1, 0, 1), (DAY, None, 0, 0, 0, 0, 2, 0)]
+    )
+
+
+def test_an_epoch_may_lie_anywhere_in_its_minute(run):
+    start = int(approach()["epoch_date_close_approach"])
+    epochs = [str(start + 59_999), str(start + 60_000), None, "soon"]
+    listed = [approach(epoch_date_close_approach=epoch) for epoch in epochs]
+    listed += [approach(close_approach_date="2025-1-17"), approach(after(720))]
+    entries = 2 * delivered(entry(1, *listed))
+    assert run(audits.approach_time_mismatches, feed_entries=entries) == Counter(
+        [
+            (0, 1, 1, NOON, False, True, False),
+            (0, 3, 1, NOON, False, True, False),
+            (0, 4, 1, NOON, True, False, False),
+            (0, 5, 1, after(720), False, False, True),
+        ]
+    )
