@@ -1,6 +1,7 @@
 """The reports and the pipeline, on sample, odd and empty folders of tables."""
 
 import zlib
+from functools import partial
 from hashlib import sha256
 
 import duckdb
@@ -8,7 +9,9 @@ import pytest
 
 import corpus_pipeline
 from perigee.llm import queries
+from perigee.operators import joins
 from perigee.runtime.scratch import stage
+from perigee.runtime.session import default_settings, run_together
 from tests.llm.corpora import bag, junk, odd_rows, prose, with_clashes, write_tables
 
 REPORTS = [
@@ -56,6 +59,22 @@ def test_held_out_accuracy(spark, medium_data, report, label, folds, fold, least
     assert right >= least_accuracy * len(judged)
 
 
+def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(
+    spark, small_data, monkeypatch
+):
+    def printed(row) -> str:
+        return str([round(value, 6) if isinstance(value, float) else value for value in row])
+
+    def rows_of(report) -> list[str]:
+        return sorted(map(printed, report(spark, small_data).collect()))
+
+    runs = [partial(rows_of, report) for report in [*REPORTS, corpus_pipeline.run]]
+    expected = run_together(spark, runs)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert run_together(spark, runs) == expected
+
+
 def test_the_digest_covers_only_certain_kinds(spark, tmp_path):
     # The address and the number are made up for the test.
     folder = write_tables(tmp_path, [(1, "é a@b.org 219-09-9999")])
