@@ -28,6 +28,9 @@ from perigee.runtime.scratch import stage
 BROADCAST_ROWS = 1_000_000
 # The most that rows with texts or lists may take up in a broadcast, measured as JSON.
 BROADCAST_BYTES = 32 << 20
+# A Bloom filter has at most this many 64-bit cells. With more keys in each, it stops too few rows.
+FILTER_CELLS = 1_000_000
+MAX_KEYS_PER_CELL = 32
 LISTED_KEYS = 500
 ROWS_PER_BLOCK = 500
 MAX_CROWDED_KEYS = 100_000
@@ -41,8 +44,12 @@ def lookup(
     Facts with a hot key stay where they are and get their few dimension rows by broadcast. The
     others take an ordinary join. `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
-    keys = list(keys)
-    is_hot = hot_key_test(facts, keys)
+    return _join_hot_apart(facts, dimension, list(keys), how, hot_key_test(facts, keys))
+
+
+def _join_hot_apart(
+    facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, is_hot: Column | None
+) -> DataFrame:
     if is_hot is None:
         return facts.join(dimension, keys, how)
     hot = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), keys, how)
@@ -56,13 +63,45 @@ def sized_lookup(
 
     The measurement only chooses the plan. The rows are the same either way.
     """
-    if _fits_broadcast(dimension):
+    if _fits_broadcast(dimension, dimension.count()):
         return facts.join(F.broadcast(dimension), list(keys), how)
     return lookup(facts, dimension, keys, how)
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    if rows.count() > BROADCAST_ROWS:
+def sparse_lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`sized_lookup` for wide facts, many of which have no match.
+
+    If the dimension is too large to broadcast, a Bloom filter of its keys goes in its place, and
+    only the facts that pass it are shuffled. The rows are the same whichever plan is chosen.
+    """
+    keys, n_keys = list(keys), dimension.count()
+    if _fits_broadcast(dimension, n_keys):
+        return facts.join(F.broadcast(dimension), keys, how)
+    if n_keys > FILTER_CELLS * MAX_KEYS_PER_CELL:
+        return lookup(facts, dimension, keys, how)
+
+    n_cells = min(n_keys, FILTER_CELLS)
+    cell, bits = _place_in_filter(dimension, keys, n_cells)
+    cells = stage(dimension.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits")))
+    cell, bits = _place_in_filter(facts, keys, n_cells)
+    passes = (cells["cell"] == cell) & (cells["bits"].bitwiseAND(bits) == bits)
+    passed, stopped = (facts.join(F.broadcast(cells), passes, side) for side in ("semi", "anti"))
+    joined = _join_hot_apart(passed, dimension, keys, how, hot_key_test(facts, keys))
+    return joined.unionByName(stopped.join(dimension.limit(0), keys, how))
+
+
+def _place_in_filter(rows: DataFrame, keys: Sequence[str], n_cells: int) -> tuple[Column, Column]:
+    """The cell of a row's key, and the three bits that stand for it there."""
+    digest, one = F.xxhash64(*[rows[key] for key in keys]), F.lit(1).cast("long")
+    places = [F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    return F.pmod(F.shiftright(digest, 18), n_cells), first.bitwiseOR(second).bitwiseOR(third)
+
+
+def _fits_broadcast(rows: DataFrame, n_rows: int) -> bool:
+    if n_rows > BROADCAST_ROWS:
         return False
     if _has_fixed_width(rows.schema):
         return True

@@ -228,3 +228,23 @@ def test_connected_components(spark):
 
     assert list(members.values()) == [[*range(-5, 71)], [*range(100, 109)], [*range(200, 301)]]
     assert all(component in nodes for component, nodes in members.items())
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("n_cells", [0, 2, 1000], ids=["unfiltered", "crowded", "roomy"])
+def test_sparse_lookup_is_a_plain_join(spark, monkeypatch, n_cells, how):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "FILTER_CELLS", n_cells)
+    facts = skewed_frame(spark, skewed_rows(1500)).toDF("key", "cell", "bits", "value")
+    keys = [None, *range(0, 300, 5)]
+    dimension = frame(spark, "key bigint, name string", [(key, f"name {key}") for key in keys])
+    joined = joins.sparse_lookup(facts, dimension, ["key"], how)
+    assert bag(joined) == bag(facts.join(dimension, ["key"], how))
+
+
+def test_sparse_lookup_keeps_facts_without_a_match_out_of_the_join(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "FILTER_CELLS", 125)
+    monkeypatch.setattr(joins, "_join_hot_apart", lambda passed, *_: passed)
+    facts, dimension = spark.range(20_000), spark.range(0, 20_000, 20)
+    assert 1000 <= joins.sparse_lookup(facts, dimension, ["id"], "left_semi").count() < 2000
