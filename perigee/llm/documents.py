@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perigee.operators.joins import sized_lookup
+from perigee.operators.joins import sparse_lookup
 from perigee.runtime.scratch import stage
 
 
@@ -38,12 +38,13 @@ def attach(rows: DataFrame, key: Column, results: DataFrame, how: str = "left")
     """Join `rows` on `key` to staged `results`, whose first column holds each key at most once.
 
     Texts stay where they are if the results are measured to be small. Otherwise the rows are
-    shuffled, except those of hot keys.
+    shuffled, except those of hot keys and those that a Bloom filter shows to have no result.
     """
     name = unused_name(rows)
     results_key, *added = results.columns
     keyed = rows.withColumn(name, key).drop(*added)
-    return sized_lookup(keyed, results.withColumnRenamed(results_key, name), [name], how).drop(name)
+    joined = sparse_lookup(keyed, results.withColumnRenamed(results_key, name), [name], how)
+    return joined.drop(name)
 
 
 def with_label(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
