@@ -196,18 +196,19 @@ def drop_near_duplicates(
 
     Of rows that share id and text, the one with the least hash of all its columns stays.
     """
-    copies = _grouped(docs, shingle_words, search).groupBy("component", "document").count()
+    copies = stage(_grouped(docs, shingle_words, search).groupBy("component", "document").count())
     first = F.min(F.struct(F.isnull("document.doc_id"), "document", "count")).alias("first")
     keepers = stage(copies.groupBy("component").agg(first).select("first.document", "first.count"))
 
-    def rows_of(condition: Column) -> DataFrame:
-        return attach(docs, document_key(), keepers.where(condition).drop("count"), "left_semi")
-
-    kept = rows_of(F.col("count") == 1)
-    if keepers.where(F.col("count") > 1).isEmpty():
+    # Most documents stay, so texts are matched against the shorter list of those that do not.
+    single = keepers.where(F.col("count") == 1)
+    others = stage(copies.join(single, "document", "left_anti").select("document"))
+    kept = attach(docs, document_key(), others, "left_anti")
+    multiple = keepers.where(F.col("count") > 1).select("document")
+    if multiple.isEmpty():
         return kept
-    name, whole = unused_name(docs), F.struct("*")
-    repeated = rows_of(F.col("count") > 1).select(document_key(), whole.alias(name))
+    name, rows = unused_name(docs), attach(docs, document_key(), multiple, "left_semi")
+    repeated = rows.select(document_key(), F.struct("*").alias(name))
     one = F.min_by(name, F.xxhash64(F.to_json(name))).alias(name)
     return kept.union(repeated.groupBy("document").agg(one).select(f"{name}.*"))
 
