@@ -160,11 +160,10 @@ def train(
     repeatable sample of `max_examples` of it, with a lexicon from the other three quarters.
     Without labels, the result is the default model.
     """
-    labelled = with_label(docs.select("doc_id", "text"), labels, "toxic")
+    labelled = with_label(docs.select("doc_id", document_key()), labels, "toxic")
     text_hash = F.col("document.text_hash")
     examples = stage(
-        labelled.select(document_key(), "label")
-        .groupBy(text_hash, "label")
+        labelled.groupBy(text_hash, "label")
         .agg(F.min("document.doc_id").alias("doc_id"))
         .select(F.struct("doc_id", "text_hash").alias("document"), "label")
     )
